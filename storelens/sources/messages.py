@@ -25,6 +25,18 @@ INVALID_UTF8 = "payload is not valid UTF-8"
 INVALID_JSON = "payload is not a single JSON object"
 
 
+def evaluate_once(df: DataFrame, *cols: Column | str) -> DataFrame:
+    """Project `cols` through a one-row generator so each is computed once per input row.
+
+    The optimizer pushes filters below projections by substituting column
+    definitions, which would re-run the JSON parse inside every later
+    predicate and field lookup. A generator's output cannot be substituted,
+    so the parse and the field conversions stay where they are written.
+    """
+    named = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return df.select(F.inline(F.array(F.struct(*named))))
+
+
 def decode(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """Message rows with `text` (NULL unless valid UTF-8), `payload` (always text) and `obj`.
 
@@ -38,7 +50,8 @@ def decode(messages: DataFrame, topic: str | None = None) -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     obj = F.when(single, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
-    return messages.select("*", text.alias("text"), F.make_valid_utf8(raw).alias("payload"), obj.alias("obj"))
+    return evaluate_once(messages, *messages.columns, text.alias("text"), F.make_valid_utf8(raw).alias("payload"),
+                         obj.alias("obj"))
 
 
 def field(name: str) -> Column:
@@ -50,23 +63,39 @@ def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_json_null(v: Column) -> Column:
-    return v.isNull() | F.is_variant_null(v)
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def typed_value(v: Column, dtype: DataType) -> tuple[Column, Column]:
-    """(value, ok) for JSON value `v` read as `dtype`; ok is false when it cannot take the type."""
-    ty = _json_type(v)
-    empty = _is_json_null(v)
+def with_fields(decoded: DataFrame, fields: Sequence[tuple[str, DataType]]) -> DataFrame:
+    """Add each field's typed value `_x_<name>` and a flag `_ok_<name>` (false when it cannot take its type).
+
+    Runs in two projections: the raw value and its JSON type are extracted
+    once per field, then converted, so no field is looked up twice.
+    """
+    raw = [c for name, _ in fields for c in (field(name).alias(f"_v_{name}"),)]
+    step = decoded.select("*", *raw)
+    step = step.select("*", *[_json_type(F.col(f"_v_{name}")).alias(f"_t_{name}") for name, _ in fields])
+    typed = []
+    for name, dtype in fields:
+        value, ok = typed_value(F.col(f"_v_{name}"), F.col(f"_t_{name}"), dtype)
+        typed += [value.alias(f"_x_{name}"), ok.alias(f"_ok_{name}")]
+    keep = [c for c in step.columns if not c.startswith(("_v_", "_t_"))]
+    return evaluate_once(step, *keep, *typed)
+
+
+def typed_value(v: Column, ty: Column, dtype: DataType) -> tuple[Column, Column]:
+    """(value, ok) for JSON value `v` of JSON type `ty` read as `dtype`."""
+    empty = v.isNull() | (ty == "VOID")
     is_text = ty == "STRING"
     text = F.try_variant_get(v, "$", "string")
-    is_number = ty.startswith("DECIMAL") | ty.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+    is_number = ty.startswith("DECIMAL") | ty.isin(*_NUMBER_TYPES)
     exact = F.try_variant_get(v, "$", "decimal(38,9)")
     if isinstance(dtype, StringType):
         value = F.when(is_text | is_number | (ty == "BOOLEAN"), text)
     elif isinstance(dtype, LongType):
-        from_number = F.when(is_number & (exact == F.floor(exact)), exact.try_cast("bigint"))
-        value = F.when(is_text, text.try_cast("bigint")).otherwise(from_number)
+        value = (F.when(is_text, text.try_cast("bigint"))
+                 .when(ty.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
+                 .when(is_number & (exact == F.floor(exact)), exact.try_cast("bigint")))
     elif isinstance(dtype, DecimalType):
         dec = F.when(is_text, text.try_cast("decimal(38,9)")).when(is_number, exact)
         value = F.when(dec == F.round(dec, dtype.scale), dec.try_cast(dtype.simpleString()))
@@ -80,27 +109,20 @@ def typed_value(v: Column, dtype: DataType) -> tuple[Column, Column]:
     return value, empty | value.isNotNull()
 
 
-def conform(fields: Sequence[tuple[str, DataType]], extra_allowed: Sequence[str] = ()) -> tuple[list[Column], Column]:
-    """Typed columns for `fields` and an error text (NULL when every field is well formed).
-
-    A key outside `fields` and `extra_allowed` is an error, as is a value that
-    cannot take its column type.
-    """
+def field_error(fields: Sequence[tuple[str, DataType]], extra_allowed: Sequence[str] = ()) -> Column:
+    """Error text over columns added by `with_fields`: unknown key or ill-typed value; NULL when clean."""
     names = [n for n, _ in fields] + list(extra_allowed)
     unknown = F.array_except(F.map_keys(F.col("obj")), F.array(*[F.lit(n) for n in names]))
-    cols, error = [], F.when(F.size(unknown) > 0,
-                             F.concat(F.lit("unknown field(s): "), F.array_join(F.array_sort(unknown), ", ")))
-    for name, dtype in fields:
-        value, ok = typed_value(field(name), dtype)
-        cols.append(value.alias(name))
-        error = error.when(~ok, F.lit(f"invalid value for {name}"))
-    return cols, error
+    error = F.when(F.size(unknown) > 0,
+                   F.concat(F.lit("unknown field(s): "), F.array_join(F.array_sort(unknown), ", ")))
+    for name, _ in fields:
+        error = error.when(~F.col(f"_ok_{name}"), F.lit(f"invalid value for {name}"))
+    return error
 
 
 def event_type_text() -> Column:
     """The event type as the router reads it: upper-cased text; JSON null is 'NONE', absent is ''."""
     v = field("event_type")
-    ty = _json_type(v)
     return (F.when(v.isNull(), F.lit(""))
             .when(F.is_variant_null(v), F.lit("NONE"))
             .otherwise(F.upper(F.coalesce(F.try_variant_get(v, "$", "string"), F.to_json(v)))))
@@ -112,8 +134,8 @@ def event_id_missing() -> Column:
     ty = _json_type(v)
     text = F.try_variant_get(v, "$", "string")
     number = F.try_variant_get(v, "$", "double")
-    is_number = ty.startswith("DECIMAL") | ty.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    falsy = ((F.is_variant_null(v))
+    is_number = ty.startswith("DECIMAL") | ty.isin(*_NUMBER_TYPES)
+    falsy = ((ty == "VOID")
              | ((ty == "STRING") & (text == ""))
              | ((ty == "BOOLEAN") & (text == "false"))
              | (is_number & (number == 0))
@@ -130,33 +152,45 @@ def kind_fields(kind: str) -> list[tuple[str, DataType]]:
     return ENVELOPE_HEAD + EVENT_BODIES[kind] + ENVELOPE_TAIL
 
 
+def all_event_fields() -> list[tuple[str, DataType]]:
+    """Every field any event kind may carry, once each (a name has one type in all kinds)."""
+    seen: dict[str, DataType] = {}
+    for kind in EVENT_KINDS:
+        for name, dtype in kind_fields(kind):
+            seen.setdefault(name, dtype)
+    return list(seen.items())
+
+
 def classify_events(messages: DataFrame) -> DataFrame:
     """Route every retail-events message: outcome (a kind or 'FAILED'), event_type and error_message.
 
     Checks run in a fixed order, the first failure wins: payload not UTF-8 or
     not one JSON object; event_id missing; event_type missing; unsupported
-    event_type; unknown field or ill-typed value. Also returns `obj`,
-    `payload` and `publish_time` for the sinks. Works on batch and streaming
-    frames alike.
+    event_type; unknown field or ill-typed value. Also returns the typed
+    fields (`_x_<name>`), `payload` and `publish_time` for the sinks. Works
+    on batch and streaming frames alike.
     """
     decoded = decode(messages, "retail-events")
-    t = event_type_text()
+    decoded = decoded.select("*", event_type_text().alias("_type"), event_id_missing().alias("_no_id"))
+    fields = all_event_fields()
+    typed = with_fields(decoded, fields)
+    t = F.col("_type")
     kind_error = None
     for kind in EVENT_KINDS:
-        _, err = conform(kind_fields(kind))
+        err = field_error(kind_fields(kind))
         kind_error = (F.when(t == kind, err) if kind_error is None else kind_error.when(t == kind, err))
     error = (F.when(F.col("text").isNull(), F.lit(INVALID_UTF8))
              .when(F.col("obj").isNull(), F.lit(INVALID_JSON))
-             .when(event_id_missing(), F.lit("event_id is missing"))
+             .when(F.col("_no_id"), F.lit("event_id is missing"))
              .when(t == "", F.lit("event_type is missing"))
              .when(~t.isin(*EVENT_KINDS), F.concat(F.lit("Unsupported event_type: "), t))
              .otherwise(kind_error))
     event_type = F.when(F.col("text").isNull() | F.col("obj").isNull(), F.lit("UNKNOWN")).otherwise(t)
-    out = decoded.select("message_id", "publish_time", "payload", "obj",
-                         event_type.alias("event_type"), error.alias("error_message"))
+    out = evaluate_once(typed, "message_id", "publish_time", "payload", event_type.alias("event_type"),
+                        error.alias("error_message"), *[f"_x_{n}" for n, _ in fields])
     return out.select("message_id", F.when(F.col("error_message").isNull(), F.col("event_type"))
                       .otherwise(F.lit("FAILED")).alias("outcome"),
-                      "event_type", "error_message", "payload", "obj", "publish_time")
+                      "event_type", "error_message", "payload", "publish_time", *[f"_x_{n}" for n, _ in fields])
 
 
 def routed_events(classified: DataFrame, kind: str, ingestion_time: Column | None = None) -> DataFrame:
@@ -164,13 +198,16 @@ def routed_events(classified: DataFrame, kind: str, ingestion_time: Column | Non
 
     `ingestion_timestamp` is set to the processing time (or `ingestion_time`).
     """
-    cols, _ = conform(kind_fields(kind))
-    by_name = {c: v for c, v in zip([n for n, _ in kind_fields(kind)], cols)}
-    by_name["event_type"] = F.col("event_type").alias("event_type")
-    by_name["ingestion_timestamp"] = (ingestion_time if ingestion_time is not None
-                                      else F.current_timestamp()).alias("ingestion_timestamp")
-    rows = classified.filter(F.col("outcome") == kind)
-    return rows.select(*[by_name[n] for n, _ in kind_fields(kind)])
+    cols = []
+    for name, _ in kind_fields(kind):
+        if name == "event_type":
+            cols.append(F.col("event_type"))
+        elif name == "ingestion_timestamp":
+            cols.append((ingestion_time if ingestion_time is not None else F.current_timestamp())
+                        .alias("ingestion_timestamp"))
+        else:
+            cols.append(F.col(f"_x_{name}").alias(name))
+    return classified.filter(F.col("outcome") == kind).select(*cols)
 
 
 def dead_letters(classified: DataFrame, job_name: str = "enterprise-retail-event-router",
@@ -200,14 +237,16 @@ def accepted_sales(messages: DataFrame, topic: str, fields: Sequence[tuple[str,
     Rejected rows keep the payload and a reason for quarantine.
     """
     decoded = decode(messages, topic)
-    cols, error = conform(fields)
+    typed = with_fields(decoded, fields)
+    error = field_error(fields)
     for name in require:
         v = field(name)
-        error = F.when(_is_json_null(v) | (_json_type(v) != "STRING"), F.lit(f"{name} is required")).otherwise(error)
+        error = F.when(v.isNull() | (_json_type(v) != "STRING"), F.lit(f"{name} is required")).otherwise(error)
     error = (F.when(F.col("text").isNull(), F.lit(INVALID_UTF8))
              .when(F.col("obj").isNull(), F.lit(INVALID_JSON))
              .otherwise(error))
-    checked = decoded.select("message_id", "publish_time", "payload", *cols, error.alias("error_message"))
+    checked = typed.select("message_id", "publish_time", "payload",
+                           *[F.col(f"_x_{n}").alias(n) for n, _ in fields], error.alias("error_message"))
     accepted = checked.filter(F.col("error_message").isNull()).select("message_id", *[n for n, _ in fields])
     rejected = checked.filter(F.col("error_message").isNotNull()).select(
         "message_id", "publish_time", F.col("payload").alias("raw_payload"), "error_message")
