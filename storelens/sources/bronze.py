@@ -17,6 +17,20 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def read_stream(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """Table `name` read as a stream of new files with its fixed schema.
+
+    A table stored as a folder is watched whole; a table stored as a single
+    `<name>.parquet` file is watched through its folder with a file-name
+    filter, since a stream source is always a folder.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema if schema is not None else BRONZE[name])
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one bronze table with its fixed schema.
 

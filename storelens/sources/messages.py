@@ -227,14 +227,13 @@ def router_metrics(classified: DataFrame) -> DataFrame:
                           F.count_if(F.col("outcome") == "FAILED").alias("events_failed"))
 
 
-def accepted_sales(messages: DataFrame, topic: str, fields: Sequence[tuple[str, DataType]],
-                   require: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) rows of a sales topic.
+def checked_sales(messages: DataFrame, topic: str, fields: Sequence[tuple[str, DataType]],
+                  require: Sequence[str] = ()) -> DataFrame:
+    """Sales messages of `topic` with typed `fields`, payload and `error_message` (NULL when accepted).
 
-    Accepted rows carry `message_id` and the typed `fields`; a message is
-    accepted when its body is one JSON object with no unknown field, every
-    value takes its type, and each `require`d field is a non-null string.
-    Rejected rows keep the payload and a reason for quarantine.
+    A message is accepted when its body is one JSON object with no unknown
+    field, every value takes its type, and each `require`d field is a
+    non-null string.
     """
     decoded = decode(messages, topic)
     typed = with_fields(decoded, fields)
@@ -245,9 +244,15 @@ def accepted_sales(messages: DataFrame, topic: str, fields: Sequence[tuple[str,
     error = (F.when(F.col("text").isNull(), F.lit(INVALID_UTF8))
              .when(F.col("obj").isNull(), F.lit(INVALID_JSON))
              .otherwise(error))
-    checked = typed.select("message_id", "publish_time", "payload",
-                           *[F.col(f"_x_{n}").alias(n) for n, _ in fields], error.alias("error_message"))
+    return typed.select("message_id", "publish_time", F.col("payload").alias("raw_payload"),
+                        *[F.col(f"_x_{n}").alias(n) for n, _ in fields], error.alias("error_message"))
+
+
+def accepted_sales(messages: DataFrame, topic: str, fields: Sequence[tuple[str, DataType]],
+                   require: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) rows of a sales topic; rejected rows keep the payload and a reason."""
+    checked = checked_sales(messages, topic, fields, require)
     accepted = checked.filter(F.col("error_message").isNull()).select("message_id", *[n for n, _ in fields])
     rejected = checked.filter(F.col("error_message").isNotNull()).select(
-        "message_id", "publish_time", F.col("payload").alias("raw_payload"), "error_message")
+        "message_id", "publish_time", "raw_payload", "error_message")
     return accepted, rejected
