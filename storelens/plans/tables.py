@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens import DEFAULT_AS_OF
 from storelens.operators import silver
+from storelens.session import apply_required_conf
 from storelens.sources import messages as msg
 from storelens.sources.bronze import read_bronze
 from storelens.sources.schemas import BASIC_SALES, SALES
@@ -22,6 +23,7 @@ class Sources:
     """Bronze tables of folder `root` and the silver frames built over them."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF):
+        apply_required_conf(spark)
         self.spark = spark
         self.root = root
         self.as_of = as_of

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.session import apply_required_conf
 from storelens.sources.schemas import BRONZE
 
 
@@ -24,6 +25,7 @@ def read_stream(spark: SparkSession, root: str, name: str, schema=None) -> DataF
     `<name>.parquet` file is watched through its folder with a file-name
     filter, since a stream source is always a folder.
     """
+    apply_required_conf(spark)
     path = table_path(root, name)
     reader = spark.readStream.schema(schema if schema is not None else BRONZE[name])
     if os.path.isfile(path):
