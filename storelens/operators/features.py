@@ -78,7 +78,14 @@ def demand_training_data(sales: DataFrame) -> DataFrame:
     if lo is None:
         return daily.select("sales_date", *keys, "daily_units_sold", "daily_revenue")
     grid = products.select(*keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("sales_date"))
-    out = grid.join(daily, ["sales_date", *keys], "left")
+    d = daily.select(*[F.col(c).alias(f"_d_{c}") for c in ["sales_date", *keys]], "daily_units_sold",
+                     "daily_revenue")
+    # Product attributes may be NULL (an id missing from the dimension), so they match null-safely.
+    cond = None
+    for c in ["sales_date", *keys]:
+        term = grid[c].eqNullSafe(d[f"_d_{c}"]) if c != "sales_date" and c != "product_id" else grid[c] == d[f"_d_{c}"]
+        cond = term if cond is None else cond & term
+    out = grid.join(d, cond, "left")
     return out.select("sales_date", *keys,
                       F.coalesce("daily_units_sold", F.lit(0).cast("long")).alias("daily_units_sold"),
                       F.coalesce("daily_revenue", F.lit(0).cast("decimal(38,2)")).alias("daily_revenue"))
