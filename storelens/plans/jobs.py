@@ -172,6 +172,11 @@ def demand_forecast_refresh(spark: SparkSession, root: str, out: str | None = No
 # Instants in the CSV feeds: ISO 8601 with microseconds and an offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# CSV dialect of the feeds: one header row, values kept verbatim (surrounding spaces are data), quoted
+# fields may span lines, an empty field is NULL.
+CSV_OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP_FORMAT, "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "encoding": "UTF-8"}
+
 
 def load_bronze_csv(spark: SparkSession, csv_root: str, out: str, tables: list[str]) -> DataFrame:
     """Load `<csv_root>/<table>.csv` (one header row, fixed schema) into `<out>/<table>`, replacing it.
@@ -182,8 +187,8 @@ def load_bronze_csv(spark: SparkSession, csv_root: str, out: str, tables: list[s
     """
     loaded = []
     for table in tables:
-        df = (spark.read.schema(BRONZE[table]).option("header", True).option("mode", "FAILFAST")
-              .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(f"{csv_root}/{table}.csv"))
+        df = (spark.read.schema(BRONZE[table]).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+              .csv(f"{csv_root}/{table}.csv"))
         df.write.format("noop").mode("overwrite").save()
         df.write.mode("overwrite").parquet(f"{out}/{table}")
         loaded.append((table, spark.read.parquet(f"{out}/{table}").count()))
