@@ -1,37 +1,50 @@
-"""Comparison helpers for tests: rows as multisets with a float tolerance."""
+"""Comparison helpers for tests: rows as multisets, floats equal within a relative tolerance."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
+        return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def multiset(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{v:.6g}"))
+        else:
+            out.append((2, repr(v)))
+    return out
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(left, right):
-    a, b = multiset(left), multiset(right)
-    only_a = a - b
-    only_b = b - a
-    assert not only_a and not only_b, f"only left: {list(only_a.items())[:5]}\nonly right: {list(only_b.items())[:5]}"
+    a = sorted((tuple(_norm(v) for v in r) for r in left), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in right), key=_sort_key)
+    assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
+    for x, y in zip(a, b):
+        assert _close(x, y), f"row differs:\n{x}\n{y}"
