@@ -7,7 +7,7 @@ import pytest
 
 from helpers import assert_same_rows
 from storelens.operators.sql import reference_sql
-from storelens.plans import reports
+from storelens.plans import dashboards, reports
 
 TABLES = ["stores_raw", "products_raw", "customers_raw", "sales_raw_enterprise", "returns_raw",
           "inventory_raw_enterprise", "sales_events_raw", "inventory_events_raw", "return_events_raw",
@@ -25,7 +25,8 @@ def duck(data_dir):
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_matches_reference_sql(spark, duck, data_dir, name):
-    df = getattr(reports, name)(spark, os.path.join(data_dir, "sf0.01"))
+    module = reports if hasattr(reports, name) else dashboards
+    df = getattr(module, name)(spark, os.path.join(data_dir, "sf0.01"))
     expected = duck.execute(reference_sql()[name]).fetchall()
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected)
