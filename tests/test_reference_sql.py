@@ -33,13 +33,19 @@ def test_matches_reference_sql(spark, duck, data_dir, name):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("name", ["null_validation", "sales_validation", "duplicate_transactions",
-                                  "invalid_product", "missing_customer"])
-def test_odd_tables(spark, data_dir, name):
-    """The small table copy with NULLs, repeats and repeated keys runs through the same checks."""
+@pytest.fixture(scope="module")
+def duck_odd(data_dir):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, 'odd', t)}.parquet')")
-    expected = con.execute(reference_sql()[name]).fetchall()
-    got = [tuple(r) for r in getattr(reports, name)(spark, os.path.join(data_dir, "odd")).collect()]
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_odd_tables(spark, duck_odd, data_dir, name):
+    """The small table copy with NULLs, repeated rows and repeated keys gives the same rows as the SQL."""
+    module = reports if hasattr(reports, name) else dashboards
+    expected = duck_odd.execute(reference_sql()[name]).fetchall()
+    got = [tuple(r) for r in getattr(module, name)(spark, os.path.join(data_dir, "odd")).collect()]
     assert_same_rows(got, expected)
