@@ -184,41 +184,45 @@ def _campaign_months(campaigns: DataFrame) -> DataFrame:
     return campaigns.withColumn("_month", F.explode(months))
 
 
+def _match_keys(product: str, category: str) -> F.Column:
+    """The two ways a sale and a campaign can match: ('P', product id) and ('C', category), non-null only."""
+    keys = F.array(F.struct(F.lit("P").alias("kind"), F.col(product).alias("value")),
+                   F.struct(F.lit("C").alias("kind"), F.col(category).alias("value")))
+    return F.explode(F.filter(keys, lambda k: k["value"].isNotNull()))
+
+
 def promotion_effectiveness(campaigns: DataFrame, sales: DataFrame) -> DataFrame:
     """Credit each sale row to its best matching campaign event and total per campaign.
 
     A match needs the same region, the sale date inside the campaign's
-    inclusive range, and the same product or category. The range is turned
-    into an equality on the calendar month (campaigns are repeated once per
-    month they touch), so candidate pairs are generated per (region, product
-    or category, month) rather than per region. Identical sale rows are
-    collapsed with a multiplicity first, so each distinct row is ranked once
-    and its repeats are credited through the weight.
+    inclusive range, and the same product or category. Both sides are
+    tagged with their two match keys (product and category), so one
+    equi-join on (region, month, key) finds every candidate and the sales
+    are read once. The date range becomes an equality on the calendar month
+    (campaigns are repeated once per month they touch) plus a range check,
+    so candidates are generated per key and month rather than per region.
+    Identical sale rows are collapsed with a multiplicity first, so each
+    distinct row is ranked once and its repeats are credited through the
+    weight; a campaign matching on both keys is the same candidate twice,
+    which the ranking absorbs.
     """
     c = _campaign_months(campaigns.filter(F.col("region").isNotNull()).select(
-        "event_id", "event_timestamp", "campaign_id", "campaign_name", "region",
+        "event_id", "event_timestamp", "campaign_id", "campaign_name", F.col("region").alias("c_region"),
         F.col("category").alias("c_category"), F.col("product_id").alias("campaign_product_id"),
         "discount_percent", "start_date", "end_date", "campaign_status"))
-    s = (sales.select(*_SALE_KEYS).groupBy(*_SALE_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-         .withColumn("_month", F.trunc("sales_date", "month")))
-    in_range = (F.col("sales_date") >= F.col("start_date")) & (F.col("sales_date") <= F.col("end_date"))
-    by_product = s.join(c, (s["region"] == c["region"]) & (s["_month"] == c["_month"])
-                        & (s["product_id"] == c["campaign_product_id"]) & in_range, "inner")
-    by_category = s.join(c, (s["region"] == c["region"]) & (s["_month"] == c["_month"])
-                         & (s["category"] == c["c_category"]) & in_range, "inner")
-    cand_cols = [s[k] for k in _SALE_KEYS] + [s["_n"]] + [c[k] for k in (
-        "event_id", "event_timestamp", "campaign_id", "campaign_name", "c_category", "campaign_product_id",
-        "discount_percent", "start_date", "end_date", "campaign_status")] + [c["region"].alias("c_region")]
-    cands = by_product.select(*cand_cols).unionByName(by_category.select(*cand_cols))
+    c = c.select("*", _match_keys("campaign_product_id", "c_category").alias("_key"))
+    s = (sales.filter(F.col("region").isNotNull()).select(*_SALE_KEYS).groupBy(*_SALE_KEYS)
+         .agg(F.count(F.lit(1)).alias("_n"))
+         .withColumn("_s_month", F.trunc("sales_date", "month")))
+    s = s.select("*", _match_keys("product_id", "category").alias("_s_key"))
+    cands = s.join(c, (s["region"] == c["c_region"]) & (s["_s_month"] == c["_month"]) & (s["_s_key"] == c["_key"])
+                   & (s["sales_date"] >= c["start_date"]) & (s["sales_date"] <= c["end_date"]), "inner")
     campaign = F.struct(*[F.col(k) for k in ("campaign_id", "campaign_name", "c_region", "c_category",
                                              "campaign_product_id", "discount_percent", "start_date", "end_date",
                                              "campaign_status")])
     best = cands.groupBy(*_SALE_KEYS, "_n").agg(
         F.max_by(campaign, F.struct("discount_percent", "event_timestamp", "event_id")).alias("_c"))
-    credited = best.select(*_SALE_KEYS, "_n", F.col("_c.campaign_id"), F.col("_c.campaign_name"),
-                           F.col("_c.c_region").alias("c_region"), F.col("_c.c_category").alias("c_category"),
-                           F.col("_c.campaign_product_id"), F.col("_c.discount_percent"), F.col("_c.start_date"),
-                           F.col("_c.end_date"), F.col("_c.campaign_status"))
+    credited = best.select(*_SALE_KEYS, "_n", "_c.*")
     n = F.col("_n")
     agg = credited.groupBy("campaign_id", "campaign_name", "c_region", "c_category", "campaign_product_id",
                            "discount_percent", "start_date", "end_date", "campaign_status").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.exprs import date_lit, days_between, is_true, safe_div, utc_date
@@ -145,16 +145,25 @@ def latest_inventory_events(inventory_events: DataFrame) -> DataFrame:
 
 
 def inventory_positions(snapshot: DataFrame, latest_events: DataFrame) -> DataFrame:
-    """Latest event per key, else every snapshot row of a key without events."""
+    """Latest event per key, else every snapshot row of a key without events.
+
+    Events and snapshot rows are tagged and unioned, and one window per
+    (store, product) tells whether the key has an event, so the events are
+    read and shuffled once. A key is a store-product pair, so no window
+    partition holds more than that pair's few rows.
+    """
     from_events = latest_events.select(
         "store_id", "product_id", "current_stock", "warehouse_stock", "reorder_level",
-        F.col("event_timestamp").alias("last_updated"), "change_reason", F.lit("STREAMING").alias("source_system"))
-    keys = latest_events.select("store_id", "product_id")
-    from_snapshot = (snapshot.join(keys, ["store_id", "product_id"], "left_anti")
-                     .select("store_id", "product_id", "current_stock", "warehouse_stock", "reorder_level",
-                             "last_updated", F.lit("BATCH_LOAD").alias("change_reason"),
-                             F.lit("BATCH").alias("source_system")))
-    return from_events.unionByName(from_snapshot)
+        F.col("event_timestamp").alias("last_updated"), "change_reason", F.lit("STREAMING").alias("source_system"),
+        F.lit(1).alias("_event"))
+    from_snapshot = snapshot.select(
+        "store_id", "product_id", "current_stock", "warehouse_stock", "reorder_level", "last_updated",
+        F.lit("BATCH_LOAD").alias("change_reason"), F.lit("BATCH").alias("source_system"), F.lit(0).alias("_event"))
+    tagged = from_events.unionByName(from_snapshot)
+    has_event = F.max("_event").over(Window.partitionBy("store_id", "product_id"))
+    return (tagged.withColumn("_has_event", has_event)
+            .filter((F.col("_event") == 1) | (F.col("_has_event") == 0))
+            .drop("_event", "_has_event"))
 
 
 def classify_positions(positions: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
