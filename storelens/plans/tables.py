@@ -95,7 +95,8 @@ class Sources:
     @property
     def warehouse_events(self) -> DataFrame:
         """Warehouse events the router accepts, typed as their bronze table."""
-        return self._once("warehouse", lambda: msg.routed_events(self.classified_events, "WAREHOUSE"))
+        return self._once("warehouse", lambda: msg.routed_events(
+            msg.classify_events(self.messages, kinds=["WAREHOUSE"]), "WAREHOUSE"))
 
     @property
     def basic_sales(self) -> DataFrame:

@@ -161,7 +161,7 @@ def all_event_fields() -> list[tuple[str, DataType]]:
     return list(seen.items())
 
 
-def classify_events(messages: DataFrame) -> DataFrame:
+def classify_events(messages: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
     """Route every retail-events message: outcome (a kind or 'FAILED'), event_type and error_message.
 
     Checks run in a fixed order, the first failure wins: payload not UTF-8 or
@@ -169,14 +169,26 @@ def classify_events(messages: DataFrame) -> DataFrame:
     event_type; unknown field or ill-typed value. Also returns the typed
     fields (`_x_<name>`), `payload` and `publish_time` for the sinks. Works
     on batch and streaming frames alike.
+
+    With `kinds`, only messages whose event type is one of `kinds` are kept
+    (their outcome is that kind or FAILED); the type test runs before any
+    field is converted, so a reader of one kind pays for that kind alone.
     """
     decoded = decode(messages, "retail-events")
     decoded = decoded.select("*", event_type_text().alias("_type"), event_id_missing().alias("_no_id"))
-    fields = all_event_fields()
+    if kinds is not None:
+        decoded = decoded.filter(F.col("_type").isin(*kinds))
+        seen: dict[str, DataType] = {}
+        for kind in kinds:
+            for name, dtype in kind_fields(kind):
+                seen.setdefault(name, dtype)
+        fields = list(seen.items())
+    else:
+        fields = all_event_fields()
     typed = with_fields(decoded, fields)
     t = F.col("_type")
     kind_error = None
-    for kind in EVENT_KINDS:
+    for kind in (kinds if kinds is not None else EVENT_KINDS):
         err = field_error(kind_fields(kind))
         kind_error = (F.when(t == kind, err) if kind_error is None else kind_error.when(t == kind, err))
     error = (F.when(F.col("text").isNull(), F.lit(INVALID_UTF8))

@@ -85,3 +85,15 @@ def test_dead_letters_keep_payload(classified):
     assert len(letters) == sum(1 for c in CASES if c[1] == "FAILED")
     assert all(r.job_name == "enterprise-retail-event-router" for r in letters)
     assert any("�" in r.raw_payload for r in letters)
+
+
+def test_restricted_classification_routes_the_same_rows(spark, data_dir):
+    import os
+
+    from storelens.sources.bronze import read_bronze
+    messages = read_bronze(spark, os.path.join(data_dir, "sf0.01"), "retail_messages")
+    full = msg.routed_events(msg.classify_events(messages), "WAREHOUSE").drop("ingestion_timestamp")
+    narrow = msg.routed_events(msg.classify_events(messages, kinds=["WAREHOUSE"]), "WAREHOUSE").drop(
+        "ingestion_timestamp")
+    assert full.count() > 0
+    assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
