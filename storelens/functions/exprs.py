@@ -65,11 +65,6 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(col(c)).cast(MONEY_SUM)
 
 
-def count_true(cond: Column) -> Column:
-    """Rows where `cond` is true (unknown counts as false)."""
-    return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
 def count_distinct(c: str | Column) -> Column:
     """Distinct non-null values."""
     return F.countDistinct(col(c))

@@ -14,7 +14,8 @@ Method per series:
    (Kwiatkowski et al., 1992) at the 5% level.
 3. ARMA(p, q) orders p <= 5, q <= 2 are estimated by the two-step
    Hannan-Rissanen regression (1982) on a common sample and chosen by AICc
-   (as in Hyndman and Khandakar, 2008). A drift term is kept for d = 1 when
+   (as in Hyndman and Khandakar, 2008) among the fits that are stationary
+   and invertible (all polynomial roots checked), so no forecast explodes. A drift term is kept for d = 1 when
    the mean difference is significant.
 4. Forecast errors come from the psi weights of the fitted ARIMA, so the
    standard error never decreases with the horizon.
@@ -73,6 +74,18 @@ def _lagged(z: np.ndarray, lags: int, start: int) -> np.ndarray:
         (len(z) - start, 0))
 
 
+def _inside_unit_circle(poly_tail: list[float], sign: float, margin: float = 0.995) -> bool:
+    """True when every root of x^k + sign*(c1 x^(k-1) + ... + ck) lies strictly inside the unit circle.
+
+    With sign -1 and AR coefficients this is stationarity; with sign +1 and
+    MA coefficients it is invertibility.
+    """
+    if not poly_tail:
+        return True
+    roots = np.roots([1.0] + [sign * c for c in poly_tail])
+    return bool(np.all(np.abs(roots) < margin))
+
+
 def _hannan_rissanen(z: np.ndarray, with_const: bool):
     """Best (p, q) by AICc: returns dict with coefficients, residual tail, sigma2, loglik, aic."""
     n = len(z)
@@ -101,6 +114,10 @@ def _hannan_rissanen(z: np.ndarray, with_const: bool):
                 resid = target - design @ coef
             else:
                 coef, resid = np.empty(0), target.copy()
+            off = 1 if with_const else 0
+            ar, ma = coef[off:off + p].tolist(), coef[off + p:off + p + q].tolist()
+            if not (_inside_unit_circle(ar, -1.0) and _inside_unit_circle(ma, 1.0)):
+                continue
             nn = len(target)
             sigma2 = float(np.dot(resid, resid)) / nn
             if sigma2 <= 1e-12:
@@ -109,12 +126,11 @@ def _hannan_rissanen(z: np.ndarray, with_const: bool):
             loglik = -0.5 * nn * (np.log(2 * np.pi * sigma2) + 1)
             aicc = -2 * loglik + 2 * k + (2 * k * (k + 1)) / max(nn - k - 1, 1)
             if best is None or aicc < best["aicc"] - 1e-9:
-                off = 1 if with_const else 0
                 full_resid = e.copy()
                 full_resid[start:] = resid
                 best = {"p": p, "q": q, "aicc": aicc, "aic": -2 * loglik + 2 * k, "loglik": loglik,
                         "sigma2": sigma2, "const": float(coef[0]) if with_const else 0.0,
-                        "ar": coef[off:off + p].tolist(), "ma": coef[off + p:off + p + q].tolist(),
+                        "ar": ar, "ma": ma,
                         "resid": full_resid}
     return best
 

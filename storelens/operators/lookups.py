@@ -40,15 +40,3 @@ def enrich_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, st
     out = lookup(out, products, "product_id", "product_id", PRODUCT_ATTRS)
     return lookup(out, stores, "store_id", "store_id", STORE_ATTRS)
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast `df` only after proving it has at most `max_rows` rows.
-
-    The check runs a bounded count (`limit(max_rows + 1)`), so it costs one
-    small job whatever the input size. Beyond the bound the frame is returned
-    unchanged and the caller's plan must work as a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False

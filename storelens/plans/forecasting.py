@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from storelens.operators import forecast, quality
 from storelens.plans import reports
 from storelens.plans.tables import Sources
+from storelens.sources.sinks import materialize
 
 
-def fitted_models(spark: SparkSession, root: str, holidays=None) -> DataFrame:
-    """The per-product model table fitted on the dense demand series."""
-    return forecast.train_demand_model(reports.demand_training_data(spark, root), holidays)
+def training_series(spark: SparkSession, root: str) -> DataFrame:
+    """The dense demand series, written once so that the fit and its checks read files."""
+    return materialize(reports.demand_training_data(spark, root), "demand_training_data")
+
+
+def fitted_models(spark: SparkSession, root: str, holidays=None, series: DataFrame | None = None) -> DataFrame:
+    """The per-product model table fitted on the dense demand series, written once."""
+    series = series if series is not None else training_series(spark, root)
+    return materialize(forecast.train_demand_model(series, holidays), "demand_models")
 
 
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
@@ -38,10 +45,10 @@ def forecast_demand_7_day(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_of(spark: SparkSession, root: str, forecasts: DataFrame | None = None) -> DataFrame:
     src = Sources(spark, root)
-    training = reports.demand_training_data(spark, root)
+    training = training_series(spark, root)
     last = training.agg(F.max("sales_date")).first()[0]
     if forecasts is None:
-        forecasts = forecast.forecast_demand(forecast.train_demand_model(training))
+        forecasts = forecast.forecast_demand(fitted_models(spark, root, series=training))
     return forecast.demand_forecast_dashboard(forecasts, src.products, src.latest_inventory_position, last)
 
 

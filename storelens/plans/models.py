@@ -14,18 +14,19 @@ from storelens import DEFAULT_AS_OF
 from storelens.operators import churn
 from storelens.plans import reports
 from storelens.plans.reports import AsOf
+from storelens.sources.sinks import materialize
 
 
 def fit_point_in_time(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """(model, scored rows, training rows) of the 12-feature churn model."""
-    train = reports.churn_training_data(spark, root)
+    train = materialize(reports.churn_training_data(spark, root), "churn_training_data")
     model, scored = churn.train_and_score(train, churn.POINT_IN_TIME_FEATURES)
     return model, scored, train
 
 
 def fit_basic(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> tuple[PipelineModel, DataFrame]:
     """(model, feature rows) of the legacy six-feature churn model, trained on every row."""
-    rows = reports.churn_features(spark, root, as_of)
+    rows = materialize(reports.churn_features(spark, root, as_of), "churn_features")
     return churn.fit_churn_model(rows, churn.BASIC_FEATURES), rows
 
 

@@ -33,6 +33,20 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), clus
     return df.sparkSession.read.parquet(path).count()
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a fresh folder under the session's shared root and return it read back.
+
+    Used where one result feeds several actions (a model fit makes many
+    passes): later passes scan Parquet instead of recomputing the plan, and
+    the lineage is cut, so a lost executor re-reads files rather than
+    recomputing from the raw tables.
+    """
+    from storelens.session import new_run_folder
+    path = new_run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
