@@ -1,0 +1 @@
+"""The computations, as functions from DataFrames to a DataFrame."""

@@ -12,23 +12,28 @@ from storelens.plans.reports import AsOf
 
 def executive_dashboard(spark: SparkSession, root: str, filters: dict | None = None,
                         date_range: tuple | None = None) -> DataFrame:
+    """Headline sales KPIs overall and by date, region, store, category and brand."""
     return dashboards.executive_dashboard(reports.enterprise_sales_clean(spark, root), filters, date_range)
 
 
 def inventory_dashboard(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    """Status and reorder counts with warehouse stock overall and by region, store and product."""
     return dashboards.inventory_dashboard(reports.inventory_health_kpi(spark, root), filters)
 
 
 def customer_dashboard(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF,
                        filters: dict | None = None) -> DataFrame:
+    """Customers, value, spend and churn risk overall and by tier, risk, state, gender and orders."""
     return dashboards.customer_dashboard(reports.customer_kpi(spark, root, as_of), filters)
 
 
 def product_dashboard(spark: SparkSession, root: str, filters: dict | None = None, k: int = 10) -> DataFrame:
+    """Totals, top products, velocity mix, category and brand shares and returns by product."""
     return dashboards.product_dashboard(reports.product_performance_kpi(spark, root), filters, k)
 
 
 def insights_dashboard(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Regional forecasts, churn risk bands and recommendation edges with lift in one table."""
     return dashboards.insights_dashboard(forecasting.regional_demand_forecast(spark, root),
                                          models.churn_retention_actions(spark, root, as_of),
                                          reports.product_recommendations(spark, root),

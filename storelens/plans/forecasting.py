@@ -23,14 +23,17 @@ def fitted_models(spark: SparkSession, root: str, holidays=None, series: DataFra
 
 
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """One fitted demand model per product: order, drift, AIC, variance and training span."""
     return forecast.model_summary(fitted_models(spark, root))
 
 
 def evaluate_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnostics of each product's chosen demand model."""
     return forecast.evaluate_demand_model(fitted_models(spark, root))
 
 
 def forecast_demand(spark: SparkSession, root: str, horizon: int = 14, confidence: float = 0.90) -> DataFrame:
+    """Daily point forecasts with prediction intervals for each product."""
     return forecast.forecast_demand(fitted_models(spark, root), horizon, confidence)
 
 
@@ -44,6 +47,7 @@ def forecast_demand_7_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_of(spark: SparkSession, root: str, forecasts: DataFrame | None = None) -> DataFrame:
+    """The forecast dashboard over the given or freshly fitted forecasts."""
     src = Sources(spark, root)
     training = training_series(spark, root)
     last = training.agg(F.max("sales_date")).first()[0]
@@ -53,16 +57,20 @@ def dashboard_of(spark: SparkSession, root: str, forecasts: DataFrame | None = N
 
 
 def demand_forecast_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast units and revenue per product and day against stock, with cover and risk."""
     return dashboard_of(spark, root)
 
 
 def forecast_category_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast units, revenue and high-risk products by day and category."""
     return forecast.forecast_category_summary(dashboard_of(spark, root))
 
 
 def forecast_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, products, days and date range of the forecast dashboard."""
     return quality.forecast_completeness(dashboard_of(spark, root))
 
 
 def regional_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's daily forecast split across regions by its historical share."""
     return forecast.regional_demand_forecast(dashboard_of(spark, root), reports.demand_features(spark, root))

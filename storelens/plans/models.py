@@ -31,38 +31,46 @@ def fit_basic(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> tu
 
 
 def train_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every training row with its label, holdout flag and fitted churn probability (12 features)."""
     return fit_point_in_time(spark, root)[1]
 
 
 def train_basic_churn_model(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Every basic feature row with its label and fitted churn probability (6 features)."""
     model, rows = fit_basic(spark, root, as_of)
     scored = churn.churn_probability(model, rows, churn.BASIC_FEATURES)
     return scored.select("customer_id", "churn_label", "churn_probability")
 
 
 def predict_churn(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Basic churn features scored: predicted label, probability and both class probabilities."""
     model, rows = fit_basic(spark, root, as_of)
     return churn.predict_churn(model, rows).select("customer_id", "predicted_churn_label", "churn_probability",
                                                    "predicted_probs")
 
 
 def churn_retention_actions(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Buying customers scored for churn with risk band, retention action, priority and value segment."""
     model, _ = fit_basic(spark, root, as_of)
     return churn.churn_retention_actions(model, reports.customer_360(spark, root, as_of))
 
 
 def evaluate_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall, accuracy, F1, log loss and ROC AUC on the holdout."""
     return churn.evaluate_churn_model(fit_point_in_time(spark, root)[1])
 
 
 def churn_confusion_matrix(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Counts by expected and predicted label over all training rows."""
     return churn.churn_confusion_matrix(fit_point_in_time(spark, root)[1], threshold)
 
 
 def churn_roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Recall and false-positive rate at thresholds 0.05 to 0.95."""
     return churn.churn_roc_curve(fit_point_in_time(spark, root)[1])
 
 
 def churn_global_explain(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute linear contribution of each of the twelve features."""
     model, _, train = fit_point_in_time(spark, root)
     return churn.churn_global_explain(model, train, churn.POINT_IN_TIME_FEATURES)

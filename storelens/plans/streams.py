@@ -17,6 +17,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def route_retail_events(spark: SparkSession, root: str) -> DataFrame:
+    """Run the event router stream; return each message's outcome, event type and error."""
     out, ckpt = _folders(spark, "route_retail_events")
     router.route_retail_events(spark, root, out, ckpt)
     return read_batches(spark, f"{out}/router_outcomes").select("message_id", "outcome", "event_type",
@@ -24,6 +25,7 @@ def route_retail_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_pos_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Run point-of-sale ingestion; return the rows appended to the batch sales table."""
     out, ckpt = _folders(spark, "ingest_pos_sales")
     router.ingest_pos_sales(spark, root, out, ckpt)
     return read_batches(spark, f"{out}/sales_raw_enterprise").select(
@@ -32,6 +34,7 @@ def ingest_pos_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_basic_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Run basic point-of-sale ingestion; return the rows appended to the denormalized feed."""
     out, ckpt = _folders(spark, "ingest_basic_sales")
     router.ingest_basic_sales(spark, root, out, ckpt)
     return read_batches(spark, f"{out}/sales_raw").drop("sale_date").select(
@@ -40,12 +43,14 @@ def ingest_basic_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_events_stream_to_unified(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the unified clean sales current from the sales event stream; return it."""
     out, ckpt = _folders(spark, "sales_events_stream_to_unified")
     maintain.maintain_unified_sales(spark, root, out, ckpt)
     return spark.read.parquet(f"{out}/sales_unified_clean")
 
 
 def streaming_executive_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the daily executive KPIs current from the sales event stream; return them."""
     out, ckpt = _folders(spark, "streaming_executive_kpi")
     maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True)
     kpi = spark.read.parquet(f"{out}/realtime_executive_kpi")
@@ -53,12 +58,14 @@ def streaming_executive_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_customer_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the customer behaviour summary current from the customer event stream."""
     out, ckpt = _folders(spark, "streaming_customer_behavior")
     maintain.maintain_customer_behavior(spark, root, out, ckpt)
     return maintain.current_summary(spark, out)
 
 
 def streaming_inventory_position(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the latest stock positions current from the inventory event stream."""
     out, ckpt = _folders(spark, "streaming_inventory_position")
     maintain.maintain_inventory_position(spark, root, out, ckpt)
     return spark.read.parquet(f"{out}/latest_inventory_position")

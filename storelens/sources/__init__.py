@@ -1,0 +1 @@
+"""Bronze schemas, readers, message validation and table writers."""
