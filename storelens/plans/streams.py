@@ -46,7 +46,7 @@ def sales_events_stream_to_unified(spark: SparkSession, root: str) -> DataFrame:
     """Keep the unified clean sales current from the sales event stream; return it."""
     out, ckpt = _folders(spark, "sales_events_stream_to_unified")
     maintain.maintain_unified_sales(spark, root, out, ckpt)
-    return spark.read.parquet(f"{out}/sales_unified_clean")
+    return maintain.current_unified_sales(spark, out).drop("bucket")
 
 
 def streaming_executive_kpi(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,7 @@ def streaming_executive_kpi(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _folders(spark, "streaming_executive_kpi")
     maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True)
     kpi = spark.read.parquet(f"{out}/realtime_executive_kpi")
-    return kpi.select(*gold.realtime_executive_kpi(spark.read.parquet(f"{out}/sales_unified_clean").limit(0)).columns)
+    return kpi.select(*gold.realtime_executive_kpi(maintain.current_unified_sales(spark, out).limit(0)).columns)
 
 
 def streaming_customer_behavior(spark: SparkSession, root: str) -> DataFrame:

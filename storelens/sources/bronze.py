@@ -18,7 +18,7 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_stream(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, schema=None, files_per_batch: int | None = None) -> DataFrame:
     """Table `name` read as a stream of new files with its fixed schema.
 
     A table stored as a folder is watched whole; a table stored as a single
@@ -28,6 +28,8 @@ def read_stream(spark: SparkSession, root: str, name: str, schema=None) -> DataF
     apply_required_conf(spark)
     path = table_path(root, name)
     reader = spark.readStream.schema(schema if schema is not None else BRONZE[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -99,6 +99,61 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
 
 
+class BucketedVersions:
+    """A keyed table split into hash buckets, each bucket rewritten as a new version when it changes.
+
+    Layout: `<root>/v=<n>/bucket=<b>/` holds version n of bucket b, and
+    `<root>/_manifest/v=<n>/` lists the buckets version n rewrote; a version
+    counts only once its manifest is written. The current table is, for each
+    bucket, the newest listed version. An upsert touching k of B buckets
+    rewrites about k/B of the table, and a replayed version overwrites its
+    own folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, col: str | None = None) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _latest_versions(self) -> dict[int, int]:
+        manifest = f"{self.root}/_manifest"
+        if not exists(self.spark, manifest):
+            return {}
+        done = {}
+        for name in list_dirs(self.spark, manifest):
+            if name.startswith("v=") and exists(self.spark, f"{manifest}/{name}/_SUCCESS"):
+                done[int(name[2:])] = f"{manifest}/{name}"
+        latest: dict[int, int] = {}
+        if not done:
+            return latest
+        rows = self.spark.read.parquet(*done.values()).collect()
+        for r in rows:
+            if r.version in done:
+                latest[r.bucket] = max(latest.get(r.bucket, -1), r.version)
+        return latest
+
+    def read(self, buckets: list[int] | None = None, schema=None) -> DataFrame | None:
+        """Current rows of `buckets` (all buckets when None); None when nothing was committed."""
+        latest = self._latest_versions()
+        wanted = [b for b in (buckets if buckets is not None else latest) if b in latest]
+        paths = [f"{self.root}/v={latest[b]}/bucket={b}" for b in wanted]
+        paths = [p for p in paths if exists(self.spark, p)]
+        if not paths:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
+    def commit(self, df: DataFrame, version: int, buckets: list[int]) -> None:
+        """Write the full new contents of `buckets` (rows carry `_bucket`) as version `version`."""
+        (df.withColumnRenamed("_bucket", "bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.root}/v={version}"))
+        listed = self.spark.createDataFrame([(version, b) for b in buckets], "version int, bucket int")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifest/v={version}")
+
+
 def append_batch(df: DataFrame, table_root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows under `batch_id=<n>`; replaying the batch replaces the same folder."""
     writer = df.write.mode("overwrite")

@@ -7,8 +7,9 @@ so a batch replayed after a failure rewrites the same version. Ordering is by
 event time, never arrival, so late events and replays resolve exactly as the
 batch rebuild resolves them.
 
-- Unified sales: the state is the latest streamed version per transaction;
-  the silver table is rebuilt from the batch sales and that state.
+- Unified sales: the latest version per transaction and the clean table
+  are kept in hash buckets of the transaction id; a batch rewrites only the
+  buckets it touches, as a new version.
 - Customer behaviour: events are appended to a log and only the customers
   touched by a batch are recomputed and replaced in the summary.
 - Inventory position: the state is the latest applied event per
@@ -24,11 +25,12 @@ from storelens.operators import gold, silver
 from storelens.operators.latest import latest_per_key
 from storelens.sources.bronze import read_bronze, read_stream
 from storelens.sources.schemas import event_schema
-from storelens.sources.sinks import VersionedTable, append_batch, read_batches, write_table
+from storelens.sources.sinks import (BucketedVersions, VersionedTable, append_batch, materialize, read_batches,
+                                     write_table)
 
 
-def event_stream(spark: SparkSession, root: str, table: str, kind: str) -> DataFrame:
-    return read_stream(spark, root, table, event_schema(kind))
+def event_stream(spark: SparkSession, root: str, table: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
+    return read_stream(spark, root, table, event_schema(kind), files_per_batch)
 
 
 def _run(df: DataFrame, handler, checkpoint: str, available_now: bool, timeout_s: float | None):
@@ -41,39 +43,64 @@ def _run(df: DataFrame, handler, checkpoint: str, available_now: bool, timeout_s
     return q
 
 
-def _versions_schema(spark: SparkSession, root: str):
-    empty_sales = read_bronze(spark, root, "sales_raw_enterprise").limit(0)
-    empty_events = read_bronze(spark, root, "sales_events_raw").limit(0)
-    return silver.unified_sales_versions(empty_sales, empty_events).filter("source_system = 'STREAMING'").schema
-
-
 def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
-                           timeout_s: float | None = None, with_kpi: bool = False):
-    """Keep `out/sales_unified_clean` (and optionally `out/realtime_executive_kpi`) current from the stream."""
-    state = VersionedTable(spark, f"{out}/_state/sales_versions", _versions_schema(spark, root))
+                           timeout_s: float | None = None, with_kpi: bool = False, buckets: int = 64,
+                           files_per_batch: int | None = None):
+    """Keep the unified clean sales current from the sales event stream, upserting by transaction.
+
+    The latest version of every transaction (batch or streamed) is kept in
+    hash buckets of `transaction_id` (`out/_state/latest_versions`), and the
+    clean table in the same buckets (`out/sales_unified_clean`). Version 0
+    holds the batch sales. Each micro-batch reads only the buckets its events
+    touch, merges the events by the same latest-version order as the batch
+    rebuild, and rewrites those buckets as a new version, so the work per
+    batch grows with the buckets touched, not with the table. With
+    `with_kpi`, the daily executive KPIs are recomputed from the clean table
+    after each batch.
+    """
+    state = BucketedVersions(spark, f"{out}/_state/latest_versions", "transaction_id", buckets)
+    clean = BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets)
     sales = read_bronze(spark, root, "sales_raw_enterprise")
+    events_empty = read_bronze(spark, root, "sales_events_raw").limit(0)
     customers = read_bronze(spark, root, "customers_raw")
     products = read_bronze(spark, root, "products_raw")
     stores = read_bronze(spark, root, "stores_raw")
+    schema = silver.unified_sales_versions(sales.limit(0), events_empty).schema
+
+    def write_version(latest: DataFrame, version: int, touched: list[int]) -> None:
+        latest = materialize(latest.withColumn("_bucket", state.bucket_of()), "unified_sales_merge")
+        state.commit(latest, version, touched)
+        conformed = silver.conform_unified(latest.drop("_bucket"), customers, products, stores)
+        clean.commit(conformed.withColumn("_bucket", clean.bucket_of()), version, touched)
+
+    if state.read() is None:
+        write_version(silver.latest_sale_versions(silver.unified_sales_versions(sales, events_empty)), 0,
+                      list(range(buckets)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = silver.unified_sales_versions(sales.limit(0), batch)
-        merged = silver.latest_sale_versions(state.current_or_empty().unionByName(versions))
-        state.commit(merged, batch_id)
-        stream_latest = state.current()
-        batch_versions = silver.unified_sales_versions(sales, batch.limit(0))
-        latest = silver.latest_sale_versions(batch_versions.unionByName(stream_latest))
-        unified = silver.conform_unified(latest, customers, products, stores)
-        write_table(unified, f"{out}/sales_unified_clean", ["sales_date"], ["store_id", "product_id", "customer_id"])
+        events = silver.unified_sales_versions(sales.limit(0), batch).withColumn("_bucket", state.bucket_of())
+        touched = sorted(r[0] for r in events.select("_bucket").distinct().collect())
+        if not touched:
+            return
+        old = state.read(touched, schema)
+        merged = silver.latest_sale_versions(old.select(*schema.names).unionByName(events.drop("_bucket")))
+        write_version(merged, batch_id + 1, touched)
         if with_kpi:
-            kpi = gold.realtime_executive_kpi(spark.read.parquet(f"{out}/sales_unified_clean"))
+            kpi = gold.realtime_executive_kpi(clean.read())
             write_table(kpi, f"{out}/realtime_executive_kpi", ["sales_date"], ["region", "source_system"])
 
-    return _run(event_stream(spark, root, "sales_events_raw", "SALES"), handle, checkpoint, available_now, timeout_s)
+    return _run(event_stream(spark, root, "sales_events_raw", "SALES", files_per_batch), handle, checkpoint,
+                available_now, timeout_s)
+
+
+def current_unified_sales(spark: SparkSession, out: str, buckets: int = 64) -> DataFrame | None:
+    """The stream-maintained unified clean sales (current version of every bucket)."""
+    return BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets).read()
 
 
 def maintain_customer_behavior(spark: SparkSession, root: str, out: str, checkpoint: str,
-                               available_now: bool = True, timeout_s: float | None = None):
+                               available_now: bool = True, timeout_s: float | None = None,
+                               files_per_batch: int | None = None):
     """Keep the customer behaviour summary current; only customers in a batch are recomputed."""
     customers = read_bronze(spark, root, "customers_raw")
     log_root = f"{out}/_state/customer_events"
@@ -92,12 +119,13 @@ def maintain_customer_behavior(spark: SparkSession, root: str, out: str, checkpo
             fresh = kept.unionByName(fresh)
         summary.commit(fresh, batch_id)
 
-    return _run(event_stream(spark, root, "customer_events_raw", "CUSTOMER"), handle, checkpoint, available_now,
-                timeout_s)
+    return _run(event_stream(spark, root, "customer_events_raw", "CUSTOMER", files_per_batch), handle, checkpoint,
+                available_now, timeout_s)
 
 
 def maintain_inventory_position(spark: SparkSession, root: str, out: str, checkpoint: str,
-                                available_now: bool = True, timeout_s: float | None = None):
+                                available_now: bool = True, timeout_s: float | None = None,
+                                files_per_batch: int | None = None):
     """Upsert the latest applied event per (store, product); the position table overlays the snapshot."""
     inventory = read_bronze(spark, root, "inventory_raw_enterprise")
     products = read_bronze(spark, root, "products_raw")
@@ -114,8 +142,8 @@ def maintain_inventory_position(spark: SparkSession, root: str, out: str, checkp
                                               stores)
         write_table(positions, f"{out}/latest_inventory_position", cluster_by=["store_id", "product_id"])
 
-    return _run(event_stream(spark, root, "inventory_events_raw", "INVENTORY"), handle, checkpoint, available_now,
-                timeout_s)
+    return _run(event_stream(spark, root, "inventory_events_raw", "INVENTORY", files_per_batch), handle,
+                checkpoint, available_now, timeout_s)
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame | None:
