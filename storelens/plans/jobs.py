@@ -42,9 +42,10 @@ class _Run:
         self.stamp_column = stamp_column
         self.stamp = dt.datetime.now(dt.timezone.utc)
 
-    def write(self, name: str, df: DataFrame, partition_by=(), cluster_by=()) -> DataFrame:
-        if self.stamp_column:
-            df = df.withColumn(self.stamp_column, F.lit(self.stamp).cast("timestamp"))
+    def write(self, name: str, df: DataFrame, partition_by=(), cluster_by=(), stamp: str | None = None) -> DataFrame:
+        """Write one table; `stamp` (or the run's stamp column) records the run time as an audit column."""
+        for column in {c for c in (self.stamp_column, stamp) if c}:
+            df = df.withColumn(column, F.lit(self.stamp).cast("timestamp"))
         n = write_table(df, f"{self.out}/{name}", partition_by, cluster_by)
         self.written.append((name, n))
         return self.spark.read.parquet(f"{self.out}/{name}")
@@ -57,7 +58,8 @@ class _Run:
         return self.spark.createDataFrame(self.written, "table_name string, row_count bigint")
 
 
-def refresh_advanced(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def refresh_advanced(spark: SparkSession, root: str, out: str | None = None,
+                     as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Bronze gate, six silver tables, silver gate, seven gold marts, gold gate."""
     src = Sources(spark, root, as_of)
     run = _Run(spark, out, "refresh_advanced", "silver_processed_timestamp")
@@ -95,7 +97,8 @@ def refresh_advanced(spark: SparkSession, root: str, out: str | None = None, as_
     return run.report()
 
 
-def refresh_enterprise(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def refresh_enterprise(spark: SparkSession, root: str, out: str | None = None,
+                       as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """enterprise_sales_clean, four KPI marts and three feature tables."""
     src = Sources(spark, root, as_of)
     run = _Run(spark, out, "refresh_enterprise")
@@ -120,16 +123,28 @@ def refresh_basic(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return run.report()
 
 
-def churn_model_refresh(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def refresh_daily_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The undeduplicated basic flow: clean sales (partitioned by transaction date) and the daily sales KPI."""
+    src = Sources(spark, root)
+    run = _Run(spark, out, "refresh_daily_sales")
+    clean = src.sales_clean.withColumn("transaction_date", F.to_date("transaction_ts"))
+    written = run.write("sales_clean", clean, ["transaction_date"], ["store_id", "product_id"])
+    run.write("daily_sales_kpi", enterprise.daily_sales_kpi(written.drop("transaction_date")))
+    return run.report()
+
+
+def churn_model_refresh(spark: SparkSession, root: str, out: str | None = None,
+                        as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Training data, both churn models (saved), their evaluation and explanation, and retention scores."""
     src = Sources(spark, root, as_of)
     run = _Run(spark, out, "churn_model_refresh")
     train = run.write("churn_training_data", feat.churn_training_data(src.sales_unified_clean,
-                                                                      src.returns_events_clean), (), ["churn_label"])
+                                                                      src.returns_events_clean), (), ["churn_label"],
+                      stamp="training_data_created_at").drop("training_data_created_at")
     model, scored = churn.train_and_score(train, churn.POINT_IN_TIME_FEATURES)
     model.write().overwrite().save(f"{run.out}/models/customer_churn_model")
     scored = run.write("train_churn_model", scored)
-    run.write("evaluate_churn_model", churn.evaluate_churn_model(scored))
+    run.write("evaluate_churn_model", churn.evaluate_churn_model(scored), stamp="evaluation_timestamp")
     run.write("churn_confusion_matrix", churn.churn_confusion_matrix(scored))
     run.write("churn_roc_curve", churn.churn_roc_curve(scored))
     run.write("churn_global_explain", churn.churn_global_explain(model, train, churn.POINT_IN_TIME_FEATURES))
@@ -141,7 +156,8 @@ def churn_model_refresh(spark: SparkSession, root: str, out: str | None = None,
               .select("customer_id", "churn_label", "churn_probability"))
     profiles = gold.customer_360(src.customers, src.sales_unified_clean, src.returns_events_clean,
                                  src.customer_behavior_summary, as_of)
-    run.write("churn_retention_actions", churn.churn_retention_actions(basic, profiles))
+    run.write("churn_retention_actions", churn.churn_retention_actions(basic, profiles),
+              stamp="output_refresh_timestamp")
     return run.report()
 
 
@@ -159,11 +175,13 @@ def demand_forecast_refresh(spark: SparkSession, root: str, out: str | None = No
     run.written.pop()
     run.written.append(("train_demand_model", models.count()))
     run.write("evaluate_demand_model", forecast.evaluate_demand_model(models))
-    forecasts = run.write("forecast_demand", forecast.forecast_demand(models))
+    forecasts = run.write("forecast_demand", forecast.forecast_demand(models), stamp="prediction_timestamp")
+    forecasts = forecasts.drop("prediction_timestamp")
     last = series.agg(F.max("sales_date")).first()[0]
     dashboard = run.write("demand_forecast_dashboard",
                           forecast.demand_forecast_dashboard(forecasts, src.products, src.latest_inventory_position,
-                                                             last), (), ["category", "product_id"])
+                                                             last), (), ["category", "product_id"],
+                          stamp="dashboard_refresh_timestamp").drop("dashboard_refresh_timestamp")
     run.write("forecast_category_summary", forecast.forecast_category_summary(dashboard))
     run.write("forecast_completeness", quality.forecast_completeness(dashboard))
     return run.report()

@@ -18,7 +18,8 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_stream(spark: SparkSession, root: str, name: str, schema=None, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, schema=None,
+                files_per_batch: int | None = None) -> DataFrame:
     """Table `name` read as a stream of new files with its fixed schema.
 
     A table stored as a folder is watched whole; a table stored as a single

@@ -29,7 +29,8 @@ from storelens.sources.sinks import (BucketedVersions, VersionedTable, append_ba
                                      write_table)
 
 
-def event_stream(spark: SparkSession, root: str, table: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
+def event_stream(spark: SparkSession, root: str, table: str, kind: str,
+                 files_per_batch: int | None = None) -> DataFrame:
     return read_stream(spark, root, table, event_schema(kind), files_per_batch)
 
 
