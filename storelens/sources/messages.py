@@ -66,13 +66,19 @@ def _json_type(v: Column) -> Column:
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def with_fields(decoded: DataFrame, fields: Sequence[tuple[str, DataType]]) -> DataFrame:
+def with_fields(decoded: DataFrame, fields: Sequence[tuple[str, DataType]],
+                when: dict[str, Column] | None = None) -> DataFrame:
     """Add each field's typed value `_x_<name>` and a flag `_ok_<name>` (false when it cannot take its type).
 
     Runs in two projections: the raw value and its JSON type are extracted
-    once per field, then converted, so no field is looked up twice.
+    once per field, then converted, so no field is looked up twice. With
+    `when`, a field is read only on rows where its condition holds (NULL
+    elsewhere); Spark evaluates the other branch not at all, so rows skip the
+    fields of other event kinds.
     """
-    raw = [c for name, _ in fields for c in (field(name).alias(f"_v_{name}"),)]
+    when = when or {}
+    raw = [(F.when(when[name], field(name)) if name in when else field(name)).alias(f"_v_{name}")
+           for name, _ in fields]
     step = decoded.select("*", *raw)
     step = step.select("*", *[_json_type(F.col(f"_v_{name}")).alias(f"_t_{name}") for name, _ in fields])
     typed = []
@@ -185,8 +191,12 @@ def classify_events(messages: DataFrame, kinds: Sequence[str] | None = None) ->
         fields = list(seen.items())
     else:
         fields = all_event_fields()
-    typed = with_fields(decoded, fields)
     t = F.col("_type")
+    chosen = kinds if kinds is not None else EVENT_KINDS
+    envelope = {n for n, _ in ENVELOPE_FIELDS}
+    holders = {name: [k for k in chosen if name in {n for n, _ in kind_fields(k)}] for name, _ in fields}
+    gates = {name: t.isin(*ks) for name, ks in holders.items() if name not in envelope}
+    typed = with_fields(decoded, fields, gates)
     kind_error = None
     for kind in (kinds if kinds is not None else EVENT_KINDS):
         err = field_error(kind_fields(kind))
