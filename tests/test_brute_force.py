@@ -101,9 +101,9 @@ def _route(data: bytes):
     return t, t
 
 
-@pytest.fixture(scope="module")
-def messages(spark, data_dir):
-    return read_bronze(spark, os.path.join(data_dir, "sf0.01"), "retail_messages")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def messages(spark, data_dir, request):
+    return read_bronze(spark, os.path.join(data_dir, request.param), "retail_messages")
 
 
 def test_router_outcomes_match_python(spark, messages):
