@@ -10,8 +10,8 @@ batch rebuild resolves them.
 - Unified sales: the latest version per transaction and the clean table
   are kept in hash buckets of the transaction id; a batch rewrites only the
   buckets it touches, as a new version.
-- Customer behaviour: events are appended to a log and only the customers
-  touched by a batch are recomputed and replaced in the summary.
+- Customer behaviour: events are appended to a log split by customer hash
+  bucket, and only the buckets a batch touches are recomputed and rewritten.
 - Inventory position: the state is the latest applied event per
   (store, product); an older late event changes nothing.
 """
@@ -25,8 +25,7 @@ from storelens.operators import gold, silver
 from storelens.operators.latest import latest_per_key
 from storelens.sources.bronze import read_bronze, read_stream
 from storelens.sources.schemas import event_schema
-from storelens.sources.sinks import (BucketedVersions, VersionedTable, append_batch, materialize, read_batches,
-                                     write_table)
+from storelens.sources.sinks import BucketedVersions, VersionedTable, materialize, write_table
 
 
 def event_stream(spark: SparkSession, root: str, table: str, kind: str,
@@ -101,24 +100,30 @@ def current_unified_sales(spark: SparkSession, out: str, buckets: int = 64) -> D
 
 def maintain_customer_behavior(spark: SparkSession, root: str, out: str, checkpoint: str,
                                available_now: bool = True, timeout_s: float | None = None,
-                               files_per_batch: int | None = None):
-    """Keep the customer behaviour summary current; only customers in a batch are recomputed."""
+                               files_per_batch: int | None = None, buckets: int = 64):
+    """Keep the customer behaviour summary current; only the customer buckets a batch touches are recomputed.
+
+    Events are appended to a log split by a hash of `customer_id`
+    (`out/_state/customer_events/batch_id=<n>/bucket=<b>`), so a batch reads
+    the history of its own buckets only, and the summary is kept as bucketed
+    versions. Exact distinct counts need each customer's history, so a bucket
+    is recomputed whole from its log.
+    """
     customers = read_bronze(spark, root, "customers_raw")
     log_root = f"{out}/_state/customer_events"
-    summary = VersionedTable(spark, f"{out}/customer_behavior_summary")
+    summary = BucketedVersions(spark, f"{out}/customer_behavior_summary", "customer_id", buckets)
     schema = event_schema("CUSTOMER")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, log_root, batch_id)
-        log = read_batches(spark, log_root, schema)
-        touched = batch.select("customer_id").distinct()
-        events = log.join(touched, log["customer_id"].eqNullSafe(touched["customer_id"]), "left_semi")
-        fresh = silver.customer_behavior_summary(events, customers)
-        old = summary.current()
-        if old is not None:
-            kept = old.join(touched, old["customer_id"].eqNullSafe(touched["customer_id"]), "left_anti")
-            fresh = kept.unionByName(fresh)
-        summary.commit(fresh, batch_id)
+        tagged = batch.withColumn("bucket", summary.bucket_of())
+        touched = sorted(r[0] for r in tagged.select("bucket").distinct().collect())
+        if not touched:
+            return
+        tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_root}/batch_id={batch_id}")
+        # One glob per touched bucket; each matches at least this batch's folder.
+        history = spark.read.schema(schema).parquet(*[f"{log_root}/batch_id=*/bucket={b}" for b in touched])
+        fresh = silver.customer_behavior_summary(history, customers)
+        summary.commit(fresh.withColumn("_bucket", summary.bucket_of()), batch_id, touched)
 
     return _run(event_stream(spark, root, "customer_events_raw", "CUSTOMER", files_per_batch), handle, checkpoint,
                 available_now, timeout_s)
@@ -147,6 +152,8 @@ def maintain_inventory_position(spark: SparkSession, root: str, out: str, checkp
                 checkpoint, available_now, timeout_s)
 
 
-def current_summary(spark: SparkSession, out: str) -> DataFrame | None:
-    return VersionedTable(spark, f"{out}/customer_behavior_summary").current()
+def current_summary(spark: SparkSession, out: str, buckets: int = 64) -> DataFrame | None:
+    """The stream-maintained customer behaviour summary (current version of every bucket)."""
+    found = BucketedVersions(spark, f"{out}/customer_behavior_summary", "customer_id", buckets).read()
+    return found.drop("bucket") if found is not None else None
 
