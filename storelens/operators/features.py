@@ -119,7 +119,8 @@ def churn_label_distribution(features: DataFrame) -> DataFrame:
     return counts.select("churn_label", "customer_count", pct.alias("percentage"))
 
 
-def _baskets(sales: DataFrame, attrs: tuple[str, ...] = ()) -> DataFrame:
+def purchase_baskets(sales: DataFrame, attrs: tuple[str, ...] = ()) -> DataFrame:
+    """Each customer's whole purchase history: distinct (customer, product, *attrs); NULL ids never pair."""
     cols = ["customer_id", "product_id", *attrs]
     return (sales.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
             .select(*cols).distinct())
@@ -143,10 +144,19 @@ def co_purchase_pairs(baskets: DataFrame, item_cols: list[str], slice_size: int
     return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("common_customers"))
 
 
-def product_recommendations(esc: DataFrame, k: int = 5, slice_size: int = 2000) -> DataFrame:
-    """For each product, the products most often bought by the same customers; ranks 1..k, ties kept."""
-    attrs = ("product_name", "category")
-    pairs = co_purchase_pairs(_baskets(esc, attrs), ["product_id", *attrs], slice_size)
+RECOMMENDATION_ATTRS = ("product_name", "category")
+
+
+def product_recommendations(esc: DataFrame, k: int = 5, slice_size: int = 2000,
+                            baskets: DataFrame | None = None) -> DataFrame:
+    """For each product, the products most often bought by the same customers; ranks 1..k, ties kept.
+
+    `baskets` may be given precomputed (`purchase_baskets(esc, RECOMMENDATION_ATTRS)`), e.g. written once
+    so the pair join reads files instead of recomputing the clean sales for each of its inputs.
+    """
+    attrs = RECOMMENDATION_ATTRS
+    baskets = baskets if baskets is not None else purchase_baskets(esc, attrs)
+    pairs = co_purchase_pairs(baskets, ["product_id", *attrs], slice_size)
     w = Window.partitionBy("a_product_id").orderBy(F.col("common_customers").desc())
     ranked = pairs.withColumn("recommendation_rank", F.rank().over(w)).filter(F.col("recommendation_rank") <= k)
     return ranked.select(
@@ -158,9 +168,12 @@ def product_recommendations(esc: DataFrame, k: int = 5, slice_size: int = 2000)
         F.col("recommendation_rank").cast("int").alias("recommendation_rank"))
 
 
-def basket_lift(esc: DataFrame, slice_size: int = 2000) -> DataFrame:
-    """Lift of each ordered co-purchased pair over customers: common * N / (n_a * n_b)."""
-    baskets = _baskets(esc)
+def basket_lift(esc: DataFrame, slice_size: int = 2000, baskets: DataFrame | None = None) -> DataFrame:
+    """Lift of each ordered co-purchased pair over customers: common * N / (n_a * n_b).
+
+    `baskets` may be given precomputed (`purchase_baskets(esc)`).
+    """
+    baskets = baskets if baskets is not None else purchase_baskets(esc)
     pairs = co_purchase_pairs(baskets, ["product_id"], slice_size)
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     total = baskets.agg(F.countDistinct("customer_id")).first()[0]

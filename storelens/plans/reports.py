@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens import DEFAULT_AS_OF
 from storelens.operators import enterprise, features, gold, quality
 from storelens.plans.tables import Sources
+from storelens.sources.sinks import materialize
 
 AsOf = dt.date | str
 
@@ -195,12 +196,15 @@ def churn_label_distribution(spark: SparkSession, root: str, as_of: AsOf = DEFAU
 
 def product_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Top co-purchased products per product, ranks 1..k with ties kept."""
-    return features.product_recommendations(Sources(spark, root).enterprise_sales_clean, k)
+    esc = Sources(spark, root).enterprise_sales_clean
+    baskets = materialize(features.purchase_baskets(esc, features.RECOMMENDATION_ATTRS), "purchase_baskets")
+    return features.product_recommendations(esc, k, baskets=baskets)
 
 
 def basket_lift(spark: SparkSession, root: str) -> DataFrame:
     """Lift of every ordered co-purchased product pair over customers."""
-    return features.basket_lift(Sources(spark, root).enterprise_sales_clean)
+    esc = Sources(spark, root).enterprise_sales_clean
+    return features.basket_lift(esc, baskets=materialize(features.purchase_baskets(esc), "purchase_baskets"))
 
 
 # Data quality and reconciliation.
