@@ -136,7 +136,7 @@ def refresh_daily_sales(spark: SparkSession, root: str, out: str | None = None)
 def churn_model_refresh(spark: SparkSession, root: str, out: str | None = None,
                         as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Training data, both churn models (saved), their evaluation and explanation, and retention scores."""
-    src = Sources(spark, root, as_of)
+    src = Sources(spark, root, as_of, write_silver=True)
     run = _Run(spark, out, "churn_model_refresh")
     train = run.write("churn_training_data", feat.churn_training_data(src.sales_unified_clean,
                                                                       src.returns_events_clean), (), ["churn_label"],

@@ -256,7 +256,7 @@ def event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_summary(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Row count of each advanced gold mart under its metric label."""
-    src = Sources(spark, root, as_of)
+    src = Sources(spark, root, as_of, write_silver=True)
     return quality.gold_summary({
         "CUSTOMERS": customer_360_of(src), "STORES": store_performance_of(src),
         "INVENTORY_ITEMS": inventory_optimization_of(src),
@@ -278,7 +278,7 @@ def silver_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_gate(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Output gate: customer, store and inventory marts all have rows."""
-    src = Sources(spark, root, as_of)
+    src = Sources(spark, root, as_of, write_silver=True)
     return quality.gold_gate(customer_360_of(src), store_performance_of(src), inventory_optimization_of(src))
 
 

@@ -17,16 +17,21 @@ from storelens.session import apply_required_conf
 from storelens.sources import messages as msg
 from storelens.sources.bronze import read_bronze
 from storelens.sources.schemas import BASIC_SALES, SALES
+from storelens.sources.sinks import materialize
 
 
 class Sources:
     """Bronze tables of folder `root` and the silver frames built over them."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                 write_silver: bool = False):
+        """`write_silver`: write each silver frame once to the shared folder and read it back, for plans
+        that use one silver frame in several marts (otherwise each use recomputes it)."""
         apply_required_conf(spark)
         self.spark = spark
         self.root = root
         self.as_of = as_of
+        self.write_silver = write_silver
         self._memo: dict[str, DataFrame] = {}
 
     def _once(self, name: str, build) -> DataFrame:
@@ -34,6 +39,11 @@ class Sources:
             self._memo[name] = build()
         return self._memo[name]
 
+    def _silver(self, name: str, build) -> DataFrame:
+        if self.write_silver:
+            return self._once(name, lambda: materialize(build(), f"silver_{name}"))
+        return self._once(name, build)
+
     def bronze(self, name: str) -> DataFrame:
         return self._once(f"bronze:{name}", lambda: read_bronze(self.spark, self.root, name))
 
@@ -114,36 +124,36 @@ class Sources:
     # Silver.
     @property
     def enterprise_sales_clean(self) -> DataFrame:
-        return self._once("esc", lambda: silver.enterprise_sales_clean(
+        return self._silver("esc", lambda: silver.enterprise_sales_clean(
             self.sales, self.customers, self.products, self.stores, self.returns))
 
     @property
     def sales_unified_clean(self) -> DataFrame:
-        return self._once("unified", lambda: silver.sales_unified_clean(
+        return self._silver("unified", lambda: silver.sales_unified_clean(
             self.sales, self.sales_events, self.customers, self.products, self.stores))
 
     @property
     def latest_inventory_position(self) -> DataFrame:
-        return self._once("positions", lambda: silver.latest_inventory_position(
+        return self._silver("positions", lambda: silver.latest_inventory_position(
             self.inventory, self.inventory_events, self.products, self.stores))
 
     @property
     def returns_events_clean(self) -> DataFrame:
-        return self._once("returns_clean", lambda: silver.returns_events_clean(
+        return self._silver("returns_clean", lambda: silver.returns_events_clean(
             self.return_events, self.customers, self.products, self.stores))
 
     @property
     def customer_behavior_summary(self) -> DataFrame:
-        return self._once("behavior", lambda: silver.customer_behavior_summary(self.customer_events,
+        return self._silver("behavior", lambda: silver.customer_behavior_summary(self.customer_events,
                                                                              self.customers))
 
     @property
     def promotion_events_clean(self) -> DataFrame:
-        return self._once("promotions", lambda: silver.promotion_events_clean(self.promotion_events, self.as_of))
+        return self._silver("promotions", lambda: silver.promotion_events_clean(self.promotion_events, self.as_of))
 
     @property
     def warehouse_movement_summary(self) -> DataFrame:
-        return self._once("movements", lambda: silver.warehouse_movement_summary(
+        return self._silver("movements", lambda: silver.warehouse_movement_summary(
             self.warehouse_events, self.products, self.stores))
 
     @property
