@@ -56,3 +56,23 @@ def test_forecast_laws_and_backtest(spark, data_dir):
         F.avg(F.abs(F.col("y") - F.col("forecast_value"))).alias("model"),
         F.avg(F.abs(F.col("y") - F.col("naive"))).alias("naive")).first()
     assert r.model <= 1.1 * r.naive
+
+
+def test_forecast_summaries_agree_with_the_dashboard(spark, data_dir):
+    from storelens.operators import quality
+    from storelens.plans import forecasting
+    root = os.path.join(data_dir, "sf0.01")
+    dash = forecasting.dashboard_of(spark, root).cache()
+    regional = forecast.regional_demand_forecast(dash, reports.demand_features(spark, root))
+    shares = regional.groupBy("product_id", "forecast_date").agg(F.sum("regional_share").alias("s"))
+    assert shares.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+    back = regional.groupBy("product_id", "forecast_date").agg(F.sum("forecasted_units").alias("u"))
+    joined = dash.groupBy("product_id", "forecast_date").agg(F.sum("forecasted_units").alias("d")).join(
+        back, ["product_id", "forecast_date"])
+    assert joined.filter(F.abs(F.col("u") - F.col("d")) > 1e-6).count() == 0
+    summary = forecast.forecast_category_summary(dash)
+    assert abs(summary.agg(F.sum("forecasted_units")).first()[0]
+               - dash.agg(F.sum("forecasted_units")).first()[0]) < 0.01 * summary.count() + 1e-6
+    done = quality.forecast_completeness(dash).first()
+    last = reports.demand_training_data(spark, root).agg(F.max("sales_date")).first()[0]
+    assert done.forecast_days == 14 and done.first_forecast_date == last + dt.timedelta(days=1)
