@@ -27,7 +27,9 @@ def duck(data_dir):
 def test_matches_reference_sql(spark, duck, data_dir, name):
     module = reports if hasattr(reports, name) else dashboards
     df = getattr(module, name)(spark, os.path.join(data_dir, "sf0.01"))
-    expected = duck.execute(reference_sql()[name]).fetchall()
+    result = duck.execute(reference_sql()[name])
+    assert [d[0] for d in result.description] == df.columns
+    expected = result.fetchall()
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected)
     assert_same_rows(got, expected)
