@@ -46,14 +46,14 @@ def sales_events_stream_to_unified(spark: SparkSession, root: str) -> DataFrame:
     """Keep the unified clean sales current from the sales event stream; return it."""
     out, ckpt = _folders(spark, "sales_events_stream_to_unified")
     maintain.maintain_unified_sales(spark, root, out, ckpt)
-    return maintain.current_unified_sales(spark, out).drop("bucket")
+    return maintain.current_unified_sales(spark, out)
 
 
 def streaming_executive_kpi(spark: SparkSession, root: str) -> DataFrame:
     """Keep the daily executive KPIs current from the sales event stream; return them."""
     out, ckpt = _folders(spark, "streaming_executive_kpi")
     maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True)
-    kpi = spark.read.parquet(f"{out}/realtime_executive_kpi")
+    kpi = maintain.current_executive_kpi(spark, out)
     return kpi.select(*gold.realtime_executive_kpi(maintain.current_unified_sales(spark, out).limit(0)).columns)
 
 

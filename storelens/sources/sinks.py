@@ -119,14 +119,15 @@ class BucketedVersions:
     def bucket_of(self, col: str | None = None) -> F.Column:
         return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
 
-    def _latest_versions(self) -> dict[int, int]:
+    def _latest_versions(self, before: int | None = None) -> dict[int, int]:
         manifest = f"{self.root}/_manifest"
         if not exists(self.spark, manifest):
             return {}
         done = {}
         for name in list_dirs(self.spark, manifest):
             if name.startswith("v=") and exists(self.spark, f"{manifest}/{name}/_SUCCESS"):
-                done[int(name[2:])] = f"{manifest}/{name}"
+                if before is None or int(name[2:]) < before:
+                    done[int(name[2:])] = f"{manifest}/{name}"
         latest: dict[int, int] = {}
         if not done:
             return latest
@@ -136,9 +137,13 @@ class BucketedVersions:
                 latest[r.bucket] = max(latest.get(r.bucket, -1), r.version)
         return latest
 
-    def read(self, buckets: list[int] | None = None, schema=None) -> DataFrame | None:
-        """Current rows of `buckets` (all buckets when None); None when nothing was committed."""
-        latest = self._latest_versions()
+    def read(self, buckets: list[int] | None = None, schema=None, before: int | None = None) -> DataFrame | None:
+        """Current rows of `buckets` (all when None); None when nothing was committed.
+
+        `before` reads the table as it stood before version `before`, so a replayed version sees the same
+        input as its first attempt.
+        """
+        latest = self._latest_versions(before)
         wanted = [b for b in (buckets if buckets is not None else latest) if b in latest]
         paths = [f"{self.root}/v={latest[b]}/bucket={b}" for b in wanted]
         paths = [p for p in paths if exists(self.spark, p)]

@@ -54,12 +54,20 @@ def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint:
     holds the batch sales. Each micro-batch reads only the buckets its events
     touch, merges the events by the same latest-version order as the batch
     rebuild, and rewrites those buckets as a new version, so the work per
-    batch grows with the buckets touched, not with the table. With
-    `with_kpi`, the daily executive KPIs are recomputed from the clean table
-    after each batch.
+    batch grows with the buckets touched, not with the table.
+
+    With `with_kpi`, the daily executive KPIs are maintained incrementally:
+    the touched transactions' previous clean rows are subtracted and their
+    new rows added to a state of sums and value multiplicities bucketed by
+    day, and only the days they touch are rewritten. A late event updates the
+    day of its event time. Every read of earlier state is "as before this
+    version", so a replayed batch recomputes exactly what it wrote first.
     """
     state = BucketedVersions(spark, f"{out}/_state/latest_versions", "transaction_id", buckets)
     clean = BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets)
+    kpi_sums = BucketedVersions(spark, f"{out}/_state/kpi_sums", "sales_date", buckets)
+    kpi_counts = BucketedVersions(spark, f"{out}/_state/kpi_counts", "sales_date", buckets)
+    kpi = BucketedVersions(spark, f"{out}/realtime_executive_kpi", "sales_date", buckets)
     sales = read_bronze(spark, root, "sales_raw_enterprise")
     events_empty = read_bronze(spark, root, "sales_events_raw").limit(0)
     customers = read_bronze(spark, root, "customers_raw")
@@ -67,27 +75,51 @@ def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint:
     stores = read_bronze(spark, root, "stores_raw")
     schema = silver.unified_sales_versions(sales.limit(0), events_empty).schema
 
-    def write_version(latest: DataFrame, version: int, touched: list[int]) -> None:
+    def update_kpi(version: int, touched: list[int], ids: DataFrame | None) -> None:
+        new_rows = clean.read(touched)
+        old_rows = clean.read(touched, before=version) if version > 0 else None
+        if old_rows is None:
+            old_rows = new_rows.limit(0)
+        if ids is not None:
+            new_rows = new_rows.join(ids, "transaction_id", "left_semi")
+            old_rows = old_rows.join(ids, "transaction_id", "left_semi")
+        d_sums, d_counts = gold.executive_kpi_deltas(new_rows, old_rows)
+        d_sums = materialize(d_sums.withColumn("_bucket", kpi_sums.bucket_of()), "kpi_sum_deltas")
+        d_counts = materialize(d_counts.withColumn("_bucket", kpi_counts.bucket_of()), "kpi_count_deltas")
+        days = sorted(r[0] for r in d_sums.select("_bucket").union(d_counts.select("_bucket")).distinct().collect())
+        if not days:
+            return
+        old_sums = kpi_sums.read(days, d_sums.drop("_bucket").schema, before=version).select(
+            *d_sums.drop("_bucket").columns)
+        old_counts = kpi_counts.read(days, d_counts.drop("_bucket").schema, before=version).select(
+            *d_counts.drop("_bucket").columns)
+        sums, counts = gold.merge_kpi_state(old_sums, old_counts, d_sums.drop("_bucket"), d_counts.drop("_bucket"))
+        kpi_sums.commit(sums.withColumn("_bucket", kpi_sums.bucket_of()), version, days)
+        kpi_counts.commit(counts.withColumn("_bucket", kpi_counts.bucket_of()), version, days)
+        rows = gold.executive_kpi_from_state(kpi_sums.read(days), kpi_counts.read(days))
+        kpi.commit(rows.withColumn("_bucket", kpi.bucket_of()), version, days)
+
+    def write_version(latest: DataFrame, version: int, touched: list[int], ids: DataFrame | None) -> None:
         latest = materialize(latest.withColumn("_bucket", state.bucket_of()), "unified_sales_merge")
         state.commit(latest, version, touched)
         conformed = silver.conform_unified(latest.drop("_bucket"), customers, products, stores)
         clean.commit(conformed.withColumn("_bucket", clean.bucket_of()), version, touched)
+        if with_kpi:
+            update_kpi(version, touched, ids)
 
     if state.read() is None:
         write_version(silver.latest_sale_versions(silver.unified_sales_versions(sales, events_empty)), 0,
-                      list(range(buckets)))
+                      list(range(buckets)), None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         events = silver.unified_sales_versions(sales.limit(0), batch).withColumn("_bucket", state.bucket_of())
         touched = sorted(r[0] for r in events.select("_bucket").distinct().collect())
         if not touched:
             return
-        old = state.read(touched, schema)
+        old = state.read(touched, schema, before=version)
         merged = silver.latest_sale_versions(old.select(*schema.names).unionByName(events.drop("_bucket")))
-        write_version(merged, batch_id + 1, touched)
-        if with_kpi:
-            kpi = gold.realtime_executive_kpi(clean.read())
-            write_table(kpi, f"{out}/realtime_executive_kpi", ["sales_date"], ["region", "source_system"])
+        write_version(merged, version, touched, events.select("transaction_id").distinct())
 
     return _run(event_stream(spark, root, "sales_events_raw", "SALES", files_per_batch), handle, checkpoint,
                 available_now, timeout_s)
@@ -95,7 +127,14 @@ def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint:
 
 def current_unified_sales(spark: SparkSession, out: str, buckets: int = 64) -> DataFrame | None:
     """The stream-maintained unified clean sales (current version of every bucket)."""
-    return BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets).read()
+    found = BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets).read()
+    return found.drop("bucket") if found is not None else None
+
+
+def current_executive_kpi(spark: SparkSession, out: str, buckets: int = 64) -> DataFrame | None:
+    """The stream-maintained daily executive KPIs (current version of every day bucket)."""
+    found = BucketedVersions(spark, f"{out}/realtime_executive_kpi", "sales_date", buckets).read()
+    return found.drop("bucket") if found is not None else None
 
 
 def maintain_customer_behavior(spark: SparkSession, root: str, out: str, checkpoint: str,

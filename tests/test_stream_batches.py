@@ -54,7 +54,7 @@ def test_unified_sales_over_batches(spark, split_root):
     _flatten(spark, split_root, "sales_events_raw").write.parquet(os.path.join(batch_view, "sales_events_raw"))
     expected = reports.sales_unified_clean(spark, batch_view)
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect())
-    kpi = spark.read.parquet(f"{out}/realtime_executive_kpi")
+    kpi = maintain.current_executive_kpi(spark, out, 8)
     expected_kpi = gold.realtime_executive_kpi(expected)
     assert_same_rows(kpi.select(*expected_kpi.columns).collect(), expected_kpi.collect())
     versions = [d for d in os.listdir(f"{out}/_state/latest_versions") if d.startswith("v=")]
