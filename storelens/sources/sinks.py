@@ -110,11 +110,16 @@ class BucketedVersions:
     own folders.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = 64):
+        """`buckets` applies to a new table; an existing table keeps the count it was created with."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        layout = f"{self.root}/_layout"
+        if exists(spark, f"{layout}/_SUCCESS"):
+            self.buckets = int(spark.read.parquet(layout).first()["buckets"])
+        else:
+            self.buckets = buckets
 
     def bucket_of(self, col: str | None = None) -> F.Column:
         return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
@@ -153,6 +158,9 @@ class BucketedVersions:
 
     def commit(self, df: DataFrame, version: int, buckets: list[int]) -> None:
         """Write the full new contents of `buckets` (rows carry `_bucket`) as version `version`."""
+        if not exists(self.spark, f"{self.root}/_layout/_SUCCESS"):
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
+                f"{self.root}/_layout")
         (df.withColumnRenamed("_bucket", "bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/v={version}"))
         listed = self.spark.createDataFrame([(version, b) for b in buckets], "version int, bucket int")

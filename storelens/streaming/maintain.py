@@ -28,6 +28,11 @@ from storelens.sources.schemas import event_schema
 from storelens.sources.sinks import BucketedVersions, VersionedTable, materialize, write_table
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count of the upserted tables: the session's shuffle partitions, so buckets follow parallelism."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def event_stream(spark: SparkSession, root: str, table: str, kind: str,
                  files_per_batch: int | None = None) -> DataFrame:
     return read_stream(spark, root, table, event_schema(kind), files_per_batch)
@@ -44,7 +49,7 @@ def _run(df: DataFrame, handler, checkpoint: str, available_now: bool, timeout_s
 
 
 def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
-                           timeout_s: float | None = None, with_kpi: bool = False, buckets: int = 64,
+                           timeout_s: float | None = None, with_kpi: bool = False, buckets: int | None = None,
                            files_per_batch: int | None = None):
     """Keep the unified clean sales current from the sales event stream, upserting by transaction.
 
@@ -63,6 +68,7 @@ def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint:
     day of its event time. Every read of earlier state is "as before this
     version", so a replayed batch recomputes exactly what it wrote first.
     """
+    buckets = buckets or default_buckets(spark)
     state = BucketedVersions(spark, f"{out}/_state/latest_versions", "transaction_id", buckets)
     clean = BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets)
     kpi_sums = BucketedVersions(spark, f"{out}/_state/kpi_sums", "sales_date", buckets)
@@ -125,13 +131,13 @@ def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint:
                 available_now, timeout_s)
 
 
-def current_unified_sales(spark: SparkSession, out: str, buckets: int = 64) -> DataFrame | None:
+def current_unified_sales(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
     """The stream-maintained unified clean sales (current version of every bucket)."""
     found = BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets).read()
     return found.drop("bucket") if found is not None else None
 
 
-def current_executive_kpi(spark: SparkSession, out: str, buckets: int = 64) -> DataFrame | None:
+def current_executive_kpi(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
     """The stream-maintained daily executive KPIs (current version of every day bucket)."""
     found = BucketedVersions(spark, f"{out}/realtime_executive_kpi", "sales_date", buckets).read()
     return found.drop("bucket") if found is not None else None
@@ -139,7 +145,7 @@ def current_executive_kpi(spark: SparkSession, out: str, buckets: int = 64) -> D
 
 def maintain_customer_behavior(spark: SparkSession, root: str, out: str, checkpoint: str,
                                available_now: bool = True, timeout_s: float | None = None,
-                               files_per_batch: int | None = None, buckets: int = 64):
+                               files_per_batch: int | None = None, buckets: int | None = None):
     """Keep the customer behaviour summary current; only the customer buckets a batch touches are recomputed.
 
     Events are appended to a log split by a hash of `customer_id`
@@ -150,7 +156,8 @@ def maintain_customer_behavior(spark: SparkSession, root: str, out: str, checkpo
     """
     customers = read_bronze(spark, root, "customers_raw")
     log_root = f"{out}/_state/customer_events"
-    summary = BucketedVersions(spark, f"{out}/customer_behavior_summary", "customer_id", buckets)
+    summary = BucketedVersions(spark, f"{out}/customer_behavior_summary", "customer_id",
+                               buckets or default_buckets(spark))
     schema = event_schema("CUSTOMER")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -191,7 +198,7 @@ def maintain_inventory_position(spark: SparkSession, root: str, out: str, checkp
                 checkpoint, available_now, timeout_s)
 
 
-def current_summary(spark: SparkSession, out: str, buckets: int = 64) -> DataFrame | None:
+def current_summary(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
     """The stream-maintained customer behaviour summary (current version of every bucket)."""
     found = BucketedVersions(spark, f"{out}/customer_behavior_summary", "customer_id", buckets).read()
     return found.drop("bucket") if found is not None else None

@@ -68,3 +68,14 @@ def test_malformed_csv_leaves_old_table(spark, data_dir):
         load_bronze_csv(spark, csv_root, out, ["returns_raw"])
     assert [r.return_id for r in spark.read.parquet(f"{out}/returns_raw").collect()] == ["R1"]
     assert os.path.isdir(f"{out}/sales_events_raw")
+
+
+def test_bucket_count_survives_restart(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    base = _fresh("buckets")
+    out, ckpt = f"{base}/tables", f"{base}/checkpoint"
+    maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True, buckets=4)
+    first = sorted(maintain.current_unified_sales(spark, out).collect())
+    maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True, buckets=16)
+    assert sorted(maintain.current_unified_sales(spark, out).collect()) == first
+    assert spark.read.parquet(f"{out}/_state/latest_versions/_layout").first()["buckets"] == 4
