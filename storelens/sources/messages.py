@@ -240,13 +240,17 @@ def dead_letters(classified: DataFrame, job_name: str = "enterprise-retail-event
         "event_type", F.col("payload").alias("raw_payload"), "error_message", F.lit(job_name).alias("job_name"))
 
 
-def router_metrics(classified: DataFrame) -> DataFrame:
-    """One row of counters: received, parsed (routed or unsupported type) and failed."""
+def router_counters() -> list[Column]:
+    """The router's counters as aggregate columns: received, parsed (routed or unsupported type), failed."""
     err = F.col("error_message")
     parsed = err.isNull() | err.startswith("Unsupported event_type: ")
-    return classified.agg(F.count(F.lit(1)).alias("events_received"),
-                          F.count_if(parsed).alias("events_parsed"),
-                          F.count_if(F.col("outcome") == "FAILED").alias("events_failed"))
+    return [F.count(F.lit(1)).alias("events_received"), F.count_if(parsed).alias("events_parsed"),
+            F.count_if(F.col("outcome") == "FAILED").alias("events_failed")]
+
+
+def router_metrics(classified: DataFrame) -> DataFrame:
+    """One row of counters: received, parsed (routed or unsupported type) and failed."""
+    return classified.agg(*router_counters())
 
 
 def checked_sales(messages: DataFrame, topic: str, fields: Sequence[tuple[str, DataType]],

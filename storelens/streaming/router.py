@@ -57,8 +57,12 @@ def route_batch(batch: DataFrame, batch_id: int, out: str, job_name: str = ROUTE
 
 def route_retail_events(spark: SparkSession, root: str, out: str, checkpoint: str,
                         available_now: bool = True, timeout_s: float | None = None):
-    """Start (and with `available_now`, finish) the event router stream."""
-    classified = msg.classify_events(message_stream(spark, root))
+    """Start (and with `available_now`, finish) the event router stream.
+
+    The counters are also observed on the stream (`router_metrics` in each
+    progress report's observed metrics), for monitoring without a query.
+    """
+    classified = msg.classify_events(message_stream(spark, root)).observe("router_metrics", *msg.router_counters())
     builder = classified.writeStream.foreachBatch(lambda df, bid: route_batch(df, bid, out))
     return _run(builder, checkpoint, available_now, timeout_s)
 

@@ -19,8 +19,11 @@ def test_router_restart_repeats_nothing(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     base = _fresh("router")
     out, ckpt = f"{base}/tables", f"{base}/checkpoint"
-    router.route_retail_events(spark, root, out, ckpt)
+    q = router.route_retail_events(spark, root, out, ckpt)
     first = read_batches(spark, f"{out}/router_outcomes").count()
+    observed = [p["observedMetrics"]["router_metrics"] for p in q.recentProgress if p.get("observedMetrics")]
+    table = read_batches(spark, f"{out}/router_metrics").collect()
+    assert sum(o["events_received"] for o in observed) == sum(r.events_received for r in table) == first
     events_first = read_batches(spark, f"{out}/sales_events_raw").count()
     router.route_retail_events(spark, root, out, ckpt)
     assert read_batches(spark, f"{out}/router_outcomes").count() == first
