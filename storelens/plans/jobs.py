@@ -190,23 +190,27 @@ def demand_forecast_refresh(spark: SparkSession, root: str, out: str | None = No
 # Instants in the CSV feeds: ISO 8601 with microseconds and an offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# CSV dialect of the feeds: one header row, values kept verbatim (surrounding spaces are data), quoted
-# fields may span lines, an empty field is NULL.
+# CSV dialect of the feeds: one header row, values kept verbatim (surrounding spaces are data), one record
+# per line (so large files split across tasks), an empty field is NULL.
 CSV_OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP_FORMAT, "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "encoding": "UTF-8"}
+               "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 
-def load_bronze_csv(spark: SparkSession, csv_root: str, out: str, tables: list[str]) -> DataFrame:
+def load_bronze_csv(spark: SparkSession, csv_root: str, out: str, tables: list[str],
+                    multiline: bool = False) -> DataFrame:
     """Load `<csv_root>/<table>.csv` (one header row, fixed schema) into `<out>/<table>`, replacing it.
 
     Each file is parsed in full (FAILFAST) before its table is touched, so a
     malformed file fails that table's load and leaves the old table whole.
-    Stream-fed bronze tables are created empty only where absent.
+    Stream-fed bronze tables are created empty only where absent. With the
+    default `multiline=False` each file is split across tasks; a quoted line
+    break then fails the load (FAILFAST) rather than loading a wrong row, and
+    `multiline=True` reads such files whole, one task per file.
     """
     loaded = []
     for table in tables:
         df = (spark.read.schema(BRONZE[table]).options(**CSV_OPTIONS).option("mode", "FAILFAST")
-              .csv(f"{csv_root}/{table}.csv"))
+              .option("multiLine", str(multiline).lower()).csv(f"{csv_root}/{table}.csv"))
         df.write.format("noop").mode("overwrite").save()
         df.write.mode("overwrite").parquet(f"{out}/{table}")
         loaded.append((table, spark.read.parquet(f"{out}/{table}").count()))
