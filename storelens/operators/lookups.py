@@ -1,4 +1,4 @@
-"""Dimension lookups and size-checked broadcasts.
+"""Dimension lookups: left equi-joins that attach customer, product and store attributes.
 
 Dimension joins are plain left equi-joins. Every dimension row with the id
 matches, so a repeated id repeats the fact row, and an unknown id yields NULL
