@@ -133,14 +133,11 @@ class BucketedVersions:
             if name.startswith("v=") and exists(self.spark, f"{manifest}/{name}/_SUCCESS"):
                 if before is None or int(name[2:]) < before:
                     done[int(name[2:])] = f"{manifest}/{name}"
-        latest: dict[int, int] = {}
         if not done:
-            return latest
-        rows = self.spark.read.parquet(*done.values()).collect()
-        for r in rows:
-            if r.version in done:
-                latest[r.bucket] = max(latest.get(r.bucket, -1), r.version)
-        return latest
+            return {}
+        # Newest listed version per bucket, aggregated in Spark: at most one row per bucket reaches the driver.
+        listed = self.spark.read.parquet(*done.values()).filter(F.col("version").isin(*done))
+        return {r.bucket: r.version for r in listed.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
 
     def read(self, buckets: list[int] | None = None, schema=None, before: int | None = None) -> DataFrame | None:
         """Current rows of `buckets` (all when None); None when nothing was committed.
