@@ -173,3 +173,11 @@ def test_holdout_metrics_match_brute_force(spark, data_dir):
         sum(1 for y, p in hold if (p >= 0.5) == (y == 1)) / len(hold))
     share = scored.filter("is_holdout").count() / scored.count()
     assert 0.12 <= share <= 0.28
+
+
+def test_dead_letter_payloads_match_python(spark, messages):
+    rows = messages.filter("topic = 'retail-events'").select("data").collect()
+    expected = sorted(bytes(r.data).decode("utf-8", errors="replace") for r in rows
+                      if _route(bytes(r.data))[0] == "FAILED")
+    got = sorted(r.raw_payload for r in msg.dead_letters(msg.classify_events(messages)).collect())
+    assert got == expected
