@@ -31,25 +31,33 @@ def churn_training_data(sales: DataFrame, returns: DataFrame, observation_date:
     """
     obs = date_lit(observation_date)
     start = F.date_sub(obs, feature_days)
-    window = sales.filter((F.col("sales_date") >= start) & (F.col("sales_date") <= obs))
-    f = window.groupBy("customer_id").agg(
-        count_distinct("transaction_id").alias("order_count"),
-        money_sum("total_amount").alias("lifetime_value"),
-        F.avg(F.col("total_amount").cast("double")).alias("avg_order_value"),
-        F.sum("quantity").alias("total_units"),
-        count_distinct("category").alias("category_diversity"),
-        count_distinct("product_id").alias("product_diversity"),
-        count_distinct("store_id").alias("store_diversity"),
-        F.min("sales_date").alias("_first"), F.max("sales_date").alias("_last"))
+    end = F.date_add(obs, outcome_days)
+    # One pass over the whole span: feature measures count only window rows, the label only later ones.
+    span = sales.filter((F.col("sales_date") >= start) & (F.col("sales_date") <= end))
+    in_window = F.col("sales_date") <= obs
+
+    def w(c: str) -> F.Column:
+        return F.when(in_window, F.col(c))
+
+    f = span.groupBy("customer_id").agg(
+        count_distinct(w("transaction_id")).alias("order_count"),
+        money_sum(w("total_amount")).alias("lifetime_value"),
+        F.avg(w("total_amount").cast("double")).alias("avg_order_value"),
+        F.sum(w("quantity")).alias("total_units"),
+        count_distinct(w("category")).alias("category_diversity"),
+        count_distinct(w("product_id")).alias("product_diversity"),
+        count_distinct(w("store_id")).alias("store_diversity"),
+        F.min(w("sales_date")).alias("_first"), F.max(w("sales_date")).alias("_last"),
+        count_distinct(F.when(~in_window, F.col("transaction_id"))).alias("future_order_count"))
+    f = f.filter(F.col("_last").isNotNull())
     r = (returns.filter((F.col("return_date") >= start) & (F.col("return_date") <= obs))
          .groupBy("customer_id").agg(count_distinct("return_id").alias("return_count"),
                                      money_sum("completed_refund_amount").alias("refund_amount")))
-    future = (sales.filter((F.col("sales_date") >= F.date_add(obs, 1))
-                           & (F.col("sales_date") <= F.date_add(obs, outcome_days)))
-              .groupBy("customer_id").agg(count_distinct("transaction_id").alias("future_order_count")))
-    out = f.join(r, "customer_id", "left").join(future, "customer_id", "left")
+    out = f.join(r, "customer_id", "left")
     tenure = days_between("_last", "_first")
-    future_n = F.coalesce(F.col("future_order_count"), F.lit(0).cast("long"))
+    # A NULL customer id is one customer that matches no returns and no future orders.
+    future_n = F.when(F.col("customer_id").isNull(), F.lit(0).cast("long")).otherwise(
+        F.coalesce(F.col("future_order_count"), F.lit(0).cast("long")))
     return out.select(
         "customer_id", "order_count", "lifetime_value", "avg_order_value", "total_units", "category_diversity",
         "product_diversity", "store_diversity", days_between(obs, "_last").alias("recency_days"),

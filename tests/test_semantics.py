@@ -107,3 +107,14 @@ def test_attribution_bounded_by_revenue(spark, data_dir):
     attributed = promo.agg(F.sum("attributed_revenue")).first()[0] or 0
     assert attributed <= total
     assert gold.CAMPAIGN_KEYS == promo.columns[:9]
+
+
+def test_sales_after_the_outcome_window_change_nothing(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    sales = reports.sales_unified_clean(spark, root)
+    returns = reports.returns_events_clean(spark, root)
+    # Copies of real rows moved past the outcome window (made up for the test).
+    later = sales.limit(200).withColumn("sales_date", F.date_add(F.lit(features.OBSERVATION_DATE), 61))
+    base = features.churn_training_data(sales, returns)
+    moved = features.churn_training_data(sales.unionByName(later), returns)
+    assert_same_rows(base.collect(), moved.collect())
