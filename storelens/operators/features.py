@@ -73,30 +73,28 @@ def churn_training_data(sales: DataFrame, returns: DataFrame, observation_date:
 def demand_training_data(sales: DataFrame) -> DataFrame:
     """Dense daily demand per product over the global sales calendar, zero-filled.
 
-    The calendar bounds are a one-row aggregate fetched as two literals;
-    each product row expands its own date sequence (a generator, not a
-    join), and the daily totals are joined on (product, attributes, date).
+    The calendar bounds are a one-row aggregate fetched as two literals.
+    Each product's daily totals are gathered into a map keyed by date (at
+    most one entry per calendar day, so bounded by the calendar, not by the
+    data), then the product's date sequence is expanded and looked up: one
+    aggregation and no join.
     """
     s = sales.filter(F.col("product_id").isNotNull())
     keys = ["product_id", "product_name", "category", "brand"]
-    daily = s.groupBy("sales_date", *keys).agg(F.sum("quantity").alias("daily_units_sold"),
-                                               money_sum("total_amount").alias("daily_revenue"))
     lo, hi = sales.agg(F.min("sales_date"), F.max("sales_date")).first()
-    products = s.select(*keys).distinct()
+    daily = s.groupBy("sales_date", *keys).agg(F.sum("quantity").alias("units"),
+                                               money_sum("total_amount").alias("revenue"))
     if lo is None:
-        return daily.select("sales_date", *keys, "daily_units_sold", "daily_revenue")
-    grid = products.select(*keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("sales_date"))
-    d = daily.select(*[F.col(c).alias(f"_d_{c}") for c in ["sales_date", *keys]], "daily_units_sold",
-                     "daily_revenue")
-    # Product attributes may be NULL (an id missing from the dimension), so they match null-safely.
-    cond = None
-    for c in ["sales_date", *keys]:
-        term = grid[c].eqNullSafe(d[f"_d_{c}"]) if c != "sales_date" and c != "product_id" else grid[c] == d[f"_d_{c}"]
-        cond = term if cond is None else cond & term
-    out = grid.join(d, cond, "left")
-    return out.select("sales_date", *keys,
-                      F.coalesce("daily_units_sold", F.lit(0).cast("long")).alias("daily_units_sold"),
-                      F.coalesce("daily_revenue", F.lit(0).cast("decimal(38,2)")).alias("daily_revenue"))
+        return daily.select("sales_date", *keys, F.col("units").alias("daily_units_sold"),
+                            F.col("revenue").alias("daily_revenue"))
+    # A sale without a date falls on no calendar day.
+    series = daily.filter(F.col("sales_date").isNotNull()).groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+        F.struct("sales_date", F.struct("units", "revenue")))).alias("_days"))
+    grid = series.select(*keys, "_days", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("sales_date"))
+    day = F.col("_days")[F.col("sales_date")]
+    return grid.select("sales_date", *keys,
+                       F.coalesce(day["units"], F.lit(0).cast("long")).alias("daily_units_sold"),
+                       F.coalesce(day["revenue"], F.lit(0).cast("decimal(38,2)")).alias("daily_revenue"))
 
 
 def recency_profile(profiles: DataFrame, accuracy: int = 10000) -> DataFrame:
