@@ -8,6 +8,7 @@ from storelens import DEFAULT_AS_OF
 from storelens.operators import dashboards
 from storelens.plans import forecasting, models, reports
 from storelens.plans.reports import AsOf
+from storelens.sources.sinks import materialize
 
 
 def executive_dashboard(spark: SparkSession, root: str, filters: dict | None = None,
@@ -28,8 +29,12 @@ def customer_dashboard(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_
 
 
 def product_dashboard(spark: SparkSession, root: str, filters: dict | None = None, k: int = 10) -> DataFrame:
-    """Totals, top products, velocity mix, category and brand shares and returns by product."""
-    return dashboards.product_dashboard(reports.product_performance_kpi(spark, root), filters, k)
+    """Totals, top products, velocity mix, category and brand shares and returns by product.
+
+    The product KPI rows (one per product) feed seven sections, so they are written once and read back.
+    """
+    perf = materialize(reports.product_performance_kpi(spark, root), "product_performance_kpi")
+    return dashboards.product_dashboard(perf, filters, k)
 
 
 def insights_dashboard(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
