@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens import DEFAULT_AS_OF
-from storelens.operators import dashboards
+from storelens.operators import dashboards, features
 from storelens.plans import forecasting, models, reports
 from storelens.plans.reports import AsOf
+from storelens.plans.tables import Sources
 from storelens.sources.sinks import materialize
 
 
@@ -39,7 +40,10 @@ def product_dashboard(spark: SparkSession, root: str, filters: dict | None = Non
 
 def insights_dashboard(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Regional forecasts, churn risk bands and recommendation edges with lift in one table."""
+    esc = Sources(spark, root).enterprise_sales_clean
+    # One written basket table serves both the recommendations and the lift.
+    baskets = materialize(features.purchase_baskets(esc, features.RECOMMENDATION_ATTRS), "purchase_baskets")
+    recommendations = features.product_recommendations(esc, baskets=baskets)
+    lift = features.basket_lift(esc, baskets=baskets.select("customer_id", "product_id").distinct())
     return dashboards.insights_dashboard(forecasting.regional_demand_forecast(spark, root),
-                                         models.churn_retention_actions(spark, root, as_of),
-                                         reports.product_recommendations(spark, root),
-                                         reports.basket_lift(spark, root))
+                                         models.churn_retention_actions(spark, root, as_of), recommendations, lift)
