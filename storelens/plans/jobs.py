@@ -196,6 +196,20 @@ CSV_OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP_FORMAT, "ignor
                "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 
+def refresh_forecast_7_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The legacy 7-day forecast: sparse demand features, summed per product and day and zero-filled,
+    one model per product, 7 daily forecasts at 80%, written with a prediction timestamp."""
+    src = Sources(spark, root)
+    run = _Run(spark, out, "refresh_forecast_7_day")
+    features = run.write("demand_features", enterprise.demand_features(src.enterprise_sales_clean))
+    models = forecast.train_demand_model(forecast.sparse_to_dense(features))
+    forecasts = forecast.forecast_demand(models, horizon=7, confidence=0.80).select(
+        "product_id", "forecast_timestamp", "forecast_value", "prediction_interval_lower_bound",
+        "prediction_interval_upper_bound", "confidence_level")
+    run.write("forecast_demand_7_day", forecasts, stamp="prediction_timestamp")
+    return run.report()
+
+
 def load_bronze_csv(spark: SparkSession, csv_root: str, out: str, tables: list[str],
                     multiline: bool = False) -> DataFrame:
     """Load `<csv_root>/<table>.csv` (one header row, fixed schema) into `<out>/<table>`, replacing it.
