@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,22 +49,14 @@ def apply_required_conf(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Folder for tables the library writes when the caller names none.
 
-    The cluster's checkpoint folder is shared by all executors, so it is
-    preferred; otherwise the SQL warehouse folder is used.
+    The folder in `spark.checkpoint.dir` is shared by all executors, so it is
+    preferred; otherwise the SQL warehouse, which is shared as well. The path
+    keeps its scheme, so it names the same store whatever the default one is.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job_name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
-    return os.path.join(shared_root(spark), "storelens", job_name, uuid.uuid4().hex)
+    return f"{shared_root(spark)}/storelens/{job_name}/{uuid.uuid4().hex}"

@@ -43,8 +43,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     from storelens.session import new_run_folder
     path = new_run_folder(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
