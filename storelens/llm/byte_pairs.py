@@ -15,6 +15,7 @@ import json
 import os
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 # The split pattern of byte-level BPE files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STEP = 512
-CACHE = 200_000
+WINDOW = 1 << 16
+CACHE = 400_000
 OUT_TOKENS = 1 << 20
 
 
@@ -49,8 +51,8 @@ class BytePairs:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = {i: t for t, i in vocabulary.items()} | {i: t.encode() for t, i in self.special.items()}
         self.single = [vocabulary[bytes([b])] for b in range(256)]
-        self.merges = {(a, b): (rank, vocabulary[self.bytes_of[a] + self.bytes_of[b]])
-                       for rank, (a, b) in reversed(list(enumerate(merges)))}
+        self.rank_of = {pair: rank for rank, pair in enumerate(merges)}
+        self.made = [vocabulary[self.bytes_of[a] + self.bytes_of[b]] for a, b in merges]
         self.lookahead = self._sufficient_lookahead()
 
     def _sufficient_lookahead(self) -> int:
@@ -63,7 +65,7 @@ class BytePairs:
         made_by = {}
         takers: dict[int, tuple[list[int], list[int]]] = {}  # by left token: ranks, furthest reach up to that rank
         furthest = 0
-        for (a, b), (rank, made) in sorted(self.merges.items(), key=lambda item: item[1][0]):
+        for (a, b), rank in self.rank_of.items():
             reach, last, before = 0, b, rank
             while True:
                 ranks, reaches = takers.get(last, ([], []))
@@ -76,27 +78,22 @@ class BytePairs:
             ranks, reaches = takers.setdefault(a, ([], []))
             ranks.append(rank)
             reaches.append(max(reach, reaches[-1] if reaches else 0))
-            made_by.setdefault(made, (rank, b))
+            made_by.setdefault(self.made[rank], (rank, b))
             furthest = max(furthest, reach)
         return furthest
 
     def merge(self, piece: bytes) -> list[int]:
-        """Token ids of a piece: the earliest merge that applies, wherever it does, until none is left."""
-        ids = [self.single[b] for b in piece]
-        while len(ids) > 1:
-            pairs = list(zip(ids, ids[1:]))
-            best = min(pairs, key=lambda pair: self.merges.get(pair, (len(self.merges),)))
-            if best not in self.merges:
-                break
-            made, merged, i = self.merges[best][1], [], 0
-            while i < len(ids):
-                if i < len(pairs) and pairs[i] == best:
-                    merged.append(made)
-                    i += 2
-                else:
-                    merged.append(ids[i])
-                    i += 1
-            ids = merged
+        """Token ids of a piece: the earliest merge that applies, at its first place, until none applies."""
+        ids, rank_of, never = [self.single[b] for b in piece], self.rank_of.get, len(self.made)
+        ranks = [rank_of(pair, never) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            ids[i:i + 2] = [self.made[best]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of((ids[i], ids[i + 1]), never)
+            if i:
+                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), never)
         return ids
 
     def stream(self, chunks: Iterator[bytes]) -> Iterator[int]:
@@ -114,39 +111,49 @@ class BytePairs:
         yield from self.merge(held)
 
 
+class KnownPieces(dict):
+    """Token ids by piece, worked out when first asked for. Forgets all when full."""
+
+    def __init__(self, pairs: BytePairs, step: int = STEP):
+        super().__init__()
+        self.pairs, self.step = pairs, step
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        if len(piece) > self.step:
+            chunks = (piece[i:i + self.step].encode() for i in range(0, len(piece), self.step))
+            return tuple(self.pairs.stream(chunks))
+        if len(self) >= CACHE:
+            self.clear()
+        ids = self[piece] = tuple(self.pairs.merge(piece.encode()))
+        return ids
+
+
 class Encoder:
-    """Encodes texts; keeps the ids of pieces that it has met lately."""
+    """Encodes texts, a window of characters at a time."""
 
-    def __init__(self, pairs: BytePairs):
-        self.pairs = pairs
+    def __init__(self, pairs: BytePairs, step: int = STEP, window: int = WINDOW):
+        self.pairs, self.window = pairs, window
         self.pieces = regex.compile(PIECES)
         self.special = regex.compile("|".join(map(regex.escape, pairs.special)) or r"(?!)")
-        self.known: dict[str, list[int]] = {}
+        self.known = KnownPieces(pairs, step)
 
-    def ids(self, text: str, step: int = STEP) -> Iterator[list[int]]:
-        """Token ids of a text, in lists to be joined."""
+    def ids(self, text: str) -> Iterator[int]:
+        """Token ids of a text."""
         at = 0
         for special in self.special.finditer(text):
-            yield from self._plain(text, at, special.start(), step)
-            yield [self.pairs.special[special.group()]]
+            yield from self._plain(text, at, special.start())
+            yield self.pairs.special[special.group()]
             at = special.end()
-        yield from self._plain(text, at, len(text), step)
-
-    def _plain(self, text: str, start: int, end: int, step: int) -> Iterator[list[int]]:
-        known = self.known
-        for match in self.pieces.finditer(text, start, end):
-            lo, hi = match.span()
-            if hi - lo > step:
-                chunks = (text[i:min(hi, i + step)].encode() for i in range(lo, hi, step))
-                yield from ([token] for token in self.pairs.stream(chunks))
-                continue
-            piece = match.group()
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= CACHE:
-                    known.clear()
-                ids = known[piece] = self.pairs.merge(piece.encode())
-            yield ids
+        yield from self._plain(text, at, len(text))
+
+    def _plain(self, text: str, at: int, end: int) -> Iterator[int]:
+        """Ids of `text[at:end]`. A window's last piece may go on behind it, so the next window starts with that piece."""
+        while at < end:
+            pieces = self.pieces.findall(text, at, min(end, at + self.window))
+            if at + self.window < end:
+                pieces = pieces[:-1] or [self.pieces.match(text, at, end).group()]
+            yield from chain.from_iterable(map(self.known.__getitem__, pieces))
+            at += sum(map(len, pieces))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
@@ -155,17 +162,16 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Dat
     Null and empty texts have no tokens. Other columns pass through; one named `tokens` is replaced. The file is read
     once and sent to the executors; its size is that of a vocabulary.
     """
-    pairs = docs.sparkSession.sparkContext.broadcast(BytePairs(tokenizer))
+    pairs = BytePairs(tokenizer)
     plain = docs.drop("tokens")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(pairs.value)
+        encoder = Encoder(pairs)
         for batch in batches:
             column, first, found, lengths = batch.column(text_col), 0, [], []
             for row in range(len(batch)):
                 before = len(found)
-                for ids in encoder.ids(column[row].as_py() or ""):
-                    found += ids
+                found += encoder.ids(column[row].as_py() or "")
                 lengths.append(len(found) - before)
                 if len(found) >= OUT_TOKENS or row == len(batch) - 1:
                     offsets = pa.array([0, *lengths], pa.int32()).to_numpy().cumsum(dtype="int32")
@@ -183,11 +189,10 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens"
 
     Ids outside the vocabulary are passed over, bytes that are no UTF-8 become U+FFFD, and null is the empty text.
     """
-    pairs = encoded.sparkSession.sparkContext.broadcast(BytePairs(tokenizer))
+    bytes_of = BytePairs(tokenizer).bytes_of
     others = [c for c in encoded.columns if c not in (tokens_col, text_col)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = pairs.value.bytes_of
         for batch in batches:
             texts = []
             for row in batch.column(tokens_col):

@@ -12,11 +12,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.sources.sinks import materialize
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _poisson_cdf(rates: pd.Series) -> pd.Series:
     """P(count <= k) for k = 0, 1, ... as far as double precision tells the values from 1."""
     def cdf(rate: float) -> np.ndarray:

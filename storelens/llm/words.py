@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 20
+CHUNK = 1 << 15
 BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
