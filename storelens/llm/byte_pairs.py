@@ -185,12 +185,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Dat
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens", text_col: str = "decoded") -> DataFrame:
-    """`encoded` with the text of its token ids in place of them, under the name `text_col`.
+    """`encoded` with `text_col`, the text of its token ids; a column of that name is replaced.
 
     Ids outside the vocabulary are passed over, bytes that are no UTF-8 become U+FFFD, and null is the empty text.
     """
     bytes_of = BytePairs(tokenizer).bytes_of
-    others = [c for c in encoded.columns if c not in (tokens_col, text_col)]
+    others = [c for c in encoded.columns if c != text_col]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +205,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens"
                                              [*others, text_col])
 
     schema = encoded.select(*others).withColumn(text_col, F.lit(None).cast("string")).schema
-    return encoded.select(*others, tokens_col).mapInArrow(decode, schema)
+    return encoded.select(*others).mapInArrow(decode, schema)
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,13 +38,14 @@ ENDS = _bytes_in(".!?\"')")
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """A row per document: its id and `STATISTICS`, shares of bytes, words or lines unless the name says otherwise.
+    """A row per document: its id, `text_hash` and `STATISTICS`, shares of bytes, words or lines unless the name says otherwise.
 
     `words` is the logarithm of one more than the number of words. Null and empty texts have zeros throughout.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                         F.col(text_col).cast("binary").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return (source.mapInArrow(_statistics, f"id {kind}, " + ", ".join(f"{name} double" for name in STATISTICS))
+    return (source.mapInArrow(_statistics, f"id {kind}, text_hash long, " + ", ".join(f"{name} double" for name in STATISTICS))
             .withColumnRenamed("id", id_col))
 
 
@@ -53,7 +54,9 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, texts in text_groups(batch.column("text")):
                 values = _text_values(texts)
-                yield pa.RecordBatch.from_arrays([batch.column("id")[lo:hi], *map(pa.array, values.T)], ["id", *STATISTICS])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id")[lo:hi], batch.column("text_hash")[lo:hi], *map(pa.array, values.T)],
+                    ["id", "text_hash", *STATISTICS])
 
 
 def _text_values(texts: Texts) -> np.ndarray:
@@ -133,7 +136,7 @@ def fit_quality(labelled: DataFrame, max_rows: int = 50_000, trees: int = 20, de
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every document: the id, `held_out`, `score` (0 to 1, higher is better) and `predicted` (1 from 0.5 on).
+    """Score every document: the id, `text_hash`, `held_out`, `score` (0 to 1, higher is better) and `predicted` (1 from 0.5 on).
 
     `labels` has the id and `quality` (1 good, 0 bad). A third of all ids is `held_out`: their labels are never learned
     from, so they show how well the scores generalise. Rows without an id are held out, too; null labels are passed over.
@@ -142,10 +145,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(True))
     known = labels.select(id_col, F.col("quality").alias("label")).filter("label in (0, 1)")
     score = fit_quality(statistics.filter(~held_out).join(known, id_col))
-    return (statistics.select(id_col, held_out.alias("held_out"), score.alias("score"))
+    return (statistics.select(id_col, "text_hash", held_out.alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def drop_bad_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` without the rows that `score_quality` predicts to be bad; columns stay as they are."""
+    bad = (score_quality(docs, labels, id_col, text_col).filter("predicted = 0")
+           .select(F.col(id_col).alias("_bad_id"), F.col("text_hash").alias("_bad_hash")).distinct())
+    same = docs[id_col].eqNullSafe(F.col("_bad_id")) & (F.xxhash64(docs[text_col]) == F.col("_bad_hash"))
+    return docs.join(bad, same, "left_anti")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality scores of the `documents` table, learned from the `labels` table."""
-    return score_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    documents, labels = (spark.read.parquet(f"{sf_dir}/{table}.parquet") for table in ("documents", "labels"))
+    return score_quality(documents, labels).drop("text_hash")
