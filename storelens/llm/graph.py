@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps: every node links its larger neighbours, then its smaller ones, to
     the smallest node it knows. Stars replace paths, so a few steps suffice even for long chains. Each step is written
     to the shared folder, so lineage stays short and a lost executor costs one step. Neighbour minima are combined
-    before the shuffle, so a node with very many links is no hot spot. No edges give no rows; self-links, nulls and
+    before the shuffle and written before they are joined, so Spark can split a node with very many links. No edges give no rows; self-links, nulls and
     repeated edges are harmless.
     """
     pairs = edges.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -22,10 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (now := _fingerprint(pairs)) != state:
         state = now
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        lowest = materialize(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")),
+                             "components")
         large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         large = materialize(large, "components")
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = materialize(large.groupBy("a").agg(F.min("b").alias("low")), "components")
         small = large.join(lowest, "a")
         pairs = (small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.select("a", F.col("low").alias("b")))

@@ -63,9 +63,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         postings.join(lists, "key")
         .select("set_id", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
         .select("set_id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("task")), "tasks")
-    wanted = materialize(tasks.select("set_id").distinct(), "wanted")
-    full = (sets.select("set_id", "n_shingles", "shingles").join(wanted, "set_id", "left_semi")
-            .dropDuplicates(["set_id"]))
+    full = sets.select("set_id", "n_shingles", "shingles").dropDuplicates(["set_id"])
     links = (tasks.join(full, "set_id").repartition("task").sortWithinPartitions("task")
              .select("task", "set_id", "n_shingles", "shingles")
              .mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
