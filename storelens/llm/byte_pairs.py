@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.words import map_texts
+
 # The split pattern of byte-level BPE files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STEP = 512
@@ -181,7 +183,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> Dat
                     first, found, lengths = row + 1, [], []
 
     schema = plain.withColumn("tokens", F.lit(None).cast("array<int>")).schema
-    return plain.mapInArrow(encode, schema)
+    return map_texts(plain, encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens", text_col: str = "decoded") -> DataFrame:
@@ -205,7 +207,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens"
                                              [*others, text_col])
 
     schema = encoded.select(*others).withColumn(text_col, F.lit(None).cast("string")).schema
-    return encoded.select(*others).mapInArrow(decode, schema)
+    return map_texts(encoded.select(*others), decode, schema)
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

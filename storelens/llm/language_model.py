@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.hidden_markov import HiddenMarkov, expected_counts, log_likelihoods, windows
-from storelens.llm.words import Texts, text_groups
+from storelens.llm.words import Texts, map_texts, text_groups
 from storelens.sources.sinks import materialize
 
 END = 0
@@ -57,7 +57,7 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Counts of every token in `docs` (`text` binary, `held_out`): (`word`, `ending`, `trained`, `seen`)."""
-    counted = docs.select("text", "held_out").mapInArrow(_count, "word long, ending int, trained long, seen long")
+    counted = map_texts(docs.select("text", "held_out"), _count, "word long, ending int, trained long, seen long")
     return counted.groupBy("word", "ending").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen"))
 
 
@@ -151,7 +151,7 @@ def train(encoded: DataFrame, frequencies: np.ndarray, states: int = 8, rounds:
             yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), *map(pa.array, total[met].T.copy())],
                                              ["row", *names])
 
-        summed = (encoded.select("classes").mapInArrow(count, "row int, " + ", ".join(f"{n} double" for n in names))
+        summed = (map_texts(encoded.select("classes"), count, "row int, " + ", ".join(f"{n} double" for n in names))
                   .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
         counts = np.zeros((len(frequencies) + states + 1, states))
         counts[summed["row"].to_numpy(int)] = summed[names].to_numpy()
@@ -174,9 +174,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counts = materialize(count_words(source), "word_counts")
     vocabulary, frequent = choose_vocabulary(counts)
     encoded = materialize(
-        source.mapInArrow(lambda batches: _encode(batches, vocabulary),
-                          f"id {kind}, held_out boolean, classes binary, rare array<long>, n_tokens long, known long, "
-                          "own_logs double, rare_logs double")
+        map_texts(source, lambda batches: _encode(batches, vocabulary),
+                  f"id {kind}, held_out boolean, classes binary, rare array<long>, n_tokens long, known long, "
+                  "own_logs double, rare_logs double")
         .withColumn("row", F.monotonically_increasing_id()), "encoded")
     model = train(encoded.filter("not held_out"), vocabulary.frequencies(), states, rounds)
 
@@ -186,8 +186,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                              [*carried, "likelihood"])
 
     carried = ["row", "id", "held_out", "n_tokens", "known", "own_logs", "rare_logs"]
-    scored = encoded.select(*carried, "classes").mapInArrow(
-        likelihood, f"row long, id {kind}, held_out boolean, n_tokens long, known long, own_logs double, rare_logs double, "
+    scored = map_texts(
+        encoded.select(*carried, "classes"), likelihood, f"row long, id {kind}, held_out boolean, n_tokens long, known long, own_logs double, rare_logs double, "
                     "likelihood double")
     rare = (encoded.select("row", F.explode("rare").alias("word")).join(counts.filter(~frequent).select("word", "trained"), "word")
             .groupBy("row").agg(F.sum(F.log10(F.col("trained") + 0.5)).alias("logs"), F.count_if(F.col("trained") > 0).alias("more")))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.words import Texts, mix, text_groups
+from storelens.llm.words import Texts, map_texts, mix, text_groups
 
 # Phrases of lines that say nothing about a page's subject, in lower case.
 BOILERPLATE = ["all rights reserved", "licensed under", "privacy policy", "terms of use", "terms of service", "use cookies",
@@ -58,8 +58,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), id_col: str = "
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    counted = source.mapInArrow(lambda batches: _clean(batches, rules),
-                                f"id {kind}, " + ", ".join(f"{c} long" for c in COUNTS) + ", cleaned binary")
+    counted = map_texts(source, lambda batches: _clean(batches, rules),
+                        f"id {kind}, " + ", ".join(f"{c} long" for c in COUNTS) + ", cleaned binary")
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.repeated_percent * F.col("n_words"))
     return counted.select(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.graph import connected_components
-from storelens.llm.words import Texts, mix, text_groups
+from storelens.llm.words import Texts, map_texts, mix, text_groups
 from storelens.sources.sinks import materialize
 
 COORDINATES = 10
@@ -47,8 +47,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                         F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    sketches = materialize(texts.mapInArrow(
-        lambda batches: _sketches(batches, words),
+    sketches = materialize(map_texts(
+        texts, lambda batches: _sketches(batches, words),
         f"id {id_type}, text_hash long, n_shingles long, set_id long, shingles binary, keys array<long>"), "sketches")
 
     sets = sketches.filter("n_shingles > 0")
@@ -64,9 +64,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         .select("set_id", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
         .select("set_id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("task")), "tasks")
     full = sets.select("set_id", "n_shingles", "shingles").dropDuplicates(["set_id"])
-    links = (tasks.join(full, "set_id").repartition("task").sortWithinPartitions("task")
-             .select("task", "set_id", "n_shingles", "shingles")
-             .mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
+    grouped_sets = (tasks.join(full, "set_id").repartition("task").sortWithinPartitions("task")
+                    .select("task", "set_id", "n_shingles", "shingles"))
+    links = map_texts(grouped_sets, lambda batches: _links(batches, percent), "a long, b long")
     roots = connected_components(links)
 
     light = sketches.select("id", "text_hash", "n_shingles", "set_id")

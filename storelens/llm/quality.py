@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.words import Texts, mix, text_groups
+from storelens.llm.words import Texts, map_texts, mix, text_groups
 from storelens.sources.sinks import materialize
 
 STATISTICS = ["words", "word_bytes", "upper", "digits", "symbols", "marks", "line_words", "ended_lines", "marked_words",
@@ -45,7 +45,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                          F.col(text_col).cast("binary").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return (source.mapInArrow(_statistics, f"id {kind}, text_hash long, " + ", ".join(f"{name} double" for name in STATISTICS))
+    return (map_texts(source, _statistics, f"id {kind}, text_hash long, " + ", ".join(f"{name} double" for name in STATISTICS))
             .withColumnRenamed("id", id_col))
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.llm.words import map_texts
 from storelens.session import new_run_folder
 from storelens.sources.sinks import materialize
 
@@ -72,7 +73,7 @@ def _pieces(spark: SparkSession, path: str, with_text: bool) -> DataFrame:
              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                      F.col("value").cast("binary").alias("text")))
     schema = "file string, split long, at long, length long, head long, size long, skip long"
-    return lines.mapInArrow(lambda batches: _measure(batches, with_text), schema + ", text binary" * with_text)
+    return map_texts(lines, lambda batches: _measure(batches, with_text), schema + ", text binary" * with_text)
 
 
 def _measure(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:

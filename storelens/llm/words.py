@@ -10,13 +10,15 @@ Temporary arrays are bounded by `CHUNK` bytes of text, however long a text is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 CHUNK = 1 << 15
 BATCH_BYTES = 4 << 20
+BATCH_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -84,6 +86,13 @@ class Texts:
         return np.uint64(total * _INVERSE % (1 << 64))
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: object) -> DataFrame:
+    """`rows.mapInArrow` for rows that may be long: the session's Arrow batches are kept to `BATCH_ROWS` rows."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return rows.mapInArrow(function, schema)
+
+
 def text_groups(column: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[tuple[int, int, Texts]]:
     """Cut an Arrow binary column into groups of rows of about `max_bytes` (at least one row); null is empty.
 
