@@ -22,7 +22,7 @@ from storelens.operators import features as feat
 from storelens.plans.tables import Sources
 from storelens.session import new_run_folder
 from storelens.sources.schemas import BRONZE, STREAM_TABLES
-from storelens.sources.sinks import exists, write_table
+from storelens.sources.sinks import exists, read_table, write_table
 
 
 class GateFailed(RuntimeError):
@@ -48,7 +48,7 @@ class _Run:
             df = df.withColumn(column, F.lit(self.stamp).cast("timestamp"))
         n = write_table(df, f"{self.out}/{name}", partition_by, cluster_by)
         self.written.append((name, n))
-        return self.spark.read.parquet(f"{self.out}/{name}")
+        return read_table(self.spark, f"{self.out}/{name}", df.schema)
 
     def gate(self, name: str, check: DataFrame) -> None:
         if not check.first()["passed"]:

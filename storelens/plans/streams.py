@@ -4,9 +4,12 @@ folder under the session's shared root and returns the table it maintains."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
-from storelens.operators import gold
+from storelens.operators import gold, silver
 from storelens.session import new_run_folder
+from storelens.sources.bronze import read_bronze
+from storelens.sources.schemas import BASIC_SALES, SALES
 from storelens.sources.sinks import read_batches
 from storelens.streaming import maintain, router
 
@@ -16,11 +19,16 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/tables", f"{base}/checkpoint"
 
 
+def _with_message_id(fields) -> StructType:
+    return StructType([StructField("message_id", LongType()), *fields])
+
+
 def route_retail_events(spark: SparkSession, root: str) -> DataFrame:
     """Run the event router stream; return each message's outcome, event type and error."""
     out, ckpt = _folders(spark, "route_retail_events")
     router.route_retail_events(spark, root, out, ckpt)
-    return read_batches(spark, f"{out}/router_outcomes").select("message_id", "outcome", "event_type",
+    schema = "message_id long, outcome string, event_type string, error_message string"
+    return read_batches(spark, f"{out}/router_outcomes", schema).select("message_id", "outcome", "event_type",
                                                                 "error_message")
 
 
@@ -28,7 +36,7 @@ def ingest_pos_sales(spark: SparkSession, root: str) -> DataFrame:
     """Run point-of-sale ingestion; return the rows appended to the batch sales table."""
     out, ckpt = _folders(spark, "ingest_pos_sales")
     router.ingest_pos_sales(spark, root, out, ckpt)
-    return read_batches(spark, f"{out}/sales_raw_enterprise").select(
+    return read_batches(spark, f"{out}/sales_raw_enterprise", _with_message_id(SALES)).select(
         "message_id", "transaction_id", "transaction_timestamp", "customer_id", "product_id", "store_id", "quantity",
         "unit_price", "discount", "tax", "payment_method", "salesperson", "total_amount")
 
@@ -37,7 +45,7 @@ def ingest_basic_sales(spark: SparkSession, root: str) -> DataFrame:
     """Run basic point-of-sale ingestion; return the rows appended to the denormalized feed."""
     out, ckpt = _folders(spark, "ingest_basic_sales")
     router.ingest_basic_sales(spark, root, out, ckpt)
-    return read_batches(spark, f"{out}/sales_raw").drop("sale_date").select(
+    return read_batches(spark, f"{out}/sales_raw", _with_message_id(BASIC_SALES)).select(
         "message_id", "transaction_id", "transaction_ts", "store_id", "region", "product_id", "product_name",
         "category", "customer_id", "quantity", "unit_price", "discount_amount", "payment_method", "ingestion_ts")
 
@@ -61,7 +69,11 @@ def streaming_customer_behavior(spark: SparkSession, root: str) -> DataFrame:
     """Keep the customer behaviour summary current from the customer event stream."""
     out, ckpt = _folders(spark, "streaming_customer_behavior")
     maintain.maintain_customer_behavior(spark, root, out, ckpt)
-    return maintain.current_summary(spark, out)
+    summary = maintain.current_summary(spark, out)
+    if summary is not None:
+        return summary
+    no_events = read_bronze(spark, root, "customer_events_raw").limit(0)
+    return silver.customer_behavior_summary(no_events, read_bronze(spark, root, "customers_raw"))
 
 
 def streaming_inventory_position(spark: SparkSession, root: str) -> DataFrame:

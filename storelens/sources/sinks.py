@@ -19,18 +19,25 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), clus
                 mode: str = "overwrite") -> int:
     """Write `df` to `path` as Parquet and return the number of rows written.
 
-    Rows are sorted within each task by the partition and cluster columns, so
-    each task writes one run per partition value and Parquet row-group
-    statistics follow the cluster columns. No repartition is forced: a hot
-    date or store cannot pile into a single writer task.
+    Rows of a partition value are brought together first, so it gets one file
+    rather than one from every task; adaptive execution splits a value that is
+    too large for one task. Within a task rows are sorted by the partition and
+    cluster columns, so Parquet row-group statistics follow the latter.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     order = list(partition_by) + [c for c in cluster_by if c not in partition_by]
     out = df.sortWithinPartitions(*order) if order else df
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return read_table(df.sparkSession, path, df.schema).count()
+
+
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A written table with the schema it was written with, also where it has no rows and so no files."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -176,8 +183,10 @@ def read_batches(spark: SparkSession, table_root: str, schema=None) -> DataFrame
     """All micro-batch rows of a table written by `append_batch` (without the batch column)."""
     if not exists(spark, table_root):
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", table_root).parquet(table_root)
-    return df.drop("batch_id")
+    reader = spark.read.option("basePath", table_root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(table_root).drop("batch_id")
 
 
 def event_date(col: str) -> F.Column:

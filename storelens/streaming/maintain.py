@@ -25,7 +25,7 @@ from storelens.operators import gold, silver
 from storelens.operators.latest import latest_per_key
 from storelens.sources.bronze import read_bronze, read_stream
 from storelens.sources.schemas import event_schema
-from storelens.sources.sinks import BucketedVersions, VersionedTable, materialize, write_table
+from storelens.sources.sinks import BucketedVersions, VersionedTable, exists, materialize, write_table
 
 
 def default_buckets(spark: SparkSession) -> int:
@@ -113,9 +113,12 @@ def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint:
         if with_kpi:
             update_kpi(version, touched, ids)
 
-    if state.read() is None:
+    # The mark comes last: a start that failed halfway has none and writes the whole of version 0 again.
+    started = f"{out}/_state/started"
+    if not exists(spark, f"{started}/_SUCCESS"):
         write_version(silver.latest_sale_versions(silver.unified_sales_versions(sales, events_empty)), 0,
                       list(range(buckets)), None)
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(started)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
