@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Dates are taken in UTC, ANSI arithmetic is on,
-# and adaptive execution re-plans joins, skewed partitions and partition counts
+# the last of repeated JSON keys counts, and adaptive execution re-plans joins, skewed partitions and partition counts
 # at run time.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +16,7 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -2,13 +2,15 @@
 
 A message body must be valid UTF-8 holding exactly one JSON object. Spark's
 variant parser stops at the end of the first value, so the body is parsed
-inside brackets (`[` body `]`): trailing text after the object then breaks
-the array and the message fails, as a strict parser would reject it.
+twice, inside brackets (`[` body `]`) and as a field (`{"v":` body `}`).
+Text after the object can close one of these but not both, so the message
+fails, as a strict parser would reject it.
 
 Fields are read from the parsed object with their JSON type in view, so a
 value is accepted only when it converts to its column type exactly: integers
 from JSON integers or integer text, money from numbers or text with at most
-two decimals, instants and dates from ISO text (no offset means UTC).
+two decimals, instants and dates from ISO text with a full date (no offset
+means UTC). Text with spaces around a number is no number.
 """
 
 from __future__ import annotations
@@ -48,7 +50,8 @@ def decode(messages: DataFrame, topic: str | None = None) -> DataFrame:
     raw = F.col("data").cast("string")
     text = F.try_validate_utf8(raw)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull() & as_field.isNotNull()
     obj = F.when(single, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
     return evaluate_once(messages, *messages.columns, text.alias("text"), F.make_valid_utf8(raw).alias("payload"),
                          obj.alias("obj"))
@@ -95,18 +98,19 @@ def typed_value(v: Column, ty: Column, dtype: DataType) -> tuple[Column, Column]
     is_text = ty == "STRING"
     text = F.try_variant_get(v, "$", "string")
     is_number = ty.startswith("DECIMAL") | ty.isin(*_NUMBER_TYPES)
-    exact = F.try_variant_get(v, "$", "decimal(38,9)")
+    exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    plain = is_text & (text == F.btrim(text, F.lit(" \t\n\r\x0b\f")))
     if isinstance(dtype, StringType):
         value = F.when(is_text | is_number | (ty == "BOOLEAN"), text)
     elif isinstance(dtype, LongType):
-        value = (F.when(is_text, text.try_cast("bigint"))
+        value = (F.when(plain, text.try_cast("bigint"))
                  .when(ty.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
                  .when(is_number & (exact == F.floor(exact)), exact.try_cast("bigint")))
     elif isinstance(dtype, DecimalType):
-        dec = F.when(is_text, text.try_cast("decimal(38,9)")).when(is_number, exact)
+        dec = F.when(plain, text.try_cast("decimal(38,18)")).when(is_number, exact)
         value = F.when(dec == F.round(dec, dtype.scale), dec.try_cast(dtype.simpleString()))
     elif isinstance(dtype, TimestampType):
-        value = F.when(is_text, text.try_cast("timestamp"))
+        value = F.when(is_text & text.rlike(r"^\d{4}-\d{2}-\d{2}"), text.try_cast("timestamp"))
     elif isinstance(dtype, DateType):
         value = F.when(is_text & text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
     else:
