@@ -178,59 +178,43 @@ _SALE_KEYS = ["transaction_id", "customer_id", "region", "sales_date", "product_
               "total_amount", "gross_profit"]
 
 
-def _campaign_months(campaigns: DataFrame) -> DataFrame:
-    """Each campaign event once per calendar month its date range touches."""
-    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
-    return campaigns.withColumn("_month", F.explode(months))
-
-
-def _match_keys(product: str, category: str) -> F.Column:
-    """The two ways a sale and a campaign can match: ('P', product id) and ('C', category), non-null only."""
-    keys = F.array(F.struct(F.lit("P").alias("kind"), F.col(product).alias("value")),
-                   F.struct(F.lit("C").alias("kind"), F.col(category).alias("value")))
-    return F.explode(F.filter(keys, lambda k: k["value"].isNotNull()))
+def _best_campaigns(campaigns: DataFrame, key: str) -> DataFrame:
+    """The campaign event that wins each (region, day, `key`): the largest discount, then the latest event."""
+    days = campaigns.filter((F.col("start_date") <= F.col("end_date")) & F.col(key).isNotNull()).withColumn(
+        "_day", F.explode(F.sequence("start_date", "end_date")))
+    return days.groupBy(F.col("region").alias("_region"), "_day", F.col(key).alias("_key")).agg(
+        F.max(F.struct("discount_percent", "event_timestamp", "event_id", *CAMPAIGN_KEYS[:5], *CAMPAIGN_KEYS[6:]))
+        .alias("_best"))
 
 
 def promotion_effectiveness(campaigns: DataFrame, sales: DataFrame) -> DataFrame:
     """Credit each sale row to its best matching campaign event and total per campaign.
 
     A match needs the same region, the sale date inside the campaign's
-    inclusive range, and the same product or category. Both sides are
-    tagged with their two match keys (product and category), so one
-    equi-join on (region, month, key) finds every candidate and the sales
-    are read once. The date range becomes an equality on the calendar month
-    (campaigns are repeated once per month they touch) plus a range check,
-    so candidates are generated per key and month rather than per region.
-    Identical sale rows are collapsed with a multiplicity first, so each
-    distinct row is ranked once and its repeats are credited through the
-    weight; a campaign matching on both keys is the same candidate twice,
-    which the ranking absorbs.
+    inclusive range, and the same product or category. The winner of each
+    (region, day, product) and of each (region, day, category) is found among
+    the campaigns alone. A sale then meets at most two campaigns, in two
+    equi-joins, and takes the better one, so the work grows with the sales
+    plus the campaigns' days rather than with their pairs.
     """
-    c = _campaign_months(campaigns.filter(F.col("region").isNotNull()).select(
-        "event_id", "event_timestamp", "campaign_id", "campaign_name", F.col("region").alias("c_region"),
-        F.col("category").alias("c_category"), F.col("product_id").alias("campaign_product_id"),
-        "discount_percent", "start_date", "end_date", "campaign_status"))
-    c = c.select("*", _match_keys("campaign_product_id", "c_category").alias("_key"))
-    s = (sales.filter(F.col("region").isNotNull()).select(*_SALE_KEYS).groupBy(*_SALE_KEYS)
-         .agg(F.count(F.lit(1)).alias("_n"))
-         .withColumn("_s_month", F.trunc("sales_date", "month")))
-    s = s.select("*", _match_keys("product_id", "category").alias("_s_key"))
-    cands = s.join(c, (s["region"] == c["c_region"]) & (s["_s_month"] == c["_month"]) & (s["_s_key"] == c["_key"])
-                   & (s["sales_date"] >= c["start_date"]) & (s["sales_date"] <= c["end_date"]), "inner")
-    campaign = F.struct(*[F.col(k) for k in ("campaign_id", "campaign_name", "c_region", "c_category",
-                                             "campaign_product_id", "discount_percent", "start_date", "end_date",
-                                             "campaign_status")])
-    best = cands.groupBy(*_SALE_KEYS, "_n").agg(
-        F.max_by(campaign, F.struct("discount_percent", "event_timestamp", "event_id")).alias("_c"))
-    credited = best.select(*_SALE_KEYS, "_n", "_c.*")
-    n = F.col("_n")
+    events = campaigns.filter(F.col("region").isNotNull()).withColumnRenamed("product_id", "campaign_product_id")
+    credited = sales.select(*_SALE_KEYS)
+    for sale_key, campaign_key in (("product_id", "campaign_product_id"), ("category", "category")):
+        best = _best_campaigns(events, campaign_key)
+        same = ((credited["region"] == best["_region"]) & (credited["sales_date"] == best["_day"])
+                & (credited[sale_key] == best["_key"]))
+        credited = credited.join(best, same, "left").withColumn(f"_by_{sale_key}", F.col("_best")).drop(*best.columns)
+    winner = F.greatest("_by_product_id", "_by_category")
+    credited = (credited.withColumn("_c", winner).filter(F.col("_c").isNotNull())
+                .select(*[c for c in _SALE_KEYS if c not in ("region", "category")], "_c.*")
+                .withColumnsRenamed({"region": "c_region", "category": "c_category"}))
     agg = credited.groupBy("campaign_id", "campaign_name", "c_region", "c_category", "campaign_product_id",
                            "discount_percent", "start_date", "end_date", "campaign_status").agg(
         count_distinct("transaction_id").alias("attributed_orders"),
         count_distinct("customer_id").alias("attributed_customers"),
-        F.sum(F.col("quantity") * n).alias("attributed_units"),
-        money_sum(F.col("total_amount") * n).alias("attributed_revenue"),
-        money_sum(F.col("gross_profit") * n).alias("attributed_profit"))
+        F.sum("quantity").alias("attributed_units"),
+        money_sum("total_amount").alias("attributed_revenue"),
+        money_sum("gross_profit").alias("attributed_profit"))
     return agg.select(
         "campaign_id", "campaign_name", F.col("c_region").alias("region"), F.col("c_category").alias("category"),
         "campaign_product_id", "discount_percent", "start_date", "end_date", "campaign_status",

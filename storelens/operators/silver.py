@@ -137,9 +137,8 @@ def inventory_status(stock: F.Column, level: F.Column, labels=("STOCK_OUT", "UND
 
 
 def latest_inventory_events(inventory_events: DataFrame) -> DataFrame:
-    """Latest event per (store, product) by event time, ties to the greatest event id."""
-    events = inventory_events.filter(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    return latest_per_key(events, ["store_id", "product_id"], INVENTORY_STATUS_ORDER,
+    """Latest event per (store, product) by event time, ties to the greatest event id; an unknown id is one id."""
+    return latest_per_key(inventory_events, ["store_id", "product_id"], INVENTORY_STATUS_ORDER,
                           payload=["store_id", "product_id", "event_timestamp", "event_id", "current_stock",
                                    "warehouse_stock", "reorder_level", "change_reason"])
 
@@ -150,7 +149,8 @@ def inventory_positions(snapshot: DataFrame, latest_events: DataFrame) -> DataFr
     Events and snapshot rows are tagged and unioned, and one window per
     (store, product) tells whether the key has an event, so the events are
     read and shuffled once. A key is a store-product pair, so no window
-    partition holds more than that pair's few rows.
+    partition holds more than that pair's few rows. Snapshot rows with an
+    unknown store or product match no event, so they all stay.
     """
     from_events = latest_events.select(
         "store_id", "product_id", "current_stock", "warehouse_stock", "reorder_level",
@@ -159,10 +159,11 @@ def inventory_positions(snapshot: DataFrame, latest_events: DataFrame) -> DataFr
     from_snapshot = snapshot.select(
         "store_id", "product_id", "current_stock", "warehouse_stock", "reorder_level", "last_updated",
         F.lit("BATCH_LOAD").alias("change_reason"), F.lit("BATCH").alias("source_system"), F.lit(0).alias("_event"))
+    unknown = F.col("store_id").isNull() | F.col("product_id").isNull()
     tagged = from_events.unionByName(from_snapshot)
     has_event = F.max("_event").over(Window.partitionBy("store_id", "product_id"))
     return (tagged.withColumn("_has_event", has_event)
-            .filter((F.col("_event") == 1) | (F.col("_has_event") == 0))
+            .filter((F.col("_event") == 1) | (F.col("_has_event") == 0) | unknown)
             .drop("_event", "_has_event"))
 
 

@@ -2,7 +2,6 @@ WITH ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY store_id, product_id
                                ORDER BY event_timestamp DESC NULLS LAST, event_id DESC NULLS LAST) AS rn
   FROM inventory_events_raw
-  WHERE store_id IS NOT NULL AND product_id IS NOT NULL
 ), latest AS (
   SELECT store_id, product_id, current_stock, warehouse_stock, reorder_level, event_timestamp AS last_updated,
          change_reason, 'STREAMING' AS source_system
