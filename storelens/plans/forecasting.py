@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import forecast, quality
 from storelens.plans import reports
 from storelens.plans.tables import Sources
+from storelens.sources.bronze import read_bronze
 from storelens.sources.sinks import materialize
 
 
@@ -33,8 +36,37 @@ def evaluate_demand_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_demand(spark: SparkSession, root: str, horizon: int = 14, confidence: float = 0.90) -> DataFrame:
-    """Daily point forecasts with prediction intervals for each product."""
-    return forecast.forecast_demand(fitted_models(spark, root), horizon, confidence)
+    """Daily point forecasts with prediction intervals for each product, written with the time of the run."""
+    forecasts = forecast.forecast_demand(fitted_models(spark, root), horizon, confidence)
+    return _written(forecasts, f"product_demand_forecast_{horizon}_day")
+
+
+def _written(forecasts: DataFrame, table: str) -> DataFrame:
+    """`forecasts` as read back from a new table that also has their prediction timestamp."""
+    return materialize(forecasts.withColumn("prediction_timestamp", F.current_timestamp()), table).select(*forecasts.columns)
+
+
+def holiday_calendar(spark: SparkSession, root: str, region: str = "IN") -> list[dt.date]:
+    """The distinct holidays of a calendar region; a few dates a year."""
+    rows = read_bronze(spark, root, "holidays_raw").filter((F.col("region") == region) & F.col("holiday_date").isNotNull())
+    return sorted(row[0] for row in rows.select("holiday_date").distinct().collect())
+
+
+def holiday_demand_forecast(series: DataFrame, holidays: list[dt.date], horizon: int = 14,
+                            confidence: float = 0.90) -> DataFrame:
+    """Daily forecasts per product that learn what past holidays did to demand and apply it to coming ones.
+
+    `holiday_effect` is the part of the forecast that is there because of the holiday, 0 on other days.
+    """
+    models = materialize(forecast.train_demand_model(series, holidays), "holiday_demand_models")
+    day = F.to_date("forecast_timestamp")
+    forecasts = forecast.forecast_demand(models, horizon, confidence, holidays).withColumn("is_holiday", day.isin(holidays))
+    effects = models.select("product_id", F.coalesce("holiday_effect", F.lit(0.0)).alias("_effect"))
+    return _written(forecasts.join(effects, "product_id").select(
+        "product_id", day.alias("forecast_date"), "is_holiday",
+        F.when(F.col("is_holiday"), F.col("_effect")).otherwise(0.0).alias("holiday_effect"), "forecast_value",
+        F.col("prediction_interval_lower_bound").alias("forecast_lower_bound"),
+        F.col("prediction_interval_upper_bound").alias("forecast_upper_bound")), "holiday_demand_forecast")
 
 
 def forecast_demand_7_day(spark: SparkSession, root: str) -> DataFrame:

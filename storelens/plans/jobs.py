@@ -175,7 +175,8 @@ def demand_forecast_refresh(spark: SparkSession, root: str, out: str | None = No
     run.written.pop()
     run.written.append(("train_demand_model", models.count()))
     run.write("evaluate_demand_model", forecast.evaluate_demand_model(models))
-    forecasts = run.write("forecast_demand", forecast.forecast_demand(models), stamp="prediction_timestamp")
+    forecasts = run.write("forecast_demand", forecast.forecast_demand(models, holidays=holidays),
+                          stamp="prediction_timestamp")
     forecasts = forecasts.drop("prediction_timestamp")
     last = series.agg(F.max("sales_date")).first()[0]
     dashboard = run.write("demand_forecast_dashboard",

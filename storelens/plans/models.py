@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens import DEFAULT_AS_OF
 from storelens.operators import churn
 from storelens.plans import reports
 from storelens.plans.reports import AsOf
+from storelens.session import new_run_folder
 from storelens.sources.sinks import materialize
 
 
@@ -74,3 +76,33 @@ def churn_global_explain(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute linear contribution of each of the twelve features."""
     model, _, train = fit_point_in_time(spark, root)
     return churn.churn_global_explain(model, train, churn.POINT_IN_TIME_FEATURES)
+
+
+def save_churn_model(spark: SparkSession, root: str, path: str) -> None:
+    """Fit the 12-feature churn model once and save it in the new folder `path`, with its scored training rows."""
+    model, scored, _ = fit_point_in_time(spark, root)
+    model.save(f"{path}/model")
+    scored.write.parquet(f"{path}/scored")
+
+
+def evaluate_saved_churn_model(spark: SparkSession, path: str) -> DataFrame:
+    """Holdout measures of the churn model saved in `path`; nothing is fitted."""
+    return churn.evaluate_churn_model(spark.read.parquet(f"{path}/scored"))
+
+
+def score_saved_churn_model(spark: SparkSession, root: str, path: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Score the customers who bought in the 180 days up to `as_of` with the churn model saved in `path`."""
+    rows = reports.churn_training_data(spark, root, as_of, outcome_days=0).filter(F.col("customer_id").isNotNull())
+    p = F.col("churn_probability")
+    risk = F.when(p >= 0.8, "Critical").when(p >= 0.6, "High").when(p >= 0.4, "Medium").otherwise("Low")
+    return churn.churn_probability(PipelineModel.load(f"{path}/model"), rows, churn.POINT_IN_TIME_FEATURES).select(
+        "customer_id", "order_count", "lifetime_value", "recency_days", "return_count", p,
+        (p >= 0.5).cast("int").alias("predicted_churn_label"), risk.alias("churn_risk"))
+
+
+def churn_scoring_saved_model(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Save a churn model, then score today's customers from it; the scores are written with the time of the run."""
+    path = new_run_folder(spark, "customer_churn_model")
+    save_churn_model(spark, root, path)
+    scores = score_saved_churn_model(spark, root, path, as_of)
+    return materialize(scores.withColumn("prediction_timestamp", F.current_timestamp()), "churn_scores").select(*scores.columns)

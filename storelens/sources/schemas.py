@@ -98,6 +98,7 @@ BRONZE: dict[str, StructType] = {
     "inventory_raw_enterprise": INVENTORY,
     "promotions_raw": PROMOTIONS,
     "sales_raw": BASIC_SALES,
+    "holidays_raw": _schema([("holiday_date", DT), ("region", S), ("holiday_name", S)]),
     "failed_retail_events": FAILED_EVENTS,
     "retail_messages": MESSAGES,
     **{table: event_schema(kind) for kind, table in EVENT_TABLES.items()},
