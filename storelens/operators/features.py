@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.exprs import count_distinct, date_lit, days_between, money_sum
+from storelens.sources.sinks import materialize
 
 OBSERVATION_DATE = dt.date(2026, 3, 31)
 
@@ -73,17 +74,18 @@ def churn_training_data(sales: DataFrame, returns: DataFrame, observation_date:
 def demand_training_data(sales: DataFrame) -> DataFrame:
     """Dense daily demand per product over the global sales calendar, zero-filled.
 
-    The calendar bounds are a one-row aggregate fetched as two literals.
+    The daily totals are written once; the calendar bounds are fetched from
+    them as two literals, so the sales are read and cleaned a single time.
     Each product's daily totals are gathered into a map keyed by date (at
     most one entry per calendar day, so bounded by the calendar, not by the
     data), then the product's date sequence is expanded and looked up: one
     aggregation and no join.
     """
-    s = sales.filter(F.col("product_id").isNotNull())
     keys = ["product_id", "product_name", "category", "brand"]
-    lo, hi = sales.agg(F.min("sales_date"), F.max("sales_date")).first()
-    daily = s.groupBy("sales_date", *keys).agg(F.sum("quantity").alias("units"),
-                                               money_sum("total_amount").alias("revenue"))
+    totals = materialize(sales.groupBy("sales_date", *keys).agg(
+        F.sum("quantity").alias("units"), money_sum("total_amount").alias("revenue")), "daily_demand")
+    lo, hi = totals.agg(F.min("sales_date"), F.max("sales_date")).first()
+    daily = totals.filter(F.col("product_id").isNotNull())
     if lo is None:
         return daily.select("sales_date", *keys, F.col("units").alias("daily_units_sold"),
                             F.col("revenue").alias("daily_revenue"))

@@ -30,9 +30,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     picked = (df.groupBy(*keys)
               .agg(F.max_by(row, ordering).alias("_latest")))
     return picked.select(*[F.col(k) for k in keys], "_latest.*").select(*payload)
-
-
-def all_columns_order(df: DataFrame, first: Sequence[str], exclude: Sequence[str] = ()) -> list[str]:
-    """`first`, then every other column in table order: a total order over rows."""
-    rest = [c for c in df.columns if c not in first and c not in exclude]
-    return list(first) + rest

@@ -71,7 +71,7 @@ def holiday_demand_forecast(series: DataFrame, holidays: list[dt.date], horizon:
 
 def forecast_demand_7_day(spark: SparkSession, root: str) -> DataFrame:
     """Legacy 7-day forecast at 80% from the sparse per-region feature table, summed and zero-filled."""
-    series = forecast.sparse_to_dense(reports.demand_features(spark, root))
+    series = forecast.sparse_to_dense(materialize(reports.demand_features(spark, root), "demand_features"))
     models = forecast.train_demand_model(series)
     out = forecast.forecast_demand(models, horizon=7, confidence=0.80)
     return out.select("product_id", "forecast_timestamp", "forecast_value", "prediction_interval_lower_bound",

@@ -16,7 +16,7 @@ from storelens.operators import silver
 from storelens.session import apply_required_conf
 from storelens.sources import messages as msg
 from storelens.sources.bronze import read_bronze
-from storelens.sources.schemas import BASIC_SALES, SALES
+from storelens.sources.schemas import BASIC_SALES
 from storelens.sources.sinks import materialize
 
 
@@ -116,11 +116,6 @@ class Sources:
             return accepted.drop("message_id")
         return self._once("basic_sales", build)
 
-    def pos_sales(self) -> tuple[DataFrame, DataFrame]:
-        """(accepted, rejected) point-of-sale messages for the batch sales table."""
-        return msg.accepted_sales(self.messages, "pos-sales", [(f.name, f.dataType) for f in SALES],
-                                  require=["transaction_id"])
-
     # Silver.
     @property
     def enterprise_sales_clean(self) -> DataFrame:

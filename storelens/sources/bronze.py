@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.session import apply_required_conf
 from storelens.sources.schemas import BRONZE
+from storelens.sources.sinks import exists, is_file
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of table `name` under `root`: `<name>.parquet` file or folder, else `<name>`."""
-    for candidate in (os.path.join(root, f"{name}.parquet"), os.path.join(root, name)):
-        if os.path.exists(candidate) or "://" in root:
-            return candidate
-    return os.path.join(root, f"{name}.parquet")
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path of table `name` under `root`, in any store that Spark reads: `<name>.parquet` if there, else `<name>`."""
+    path = f"{root}/{name}.parquet"
+    return path if exists(spark, path) or not exists(spark, f"{root}/{name}") else f"{root}/{name}"
 
 
 def read_stream(spark: SparkSession, root: str, name: str, schema=None,
@@ -27,12 +24,13 @@ def read_stream(spark: SparkSession, root: str, name: str, schema=None,
     filter, since a stream source is always a folder.
     """
     apply_required_conf(spark)
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     reader = spark.readStream.schema(schema if schema is not None else BRONZE[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if is_file(spark, path):
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)
 
 
@@ -43,20 +41,4 @@ def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     prune columns and push filters into the Parquet reader.
     """
     schema = BRONZE[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
-
-
-class Bronze:
-    """Lazy accessor for the bronze tables of one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in BRONZE:
-            return read_bronze(self.spark, self.root, name)
-        raise AttributeError(name)
-
-    def table(self, name: str) -> DataFrame:
-        return read_bronze(self.spark, self.root, name)
+    return spark.read.schema(schema).parquet(table_path(spark, root, name))

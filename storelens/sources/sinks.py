@@ -73,6 +73,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 class VersionedTable:
     """A table stored as numbered, immutable versions under one folder."""
 
