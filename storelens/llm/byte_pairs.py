@@ -139,22 +139,24 @@ class Encoder:
         self.special = regex.compile("|".join(map(regex.escape, pairs.special)) or r"(?!)")
         self.known = KnownPieces(pairs, step)
 
-    def ids(self, text: str) -> Iterator[int]:
+    def ids(self, text: str) -> list[int]:
         """Token ids of a text."""
+        found: list[int] = []
         at = 0
         for special in self.special.finditer(text):
-            yield from self._plain(text, at, special.start())
-            yield self.pairs.special[special.group()]
+            self._plain(text, at, special.start(), found)
+            found.append(self.pairs.special[special.group()])
             at = special.end()
-        yield from self._plain(text, at, len(text))
+        self._plain(text, at, len(text), found)
+        return found
 
-    def _plain(self, text: str, at: int, end: int) -> Iterator[int]:
-        """Ids of `text[at:end]`. A window's last piece may go on behind it, so the next window starts with that piece."""
+    def _plain(self, text: str, at: int, end: int, found: list[int]) -> None:
+        """Add the ids of `text[at:end]`. A window's last piece may go on behind it, so the next one starts with that piece."""
         while at < end:
             pieces = self.pieces.findall(text, at, min(end, at + self.window))
             if at + self.window < end:
                 pieces = pieces[:-1] or [self.pieces.match(text, at, end).group()]
-            yield from chain.from_iterable(map(self.known.__getitem__, pieces))
+            found.extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
             at += sum(map(len, pieces))
 
 
