@@ -151,11 +151,14 @@ class Encoder:
         return found
 
     def _plain(self, text: str, at: int, end: int, found: list[int]) -> None:
-        """Add the ids of `text[at:end]`. A window's last piece may go on behind it, so the next one starts with that piece."""
+        """Add the ids of `text[at:end]`.
+
+        A window's last piece may go on behind it, or be a contraction cut in two, so the next one starts two pieces back.
+        """
         while at < end:
             pieces = self.pieces.findall(text, at, min(end, at + self.window))
             if at + self.window < end:
-                pieces = pieces[:-1] or [self.pieces.match(text, at, end).group()]
+                pieces = pieces[:-2] or [self.pieces.match(text, at, end).group()]
             found.extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
             at += sum(map(len, pieces))
 

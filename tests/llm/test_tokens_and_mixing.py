@@ -24,6 +24,14 @@ def test_streamed_tokens_equal_the_library():
         assert list(encoder.ids(text)) == library.encode(text, add_special_tokens=False).ids
 
 
+@needs_file
+def test_windows_cut_no_piece():
+    pairs, library = BytePairs(FILE), Tokenizer.from_file(FILE)
+    for text in ["we've they're  I'll\n it's !'ve", "é we've they're  I'll\n it's", "a\x1cb \x1f\x85c 12'd"]:
+        for window in range(3, 12):
+            assert Encoder(pairs, window=window).ids(text) == library.encode(text, add_special_tokens=False).ids
+
+
 @needs_file
 def test_texts_survive_the_round_trip(odd_documents, no_documents):
     library = Tokenizer.from_file(FILE)
