@@ -13,6 +13,7 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
@@ -26,6 +27,8 @@ from storelens.llm.words import map_texts
 
 # The split pattern of byte-level BPE files.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same pieces for texts of ASCII characters only, which Python's own matcher finds in half the time.
+ASCII_PIECES = r""" ?[A-Za-z]++| ?[0-9]++|'(?:[stmd]|re|ve|ll)| ?[^\sA-Za-z0-9]++|\s+(?!\S)|\s+"""
 STEP = 512
 WINDOW = 1 << 16
 CACHE = 400_000
@@ -113,6 +116,13 @@ class BytePairs:
         yield from self.merge(held)
 
 
+class TokenBytes(dict):
+    """Bytes by token id; ids outside the vocabulary have none."""
+
+    def __missing__(self, token: int) -> bytes:
+        return b""
+
+
 class KnownPieces(dict):
     """Token ids by piece, worked out when first asked for. Forgets all when full."""
 
@@ -135,7 +145,7 @@ class Encoder:
 
     def __init__(self, pairs: BytePairs, step: int = STEP, window: int = WINDOW):
         self.pairs, self.window = pairs, window
-        self.pieces = regex.compile(PIECES)
+        self.pieces, self.ascii_pieces = regex.compile(PIECES), re.compile(ASCII_PIECES, re.ASCII)
         self.special = regex.compile("|".join(map(regex.escape, pairs.special)) or r"(?!)")
         self.known = KnownPieces(pairs, step)
 
@@ -155,10 +165,11 @@ class Encoder:
 
         A window's last piece may go on behind it, or be a contraction cut in two, so the next one starts two pieces back.
         """
+        pattern = self.ascii_pieces if text.isascii() else self.pieces
         while at < end:
-            pieces = self.pieces.findall(text, at, min(end, at + self.window))
+            pieces = pattern.findall(text, at, min(end, at + self.window))
             if at + self.window < end:
-                pieces = pieces[:-2] or [self.pieces.match(text, at, end).group()]
+                pieces = pieces[:-2] or [pattern.match(text, at, end).group()]
             found.extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
             at += sum(map(len, pieces))
 
@@ -196,7 +207,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens"
 
     Ids outside the vocabulary are passed over, bytes that are no UTF-8 become U+FFFD, and null is the empty text.
     """
-    bytes_of = BytePairs(tokenizer).bytes_of
+    bytes_of = TokenBytes(BytePairs(tokenizer).bytes_of)
     others = [c for c in encoded.columns if c != text_col]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +216,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens"
             for row in batch.column(tokens_col):
                 state = codecs.getincrementaldecoder("utf-8")("replace")
                 ids = row.values.to_numpy() if row.is_valid else []
-                parts = [state.decode(b"".join(bytes_of.get(i, b"") for i in ids[at:at + STEP].tolist()))
+                parts = [state.decode(b"".join(map(bytes_of.__getitem__, ids[at:at + STEP].tolist())))
                          for at in range(0, len(ids), STEP)]
                 texts.append("".join([*parts, state.decode(b"", final=True)]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())],
