@@ -182,7 +182,26 @@ def basket_lift(esc: DataFrame, slice_size: int = 2000, baskets: DataFrame | Non
     `baskets` may be given precomputed (`purchase_baskets(esc)`).
     """
     baskets = baskets if baskets is not None else purchase_baskets(esc)
-    pairs = co_purchase_pairs(baskets, ["product_id"], slice_size)
+    return _lift(co_purchase_pairs(baskets, ["product_id"], slice_size), baskets)
+
+
+def lift_of_pairs(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+    """`basket_lift` for the given (product_id, recommended_product_id) only.
+
+    Each purchase meets the few partners asked for, not the rest of its basket. `baskets` has one row per customer and
+    product (`purchase_baskets(esc)`).
+    """
+    wanted = pairs.select(F.col("product_id").alias("a_product_id"),
+                          F.col("recommended_product_id").alias("b_product_id")).distinct()
+    first = baskets.select("customer_id", F.col("product_id").alias("a_product_id"))
+    second = baskets.select("customer_id", F.col("product_id").alias("b_product_id"))
+    common = (first.join(wanted, "a_product_id").join(second, ["customer_id", "b_product_id"])
+              .groupBy("a_product_id", "b_product_id").agg(F.count(F.lit(1)).alias("common_customers")))
+    return _lift(common, baskets)
+
+
+def _lift(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Customer counts and lift of counted pairs."""
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     total = baskets.agg(F.countDistinct("customer_id")).first()[0]
     a = per_product.select(F.col("product_id").alias("a_product_id"), F.col("_n").alias("customers_a"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens import DEFAULT_AS_OF
-from storelens.operators import dashboards, features
+from storelens.operators import dashboards, features, forecast, insights
 from storelens.plans import forecasting, models, reports
 from storelens.plans.reports import AsOf
 from storelens.plans.tables import Sources
@@ -40,10 +40,22 @@ def product_dashboard(spark: SparkSession, root: str, filters: dict | None = Non
 
 def insights_dashboard(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Regional forecasts, churn risk bands and recommendation edges with lift in one table."""
-    esc = Sources(spark, root).enterprise_sales_clean
-    # One written basket table serves both the recommendations and the lift.
-    baskets = materialize(features.purchase_baskets(esc, features.RECOMMENDATION_ATTRS), "purchase_baskets")
-    recommendations = features.product_recommendations(esc, baskets=baskets)
-    lift = features.basket_lift(esc, baskets=baskets.select("customer_id", "product_id").distinct())
+    recommendations, lift = _recommendations(spark, root)
     return dashboards.insights_dashboard(forecasting.regional_demand_forecast(spark, root),
                                          models.churn_retention_actions(spark, root, as_of), recommendations, lift)
+
+
+def insights_filter_kpis(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Forecasts, churn risk and recommendations overall and by product, region, category and customer segment."""
+    forecasts = materialize(forecasting.demand_forecast_dashboard(spark, root), "demand_forecast_dashboard")
+    regional = forecast.regional_demand_forecast(forecasts, reports.demand_features(spark, root))
+    return insights.insights_filter_kpis(forecasts, regional, models.churn_retention_actions(spark, root, as_of),
+                                         *_recommendations(spark, root))
+
+
+def _recommendations(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Product recommendations and the lift of their pairs, from one written table of baskets."""
+    esc = Sources(spark, root).enterprise_sales_clean
+    baskets = materialize(features.purchase_baskets(esc, features.RECOMMENDATION_ATTRS), "purchase_baskets")
+    recommendations = materialize(features.product_recommendations(esc, baskets=baskets), "recommendations")
+    return recommendations, features.lift_of_pairs(recommendations, baskets.select("customer_id", "product_id").distinct())

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import forecast, quality
+from storelens.operators import backtest, forecast, quality
 from storelens.plans import reports
 from storelens.plans.tables import Sources
 from storelens.sources.bronze import read_bronze
@@ -35,6 +35,11 @@ def evaluate_demand_model(spark: SparkSession, root: str) -> DataFrame:
     return forecast.evaluate_demand_model(fitted_models(spark, root))
 
 
+def demand_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast errors per product over the last 14 known days."""
+    return backtest.demand_forecast_backtest(reports.demand_training_data(spark, root))
+
+
 def forecast_demand(spark: SparkSession, root: str, horizon: int = 14, confidence: float = 0.90) -> DataFrame:
     """Daily point forecasts with prediction intervals for each product, written with the time of the run."""
     forecasts = forecast.forecast_demand(fitted_models(spark, root), horizon, confidence)

@@ -59,9 +59,9 @@ class _Run:
 
 
 def refresh_advanced(spark: SparkSession, root: str, out: str | None = None,
-                     as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Bronze gate, six silver tables, silver gate, seven gold marts, gold gate."""
-    src = Sources(spark, root, as_of)
+                     as_of: dt.date | str = DEFAULT_AS_OF, src: Sources | None = None) -> DataFrame:
+    """Bronze gate, six silver tables, silver gate, seven gold marts, gold gate; `src` stands in for the tables in `root`."""
+    src = src or Sources(spark, root, as_of)
     run = _Run(spark, out, "refresh_advanced", "silver_processed_timestamp")
     run.gate("bronze_gate", quality.bronze_gate(src.sales, src.sales_events))
     unified = run.write("sales_unified_clean", src.sales_unified_clean, ["sales_date"],

@@ -47,6 +47,13 @@ class Sources:
     def bronze(self, name: str) -> DataFrame:
         return self._once(f"bronze:{name}", lambda: read_bronze(self.spark, self.root, name))
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Count `rows` as part of bronze table `name` from here on; warehouse events have no other rows."""
+        if name == "warehouse_events_raw":
+            self._memo["warehouse"] = rows
+        else:
+            self._memo[f"bronze:{name}"] = self.bronze(name).unionByName(rows)
+
     # Bronze tables.
     @property
     def stores(self) -> DataFrame:

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.session import apply_required_conf
 from storelens.sources.schemas import BRONZE
-from storelens.sources.sinks import exists, is_file
+from storelens.sources.sinks import VersionedTable, exists, is_file, read_table
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
-    """Path of table `name` under `root`, in any store that Spark reads: `<name>.parquet` if there, else `<name>`."""
-    path = f"{root}/{name}.parquet"
-    return path if exists(spark, path) or not exists(spark, f"{root}/{name}") else f"{root}/{name}"
+    """Path of table `name` under `root`, in any store that Spark reads.
+
+    That is `<name>.parquet` if there, else the folder `<name>`, or its newest version where the folder has versions.
+    """
+    path, folder = f"{root}/{name}.parquet", f"{root}/{name}"
+    if exists(spark, path) or not exists(spark, folder):
+        return path
+    versions = VersionedTable(spark, folder).versions()
+    return f"{folder}/v={versions[-1]}" if versions else folder
 
 
 def read_stream(spark: SparkSession, root: str, name: str, schema=None,
@@ -41,4 +47,4 @@ def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
     prune columns and push filters into the Parquet reader.
     """
     schema = BRONZE[name]
-    return spark.read.schema(schema).parquet(table_path(spark, root, name))
+    return read_table(spark, table_path(spark, root, name), schema)

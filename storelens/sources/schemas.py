@@ -46,6 +46,14 @@ BASIC_SALES = _schema([("transaction_id", S), ("transaction_ts", TS), ("store_id
                        ("quantity", L), ("unit_price", D), ("discount_amount", D), ("payment_method", S),
                        ("ingestion_ts", TS)])
 
+# Customers and stock as the basic feeds give them.
+BASIC_CUSTOMERS = _schema([("customer_id", S), ("customer_name", S), ("email", S), ("loyalty_tier", S), ("city", S),
+                           ("state", S), ("signup_date", DT), ("ingestion_ts", TS)])
+
+BASIC_INVENTORY = _schema([("inventory_event_id", S), ("event_ts", TS), ("store_id", S), ("warehouse_id", S),
+                           ("product_id", S), ("product_name", S), ("category", S), ("stock_on_hand", L),
+                           ("reorder_level", L), ("reorder_quantity", L), ("ingestion_ts", TS)])
+
 ENVELOPE_HEAD = [("event_id", S), ("event_type", S), ("event_timestamp", TS)]
 ENVELOPE_TAIL = [("ingestion_timestamp", TS)]
 
@@ -98,6 +106,8 @@ BRONZE: dict[str, StructType] = {
     "inventory_raw_enterprise": INVENTORY,
     "promotions_raw": PROMOTIONS,
     "sales_raw": BASIC_SALES,
+    "customer_raw": BASIC_CUSTOMERS,
+    "inventory_raw": BASIC_INVENTORY,
     "holidays_raw": _schema([("holiday_date", DT), ("region", S), ("holiday_name", S)]),
     "failed_retail_events": FAILED_EVENTS,
     "retail_messages": MESSAGES,

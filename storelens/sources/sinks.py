@@ -98,7 +98,8 @@ class VersionedTable:
         vs = self.versions()
         if not vs:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={vs[-1]}")
+        path = f"{self.root}/v={vs[-1]}"
+        return self.spark.read.parquet(path) if self.schema is None else read_table(self.spark, path, self.schema)
 
     def current_or_empty(self) -> DataFrame:
         cur = self.current()
@@ -106,9 +107,9 @@ class VersionedTable:
             return cur
         return self.spark.createDataFrame([], self.schema)
 
-    def commit(self, df: DataFrame, version: int) -> None:
+    def commit(self, df: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
         """Write `df` as version `version`, replacing a partial earlier attempt of the same version."""
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.root}/v={version}")
 
 
 class BucketedVersions:
