@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from storelens.operators import gold, silver
+from storelens.plans.tables import Sources
 from storelens.session import new_run_folder
 from storelens.sources.bronze import read_bronze
 from storelens.sources.schemas import BASIC_SALES, SALES
@@ -80,4 +81,5 @@ def streaming_inventory_position(spark: SparkSession, root: str) -> DataFrame:
     """Keep the latest stock positions current from the inventory event stream."""
     out, ckpt = _folders(spark, "streaming_inventory_position")
     maintain.maintain_inventory_position(spark, root, out, ckpt)
-    return spark.read.parquet(f"{out}/latest_inventory_position")
+    positions = maintain.current_inventory_position(spark, out)
+    return positions if positions is not None else Sources(spark, root).latest_inventory_position.limit(0)

@@ -109,6 +109,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
         """Write `df` as version `version`, replacing a partial earlier attempt of the same version."""
+        df = df.hint("rebalance", *partition_by) if partition_by else df
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.root}/v={version}")
 
 
@@ -171,7 +172,7 @@ class BucketedVersions:
         if not exists(self.spark, f"{self.root}/_layout/_SUCCESS"):
             self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
                 f"{self.root}/_layout")
-        (df.withColumnRenamed("_bucket", "bucket").write.mode("overwrite").partitionBy("bucket")
+        (df.withColumnRenamed("_bucket", "bucket").hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/v={version}"))
         listed = self.spark.createDataFrame([(version, b) for b in buckets], "version int, bucket int")
         listed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifest/v={version}")
@@ -179,10 +180,8 @@ class BucketedVersions:
 
 def append_batch(df: DataFrame, table_root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows under `batch_id=<n>`; replaying the batch replaces the same folder."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_root.rstrip('/')}/batch_id={batch_id}")
+    df = df.hint("rebalance", *partition_by) if partition_by else df
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table_root.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, table_root: str, schema=None) -> DataFrame:

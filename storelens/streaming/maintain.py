@@ -13,7 +13,7 @@ batch rebuild resolves them.
 - Customer behaviour: events are appended to a log split by customer hash
   bucket, and only the buckets a batch touches are recomputed and rewritten.
 - Inventory position: the state is the latest applied event per
-  (store, product); an older late event changes nothing.
+  (store, product), in product buckets; an older late event changes nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from storelens.operators import gold, silver
 from storelens.operators.latest import latest_per_key
 from storelens.sources.bronze import read_bronze, read_stream
 from storelens.sources.schemas import event_schema
-from storelens.sources.sinks import BucketedVersions, VersionedTable, exists, materialize, write_table
+from storelens.sources.sinks import BucketedVersions, exists, materialize
 
 
 def default_buckets(spark: SparkSession) -> int:
@@ -180,27 +180,51 @@ def maintain_customer_behavior(spark: SparkSession, root: str, out: str, checkpo
 
 def maintain_inventory_position(spark: SparkSession, root: str, out: str, checkpoint: str,
                                 available_now: bool = True, timeout_s: float | None = None,
-                                files_per_batch: int | None = None):
-    """Upsert the latest applied event per (store, product); the position table overlays the snapshot."""
+                                files_per_batch: int | None = None, buckets: int | None = None):
+    """Keep the latest stock positions current; only the product buckets a batch touches are rewritten.
+
+    Version 0 holds the snapshot. Each batch updates the latest event per (store, product) in its buckets and lays it
+    over their snapshot rows. A version counts once it is complete, so readers never see half of it.
+    """
+    buckets = buckets or default_buckets(spark)
     inventory = read_bronze(spark, root, "inventory_raw_enterprise")
     products = read_bronze(spark, root, "products_raw")
     stores = read_bronze(spark, root, "stores_raw")
-    empty = silver.latest_inventory_events(read_bronze(spark, root, "inventory_events_raw").limit(0))
-    state = VersionedTable(spark, f"{out}/_state/inventory_latest", empty.schema)
+    no_events = silver.latest_inventory_events(read_bronze(spark, root, "inventory_events_raw").limit(0))
+    state = BucketedVersions(spark, f"{out}/_state/inventory_latest", "product_id", buckets)
+    positions = BucketedVersions(spark, f"{out}/latest_inventory_position", "product_id", buckets)
+
+    def write_positions(snapshot: DataFrame, latest: DataFrame, version: int, touched: list[int]) -> None:
+        rows = silver.classify_positions(silver.inventory_positions(snapshot, latest), products, stores)
+        positions.commit(rows.withColumn("_bucket", positions.bucket_of()), version, touched)
+
+    started = f"{out}/_state/started"
+    if not exists(spark, f"{started}/_SUCCESS"):
+        write_positions(inventory, no_events, 0, list(range(positions.buckets)))
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(started)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest_batch = silver.latest_inventory_events(batch)
-        merged = latest_per_key(state.current_or_empty().unionByName(latest_batch), ["store_id", "product_id"],
-                                silver.INVENTORY_STATUS_ORDER)
-        state.commit(merged, batch_id)
-        positions = silver.classify_positions(silver.inventory_positions(inventory, state.current()), products,
-                                              stores)
-        write_table(positions, f"{out}/latest_inventory_position", cluster_by=["store_id", "product_id"])
+        version = batch_id + 1
+        fresh = silver.latest_inventory_events(batch)
+        touched = sorted(r[0] for r in fresh.select(state.bucket_of()).distinct().collect())
+        if not touched:
+            return
+        old = state.read(touched, no_events.schema, before=version).select(*no_events.columns)
+        merged = latest_per_key(old.unionByName(fresh), ["store_id", "product_id"], silver.INVENTORY_STATUS_ORDER)
+        state.commit(merged.withColumn("_bucket", state.bucket_of()), version, touched)
+        write_positions(inventory.filter(positions.bucket_of().isin(touched)),
+                        state.read(touched).select(*no_events.columns), version, touched)
 
     return _run(event_stream(spark, root, "inventory_events_raw", "INVENTORY", files_per_batch), handle,
                 checkpoint, available_now, timeout_s)
 
 
+def current_inventory_position(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
+    """The stream-maintained stock positions (current version of every bucket)."""
+    found = BucketedVersions(spark, f"{out}/latest_inventory_position", "product_id", buckets).read()
+    return found.drop("bucket") if found is not None else None
+
+
 def current_summary(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
     """The stream-maintained customer behaviour summary (current version of every bucket)."""
     found = BucketedVersions(spark, f"{out}/customer_behavior_summary", "customer_id", buckets).read()

@@ -51,9 +51,9 @@ def test_inventory_stream_restart_keeps_positions(spark, data_dir):
     base = _fresh("inventory")
     out, ckpt = f"{base}/tables", f"{base}/checkpoint"
     maintain.maintain_inventory_position(spark, root, out, ckpt)
-    first = sorted(spark.read.parquet(f"{out}/latest_inventory_position").collect())
+    first = sorted(maintain.current_inventory_position(spark, out).collect())
     maintain.maintain_inventory_position(spark, root, out, ckpt)
-    assert sorted(spark.read.parquet(f"{out}/latest_inventory_position").collect()) == first
+    assert sorted(maintain.current_inventory_position(spark, out).collect()) == first
 
 
 def test_malformed_csv_leaves_old_table(spark, data_dir):

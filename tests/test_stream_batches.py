@@ -77,5 +77,5 @@ def test_behavior_and_inventory_over_batches(spark, split_root):
     got_b = maintain.current_summary(spark, f"{base}/b")
     assert_same_rows(got_b.select(*expected_b.columns).collect(), expected_b.collect())
     expected_i = reports.latest_inventory_position(spark, batch_view)
-    got_i = spark.read.parquet(f"{base}/i/latest_inventory_position")
+    got_i = maintain.current_inventory_position(spark, f"{base}/i")
     assert_same_rows(got_i.select(*expected_i.columns).collect(), expected_i.collect())
