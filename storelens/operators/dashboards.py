@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.exprs import count_distinct, money_sum, safe_div
+from storelens.sources.sinks import materialize
 
 
 def apply_filters(df: DataFrame, filters: Mapping[str, object] | None,
@@ -50,14 +51,23 @@ def by_dimensions(df: DataFrame, dims: Sequence[str], measures: Sequence[Column]
 
 def executive_dashboard(esc: DataFrame, filters: Mapping[str, object] | None = None,
                         date_range: tuple | None = None) -> DataFrame:
-    """Headline sales KPIs overall and by date, region, store, category and brand."""
-    rows = apply_filters(esc, filters, date_range)
-    measures = [money_sum("total_amount").alias("total_revenue"), money_sum("net_sales").alias("net_sales"),
-                money_sum("gross_profit").alias("gross_profit"),
-                count_distinct("transaction_id").alias("total_orders"),
-                count_distinct("customer_id").alias("unique_customers"),
-                F.count_if(F.col("is_returned")).alias("return_count")]
-    out = by_dimensions(rows, ["sales_date", "region", "store_id", "category", "brand"], measures)
+    """Headline sales KPIs overall and by date, region, store, category and brand.
+
+    Amounts are summed once per combination of dimensions and rolled up from there. Only ids are expanded for the
+    distinct counts; both read the clean sales from one written table.
+    """
+    dims, ids = ["sales_date", "region", "store_id", "category", "brand"], ["transaction_id", "customer_id"]
+    amounts = ["total_amount", "net_sales", "gross_profit"]
+    rows = materialize(apply_filters(esc, filters, date_range).select(*dims, *ids, *amounts, "is_returned"), "dashboard_sales")
+    cells = rows.groupBy(*dims).agg(*[money_sum(c).alias(c) for c in amounts],
+                                    F.count_if(F.col("is_returned")).alias("returns"))
+    sums = by_dimensions(cells, dims, [
+        money_sum("total_amount").alias("total_revenue"), money_sum("net_sales").alias("net_sales"),
+        money_sum("gross_profit").alias("gross_profit"), F.coalesce(F.sum("returns"), F.lit(0)).alias("return_count")])
+    counts = by_dimensions(rows.select(*dims, *ids), dims, [
+        count_distinct("transaction_id").alias("total_orders"), count_distinct("customer_id").alias("unique_customers")])
+    counts = counts.withColumnsRenamed({"dimension": "_dimension", "dim_value": "_value"})
+    out = sums.join(counts, (F.col("dimension") == F.col("_dimension")) & F.col("dim_value").eqNullSafe(F.col("_value")))
     return out.select("dimension", "dim_value", "total_revenue", "net_sales", "gross_profit",
                       safe_div("gross_profit", "net_sales").alias("gross_margin"), "total_orders",
                       "unique_customers", safe_div("total_revenue", "total_orders").alias("average_order_value"),
