@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
 from storelens.operators.gold import promotion_effectiveness
 from storelens.operators.silver import inventory_positions, latest_inventory_events
-from storelens.plans import forecasting, jobs, models, reports, streams
+from storelens.plans import forecasting, jobs, models, platform, reports, streams
 from storelens.sources.bronze import read_bronze
 from storelens.sources.messages import decode, typed_value, with_fields
 from storelens.sources.schemas import BRONZE
@@ -130,3 +131,11 @@ def test_holidays_reach_the_forecast(spark):
     assert len(effects) == 14
     assert all(effects[d] == 0 for d in effects if d not in holidays)
     assert all(10 < effects[d] < 30 for d in coming)
+
+
+def test_platform_run_without_messages_gives_the_kpis_of_the_tables(spark, data_dir):
+    root = _with_empty(spark, os.path.join(data_dir, "sf0.001"), "retail_messages")
+    expected = reports.realtime_executive_kpi(spark, root)
+    found = platform.ingest_and_refresh(spark, root)
+    assert found.columns == expected.columns
+    assert_same_rows(found.collect(), expected.collect())
