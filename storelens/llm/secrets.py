@@ -1,6 +1,6 @@
 """Find secrets in texts with Spark expressions only: fixed patterns, and strings that look random.
 
-Two Markov models over characters, one of secrets and one of ordinary identifiers, are trained from labelled samples.
+Two Markov models over characters, one of secrets and one of ordinary strings, are trained from labelled samples.
 A long string counts as random if the log-likelihood ratio of the models speaks for a secret.
 """
 
@@ -20,10 +20,12 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z_]{10,}"
+# Strings to learn from may be shorter. `MARK` stands where a fixed pattern matched.
+MARK = "\0"
+MARKED_STRING = r"[A-Za-z0-9+/_=\x00-]{10,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 CODES = len(ALPHABET) + 1
-SMOOTHING = 10
+SMOOTHING = 0.1
 BLOCK = 128
 
 
@@ -74,36 +76,45 @@ def _pairs(value: Column) -> Column:
 def fit_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs, secret over ordinary, from samples (`value`, `is_secret`).
 
-    A character's chance after another is smoothed with its chance overall, worth `SMOOTHING` observations. Without
-    samples all ratios are 0. What reaches the driver are counts of pairs, whose number is fixed.
+    A character's chance after another is mixed with its chance in both kinds of samples, which weighs `SMOOTHING`. All
+    chances are shares of counts, so more samples of the same sort leave the ratios as they are. A pair that no sample has
+    speaks for neither side: its ratio is 0. What reaches the driver are counts of pairs, whose number is fixed.
     """
     counts = {True: [0] * CODES ** 2, False: [0] * CODES ** 2}
     pairs = samples.select("is_secret", F.explode(_pairs(F.col("value"))).alias("pair"))
     for row in pairs.groupBy("is_secret", "pair").count().collect():
         counts[row["is_secret"]][row["pair"]] = row["count"]
-    logs = {}
-    for kind, count in counts.items():
-        after = [sum(count[a:a + CODES]) for a in range(0, CODES ** 2, CODES)]
-        overall = [(sum(count[b::CODES]) + 0.5) / (sum(count) + 0.5 * CODES) for b in range(CODES)]
-        logs[kind] = [math.log((n + SMOOTHING * overall[i % CODES]) / (after[i // CODES] + SMOOTHING))
-                      for i, n in enumerate(count)]
-    return [secret - ordinary for secret, ordinary in zip(logs[True], logs[False])]
+    shares = [[sum(count[b::CODES]) / max(sum(count), 1) for b in range(CODES)] for count in counts.values()]
+    overall = [sum(both) / 2 for both in zip(*shares)]
+    after = {kind: [sum(count[a:a + CODES]) for a in range(0, CODES ** 2, CODES)] for kind, count in counts.items()}
+
+    def log_chance(kind: bool, pair: int) -> float:
+        first, second = divmod(pair, CODES)
+        if not after[kind][first]:
+            return math.log(overall[second])
+        return math.log((1 - SMOOTHING) * counts[kind][pair] / after[kind][first] + SMOOTHING * overall[second])
+    return [log_chance(True, pair) - log_chance(False, pair) if counts[True][pair] or counts[False][pair] else 0.0
+            for pair in range(CODES ** 2)]
 
 
 def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples for `fit_markov`, from every text.
 
-    Secrets are what the fixed patterns find, in both cases, and a random string made from the text's hash. The first long
-    identifier is the ordinary one.
+    Secrets are what the fixed patterns find, in both cases, and a random string made from the text's hash. Ordinary are
+    all long strings that no fixed pattern touches.
     """
     found = F.concat(*(F.coalesce(F.transform(_matches(F.col(text_col), *rule), lambda s: s["value"]), F.array())
                        for rule in _rules()))
-    ordinary = F.regexp_extract(text_col, IDENTIFIER, 0)
+    marked = F.col(text_col)
+    for pattern, _, _ in PATTERNS.values():
+        marked = F.regexp_replace(marked, pattern, MARK)
+    strings = F.coalesce(F.regexp_extract_all(marked, F.lit(MARKED_STRING), F.lit(0)), F.array())
+    ordinary = F.filter(strings, lambda v: ~F.contains(v, F.lit(MARK)))
     random = F.base64(F.unhex(F.sha2(F.xxhash64(text_col).cast("string"), 256)))
     secrets = F.concat(found, F.transform(found, lambda v: F.upper(v)), F.array(random))
-    secret = F.transform(secrets, lambda v: F.struct(v.alias("value"), F.lit(True).alias("is_secret")))
-    both = F.concat(secret, F.array(F.struct(ordinary.alias("value"), F.lit(False).alias("is_secret"))))
-    return docs.select(F.inline(both))
+    labelled = lambda values, is_secret: F.transform(
+        values, lambda v: F.struct(v.alias("value"), F.lit(is_secret).alias("is_secret")))
+    return docs.select(F.inline(F.concat(labelled(secrets, True), labelled(ordinary, False))))
 
 
 def _rules() -> list[tuple[int, str, int, int]]:
