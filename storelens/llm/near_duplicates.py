@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash signatures joined through an inverted index of their coordinates.
 
-1. Every text becomes its set of word shingles, and the set a signature of `COORDINATES` values. Each value combines
+1. Every text becomes its set of word shingles, and the set a signature of several values. Each value combines
    `ROWS` minimum hashes, so unrelated texts that merely share a passage rarely agree on one.
 2. Texts with the same set count as one from here on.
 3. Each set is posted under every (coordinate, value) pair. Posting lists of one set are skipped, and lists with the
@@ -10,11 +10,13 @@
 5. Within a task the full shingle sets decide which texts are linked; only a spanning set of links leaves it.
 6. Connected components of the links are the groups of near duplicates.
 
-With the defaults a pair at similarity 0.85 shares no coordinate once in 14,000 cases, a more similar one far less often.
+The lower the threshold, the more coordinates a signature has: a pair right at it shares none, and so is not compared, at
+most once in `PAIRS_PER_MISS` cases. A more similar pair is missed far less often.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +28,9 @@ from storelens.llm.graph import connected_components
 from storelens.llm.words import Texts, map_texts, mix, text_groups
 from storelens.sources.sinks import materialize
 
-COORDINATES = 10
+PAIRS_PER_MISS = 200_000
 ROWS = 3
 BLOCK_SHINGLES = 60_000
-_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, COORDINATES * ROWS,
-                                                            dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -44,11 +44,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     nothing and keep their own id. Rows without an id can join a group but never name it, unless the group has no id
     at all; then `component_id` is null and `kept` is true. Repeated rows get equal results.
     """
+    coordinates = _coordinates(percent)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                         F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = materialize(map_texts(
-        texts, lambda batches: _sketches(batches, words),
+        texts, lambda batches: _sketches(batches, words, coordinates),
         f"id {id_type}, text_hash long, n_shingles long, set_id long, shingles binary, keys array<long>"), "sketches")
 
     sets = sketches.filter("n_shingles > 0")
@@ -94,6 +95,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_
     return row.join(kept, same, "left_semi").dropDuplicates(["_id", "_hash"]).select("_row.*")
 
 
+def _coordinates(percent: int) -> int:
+    """Coordinates with which a pair of `percent` similarity shares none at most once in `PAIRS_PER_MISS` cases."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    differs = 1 - (percent / 100) ** ROWS
+    return math.ceil(-math.log(PAIRS_PER_MISS) / math.log(differs)) if differs else 1
+
+
 def _shingles(texts: Texts, words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted."""
     starts, ends, first = texts.words()
@@ -112,9 +121,11 @@ def _shingles(texts: Texts, words: int) -> Iterator[np.ndarray]:
             yield np.array([short] if hi > lo else [], np.uint64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], words: int, coordinates: int) -> Iterator[pa.RecordBatch]:
     """Shingle set, its identity and its signature for every text."""
-    salt = np.arange(COORDINATES, dtype=np.uint64)
+    salt = np.arange(coordinates, dtype=np.uint64)
+    factors = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, coordinates * ROWS, dtype=np.uint64)
+    factors = factors * np.uint64(2) + np.uint64(1)
     with np.errstate(over="ignore"):
         for batch in batches:
             for lo, hi, texts in text_groups(batch.column("text")):
@@ -123,7 +134,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                     sizes.append(len(shingles))
                     sets.append(shingles.astype(np.uint32).tobytes())
                     if len(shingles):
-                        low = np.array([(shingles * f).min() for f in _FACTORS]).reshape(COORDINATES, ROWS)
+                        low = np.array([(shingles * f).min() for f in factors]).reshape(coordinates, ROWS)
                         value = salt
                         for i in range(ROWS):
                             value = mix(value + low[:, i])

@@ -69,6 +69,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept == set(expected.values())
 
 
+def test_pairs_at_a_low_threshold_are_found(spark):
+    texts = [(i, " ".join([f"both{i // 2}-{k}" for k in range(20)] + [f"own{i}-{k}" for k in range(10)])) for i in range(120)]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id int, text string"), words=1, percent=50)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(120)}
+
+
 def test_a_group_larger_than_a_block_is_compared_whole(spark):
     base = [f"w{i}" for i in range(1500)]
     texts = [(i, " ".join(base[:7 * i] + [f"own{i}"] + base[7 * i + 1:])) for i in range(100)]
