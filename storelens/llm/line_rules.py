@@ -2,7 +2,7 @@
 
 A line fails if
 - punctuation: it is short and doesn't end like a sentence, many of its words end in symbols, `!` or `?`, or many
-  repeat the word before them;
+  repeat the word before them in the line;
 - navigation: separators such as `|` stand between its words, as in menus and breadcrumbs;
 - boilerplate: it holds a phrase of licences, cookie notices and page furniture.
 """
@@ -91,23 +91,26 @@ def _is_in(values: np.ndarray, characters: bytes) -> np.ndarray:
 
 def _clean_texts(texts: Texts, rules: LineRules) -> tuple[list[np.ndarray], list[bytes]]:
     data, offsets = texts.data, texts.offsets
-    line_starts = np.sort(np.concatenate([np.flatnonzero(data == 10) + 1, offsets[:-1]]))
-    first_line = np.append(np.searchsorted(line_starts, offsets[:-1], "left"), len(line_starts))
-    # Empty texts share their offset with the next text's first line; their own line comes first.
-    first_line[:-1] += np.arange(len(texts)) - np.searchsorted(offsets[:-1], offsets[:-1], "left")
+    newlines = np.flatnonzero(data == 10)
+    n_lines = np.bincount(np.searchsorted(offsets, newlines, "right") - 1, minlength=len(texts)) + 1
+    first_line = np.concatenate([[0], np.cumsum(n_lines)])
+    opens, closes = np.zeros((2, first_line[-1]), bool)
+    opens[first_line[:-1]] = closes[first_line[1:] - 1] = True
+    line_starts, line_ends = np.empty((2, len(opens)), np.int64)
+    line_starts[opens], line_starts[~opens] = offsets[:-1], newlines + 1
+    line_ends[closes], line_ends[~closes] = offsets[1:], newlines
     bounds = np.append(line_starts, len(data))
-    line_ends = bounds[1:] - (data[np.maximum(bounds[1:] - 1, 0)] == 10 if len(data) else 0)
-    line_ends = np.where(np.isin(np.arange(1, len(bounds)), first_line), bounds[1:], line_ends)
 
     starts, ends, first = texts.words()
     words = np.searchsorted(starts, bounds)
+    per_line = np.diff(words)
     hashes = texts.hashes(starts, ends, fold_case=False)
     stutter = np.append(False, hashes[1:] == hashes[:-1])[:len(hashes)]
+    stutter[words[:-1][per_line > 0]] = False
     fails = _failed_lines(data, starts, ends, words, bounds, rules)
     fails |= _sums(stutter, words) > rules.stuttered_words * np.diff(words)
-    per_line = np.diff(words)
     lines_words = np.concatenate([[0], np.cumsum(per_line * fails)])
-    line_hashes = texts.hashes(line_starts, np.maximum(line_ends, line_starts), fold_case=False)
+    line_hashes = texts.hashes(line_starts, line_ends, fold_case=False)
     letters = ((data & 0xC0) != 0x80) & ~_is_in(data, b" \t\n\x0b\x0c\r")
     duplicated, repeated, cleaned = [], [], []
     for i in range(len(texts)):
@@ -139,7 +142,8 @@ def _failed_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words:
     for phrase in map(str.encode, BOILERPLATE):
         at = lower.find(phrase)
         while at >= 0:
-            boilerplate[np.searchsorted(bounds, at, "right") - 1] = True
+            line = np.searchsorted(bounds, at, "right") - 1
+            boilerplate[line] |= at + len(phrase) <= bounds[line + 1]
             at = lower.find(phrase, at + 1)
     return (count > 0) & (noisy | navigation | boilerplate | ~ended & (count < rules.short_line))
 
