@@ -2,6 +2,10 @@
 
 All functions take sequences as one array of classes with the offsets of the sequences, and step through many of them
 at a time, the longest first.
+
+Training cuts long sequences into segments and loses nothing by it. What a segment does to the chances of the states is a
+small matrix; products of these give the exact forward and backward chances at every cut, and from there all segments go
+on side by side.
 """
 
 from __future__ import annotations
@@ -10,8 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-WINDOW = 128
-TOGETHER = 2048
+SEGMENT = 1024
+SEQUENCES_TOGETHER = 2048
+TOKENS_TOGETHER = 1 << 18
 
 
 @dataclass
@@ -47,22 +52,18 @@ def _shares(values: np.ndarray, axis: int) -> np.ndarray:
     return values / values.sum(axis=axis, keepdims=True)
 
 
-def _side_by_side(offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Groups of sequences to step through together: their numbers, longest first, and how many go on at each step."""
-    lengths = np.diff(offsets)
-    order = np.argsort(-lengths, kind="stable")
-    order = order[:np.count_nonzero(lengths)]
-    groups = []
-    for at in range(0, len(order), TOGETHER):
-        group = order[at:at + TOGETHER]
-        groups.append((group, len(group) - np.searchsorted(lengths[group][::-1], np.arange(lengths[group[0]]), "right")))
-    return groups
+def _side_by_side(lengths: np.ndarray, weights: np.ndarray, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Groups of sequences of about the weight `most`: their numbers, longest first, and how many go on at each step."""
+    order = np.argsort(-lengths, kind="stable")[:np.count_nonzero(lengths)]
+    cuts = np.flatnonzero(np.diff(np.cumsum(weights[order]) // most)) + 1
+    return [(group, len(group) - np.searchsorted(lengths[group][::-1], np.arange(lengths[group[0]]), "right"))
+            for group in np.split(order, cuts) if len(group)]
 
 
 def log_likelihoods(model: HiddenMarkov, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """log10 of each sequence's probability, by the scaled forward recursion. Memory doesn't grow with the length."""
     out = np.zeros(len(offsets) - 1)
-    for group, active in _side_by_side(offsets):
+    for group, active in _side_by_side(np.diff(offsets), np.ones(len(out), int), SEQUENCES_TOGETHER):
         at, forward = offsets[group], None
         for step, n in enumerate(active):
             forward = np.tile(model.start, (n, 1)) if forward is None else forward[:n] @ model.transitions
@@ -73,36 +74,79 @@ def log_likelihoods(model: HiddenMarkov, classes: np.ndarray, offsets: np.ndarra
     return out
 
 
-def windows(offsets: np.ndarray) -> np.ndarray:
-    """Offsets of the sequences cut into windows of at most `WINDOW` steps."""
-    starts = [np.arange(a, b, WINDOW) for a, b in zip(offsets[:-1], offsets[1:])]
-    return np.concatenate([*starts, offsets[-1:]])
+def _transfers(model: HiddenMarkov, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each segment, the chances of its tokens and last state by its first state, up to a factor."""
+    states = len(model.start)
+    out = np.empty((len(starts), states, states))
+    for group, active in _side_by_side(lengths, lengths * states, TOKENS_TOGETHER):
+        now = np.tile(np.eye(states), (len(group), 1, 1))
+        for step, n in enumerate(active):
+            moved = now[:n] @ model.transitions if step else now[:n]
+            moved = moved * model.emissions[classes[starts[group[:n]] + step]][:, None, :]
+            now[:n] = moved / moved.max(axis=(1, 2), keepdims=True)
+        out[group] = now
+    return out
+
+
+def _at_cuts(model: HiddenMarkov, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+             first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward chances at the token before each segment, and backward ones at its last token.
+
+    Sequence i has the segments from `first[i]` to `first[i + 1]`. Before a sequence's first segment there is no token, and
+    the row has no meaning; at its last token all backward chances are 1.
+    """
+    states = len(model.start)
+    before, after = np.ones((2, len(starts), states))
+    pieces = np.diff(first)
+    cut = np.flatnonzero(np.repeat(pieces, pieces) > 1)
+    transfers = np.empty((len(starts), states, states))
+    transfers[cut] = _transfers(model, classes, starts[cut], lengths[cut])
+    for i in np.flatnonzero(pieces > 1):
+        forward = model.start
+        for segment in range(first[i] + 1, first[i + 1]):
+            forward = forward @ transfers[segment - 1]
+            before[segment] = forward / forward.sum()
+            forward = before[segment] @ model.transitions
+        for segment in range(first[i + 1] - 2, first[i] - 1, -1):
+            backward = model.transitions @ (transfers[segment + 1] @ after[segment + 1])
+            after[segment] = backward / backward.sum()
+    return before, after
 
 
 def expected_counts(model: HiddenMarkov, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Baum-Welch counts by state: a row per class, then a row per state left, then one for starts."""
     n_classes, states = model.emissions.shape
     counts = np.zeros((n_classes + states + 1, states))
-    for group, active in _side_by_side(offsets):
-        at = offsets[group]
+    pieces = -(-np.diff(offsets) // SEGMENT)
+    first = np.concatenate([[0], np.cumsum(pieces)])
+    of = np.repeat(np.arange(len(pieces)), pieces)
+    place = (np.arange(len(of)) - first[of]) * SEGMENT
+    starts, lengths = offsets[of] + place, np.minimum(offsets[of + 1] - offsets[of] - place, SEGMENT)
+    before, after_last = _at_cuts(model, classes, starts, lengths, first)
+    for group, active in _side_by_side(lengths, lengths, TOKENS_TOGETHER):
+        at, opens = starts[group], place[group] == 0
         forwards, scales = [], []
         for step, n in enumerate(active):
-            now = np.tile(model.start, (n, 1)) if step == 0 else forwards[-1][:n] @ model.transitions
+            now = forwards[-1][:n] @ model.transitions if step else np.where(opens[:, None], model.start,
+                                                                             before[group] @ model.transitions)
             now *= model.emissions[classes[at[:n] + step]]
             scales.append(now.sum(axis=1, keepdims=True))
             forwards.append(now / scales[-1])
         moves, posteriors, tokens = np.zeros((states, states)), [], []
-        after = np.ones((len(group), states))
+        last = np.array([forwards[length - 1][i] for i, length in enumerate(lengths[group])])
+        after = after_last[group] / (last * after_last[group]).sum(axis=1, keepdims=True)
         for step in range(len(active) - 1, -1, -1):
             n = active[step]
             posteriors.append(forwards[step] * after[:n])
             tokens.append(classes[at[:n] + step])
+            later = model.emissions[tokens[-1]] * after[:n] / scales[step]
             if step:
-                later = model.emissions[tokens[-1]] * after[:n] / scales[step]
                 moves += forwards[step - 1][:n].T @ later
                 after[:n] = later @ model.transitions.T
+            else:
+                moves += before[group[~opens]].T @ later[~opens]
         counts[n_classes:n_classes + states] += moves * model.transitions
-        counts[n_classes + states] += posteriors[-1].sum(axis=0)
+        counts[n_classes + states] += posteriors[-1][opens].sum(axis=0)
         posterior, token = np.concatenate(posteriors), np.concatenate(tokens)
         for state in range(states):
             counts[:n_classes, state] += np.bincount(token, posterior[:, state], n_classes)
