@@ -267,62 +267,3 @@ def realtime_executive_kpi(sales: DataFrame) -> DataFrame:
         "products_sold", "units_sold", "gross_sales", "total_discount", "total_tax", "total_revenue",
         "gross_profit", safe_div("gross_profit", "_net").alias("gross_margin"),
         safe_div("total_revenue", "total_orders").alias("average_order_value"))
-
-
-KPI_KEYS = ["sales_date", "region", "source_system"]
-KPI_SUMS = {"units_sold": "quantity", "gross_sales": "gross_sales", "total_discount": "discount",
-            "total_tax": "tax", "total_revenue": "total_amount", "gross_profit": "gross_profit",
-            "_net": "net_sales_before_tax"}
-KPI_DISTINCT = {"total_orders": "transaction_id", "unique_customers": "customer_id", "active_stores": "store_id",
-                "products_sold": "product_id"}
-
-
-def executive_kpi_deltas(added: DataFrame, removed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Signed changes to the daily executive KPIs when `removed` clean sale rows become `added` ones.
-
-    Returns (sum deltas per KPI key, with a row-count delta `_rows`; multiplicity deltas per KPI key,
-    measure and value). Both are additive, so a state of sums and value multiplicities can absorb them,
-    and a distinct count is the number of values whose multiplicity is positive.
-    """
-    signed = (added.select(*KPI_KEYS, *set(KPI_SUMS.values()) | set(KPI_DISTINCT.values()), F.lit(1).alias("_sign"))
-              .unionByName(removed.select(*KPI_KEYS, *set(KPI_SUMS.values()) | set(KPI_DISTINCT.values()),
-                                          F.lit(-1).alias("_sign"))))
-    # A sum over only NULLs is NULL, so each sum carries a signed count of its non-null values.
-    sums = signed.groupBy(*KPI_KEYS).agg(
-        F.sum("_sign").alias("_rows"),
-        *[F.sum(F.col(src) * F.col("_sign")).cast("long" if out == "units_sold" else "decimal(38,2)").alias(out)
-          for out, src in KPI_SUMS.items()],
-        *[F.sum(F.when(F.col(src).isNotNull(), F.col("_sign")).otherwise(0)).cast("long").alias(f"_nn{out}")
-          for out, src in KPI_SUMS.items()])
-    values = signed.select(*KPI_KEYS, "_sign", F.explode(F.array(*[
-        F.struct(F.lit(out).alias("measure"), F.col(src).alias("value")) for out, src in KPI_DISTINCT.items()]))
-        .alias("_m")).filter(F.col("_m.value").isNotNull())
-    counts = (values.groupBy(*KPI_KEYS, F.col("_m.measure").alias("measure"), F.col("_m.value").alias("value"))
-              .agg(F.sum("_sign").alias("n")))
-    return sums, counts
-
-
-def merge_kpi_state(sums_old: DataFrame, counts_old: DataFrame, sums_delta: DataFrame,
-                    counts_delta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add deltas to a KPI state; groups and values whose count drops to zero disappear."""
-    sums = (sums_old.unionByName(sums_delta).groupBy(*KPI_KEYS)
-            .agg(F.sum("_rows").alias("_rows"),
-                 *[F.sum(out).cast("long" if out == "units_sold" else "decimal(38,2)").alias(out)
-                   for out in KPI_SUMS],
-                 *[F.sum(f"_nn{out}").cast("long").alias(f"_nn{out}") for out in KPI_SUMS])
-            .filter(F.col("_rows") > 0))
-    counts = (counts_old.unionByName(counts_delta).groupBy(*KPI_KEYS, "measure", "value")
-              .agg(F.sum("n").alias("n")).filter(F.col("n") > 0))
-    return sums, counts
-
-
-def executive_kpi_from_state(sums: DataFrame, counts: DataFrame) -> DataFrame:
-    """The daily executive KPI rows of a state of sums and value multiplicities."""
-    distinct = counts.groupBy(*KPI_KEYS).pivot("measure", list(KPI_DISTINCT)).agg(F.count(F.lit(1)))
-    out = sums.join(distinct, [sums[k].eqNullSafe(distinct[k]) for k in KPI_KEYS], "left")
-    out = out.select(*[sums[k] for k in KPI_KEYS], *[F.coalesce(distinct[m], F.lit(0)).cast("long").alias(m)
-                                                     for m in KPI_DISTINCT],
-                     *[F.when(sums[f"_nn{c}"] > 0, sums[c]).alias(c) for c in KPI_SUMS])
-    return out.select(*KPI_KEYS, *KPI_DISTINCT, "units_sold", "gross_sales", "total_discount", "total_tax",
-                      "total_revenue", "gross_profit", safe_div("gross_profit", "_net").alias("gross_margin"),
-                      safe_div("total_revenue", "total_orders").alias("average_order_value"))

@@ -1,10 +1,8 @@
 """Keep one row per key: the greatest by an ordering.
 
-Implemented as `groupBy(keys).agg(max_by(row, ordering))` rather than a
-`row_number` window: the aggregate runs a partial step before the shuffle, so
-a key that holds a large share of the rows is reduced on every map task
-instead of being sorted whole inside one task. NULL keys group together, and a
-NULL inside the ordering struct sorts lowest.
+Implemented as the maximum of one struct, order columns first, rather than a `row_number` window: the aggregate runs a
+partial step before the shuffle, so a key that holds a large share of the rows is reduced on every map task instead of being
+sorted whole inside one task. NULL keys group together, and a NULL in the ordering sorts lowest.
 """
 
 from __future__ import annotations
@@ -15,18 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    payload: Sequence[str] | None = None) -> DataFrame:
-    """One row per distinct `keys`, the one greatest in `order` (compared left to right).
+    """One row per distinct `keys`, the one greatest in the columns `order`, then in all others that it keeps.
 
-    `order` entries are compared in turn; give every column that must break
-    ties, since rows equal in all of them are interchangeable. The result keeps
-    the `payload` columns (default: all columns) in their input order.
+    The result keeps the `payload` columns (default: all columns) in their input order.
     """
     payload = list(payload) if payload is not None else list(df.columns)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
-    row = F.struct(*[F.col(c) for c in payload if c not in keys])
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(row, ordering).alias("_latest")))
-    return picked.select(*[F.col(k) for k in keys], "_latest.*").select(*payload)
+    picked = df.groupBy(*keys).agg(latest_row(keys, order, payload).alias("_latest"))
+    return picked.select(*keys, "_latest.*").select(*payload)
+
+
+def latest_row(keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> Column:
+    """The aggregate behind `latest_per_key`: a struct of the non-key columns of the greatest row."""
+    return F.max(F.struct(*order, *[c for c in payload if c not in keys and c not in order]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.exprs import date_lit, days_between, is_true, safe_div, utc_date
@@ -45,8 +45,7 @@ def sales_clean_dedup(sales_raw: DataFrame) -> DataFrame:
     Ties on `ingestion_ts` go to the row greatest in the remaining columns.
     """
     valid = sales_raw.filter(F.col("quantity") > 0).select(*BASIC_COLUMNS)
-    order = ["ingestion_ts"] + [c for c in BASIC_COLUMNS if c not in ("transaction_id", "ingestion_ts")]
-    latest = latest_per_key(valid, ["transaction_id"], order)
+    latest = latest_per_key(valid, ["transaction_id"], ["ingestion_ts"])
     gross = _money(F.col("quantity") * F.col("unit_price"))
     return latest.select(
         "transaction_id", "transaction_ts", utc_date("transaction_ts").alias("transaction_date"), "store_id",
@@ -62,7 +61,7 @@ def enterprise_sales_clean(sales: DataFrame, customers: DataFrame, products: Dat
     No deduplication: repeated sales, repeated dimension ids and two returns
     of one sale all repeat the row.
     """
-    valid = sales.filter((F.col("quantity") > 0) & (F.col("unit_price") > 0)).select(*SALE_COLUMNS)
+    valid = sales.filter(is_valid_sale()).select(*SALE_COLUMNS)
     enriched = enrich_sales(valid, customers, products, stores)
     ret = returns.select(F.col("transaction_id").alias("_ret_tx"), F.col("return_reason").alias("return_reason"),
                          F.lit(True).alias("_ret"))
@@ -94,13 +93,16 @@ UNIFIED_ORDER = ["transaction_timestamp", "source_system", "source_record_id"]
 
 def latest_sale_versions(versions: DataFrame) -> DataFrame:
     """One version per transaction id: latest time, then source, then record id."""
-    order = UNIFIED_ORDER + [c for c in versions.columns if c not in UNIFIED_ORDER and c != "transaction_id"]
-    return latest_per_key(versions, ["transaction_id"], order)
+    return latest_per_key(versions, ["transaction_id"], UNIFIED_ORDER)
+
+
+def is_valid_sale() -> Column:
+    return (F.col("quantity") > 0) & (F.col("unit_price") > 0)
 
 
 def conform_unified(latest: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Validate the latest versions and add dimensions, profit and margin."""
-    valid = latest.filter((F.col("quantity") > 0) & (F.col("unit_price") > 0) & F.col("transaction_id").isNotNull())
+    valid = latest.filter(is_valid_sale() & F.col("transaction_id").isNotNull())
     enriched = enrich_sales(valid, customers, products, stores)
     gross = _money(F.col("quantity") * F.col("unit_price"))
     net = _money(gross - F.col("discount"))
@@ -126,6 +128,8 @@ def sales_unified_clean(sales: DataFrame, sales_events: DataFrame, customers: Da
 
 
 INVENTORY_STATUS_ORDER = ["event_timestamp", "event_id"]
+INVENTORY_EVENT_COLUMNS = ["store_id", "product_id", *INVENTORY_STATUS_ORDER, "current_stock", "warehouse_stock",
+                           "reorder_level", "change_reason"]
 
 
 def inventory_status(stock: F.Column, level: F.Column, labels=("STOCK_OUT", "UNDERSTOCK", "OVERSTOCK", "HEALTHY")):
@@ -138,9 +142,7 @@ def inventory_status(stock: F.Column, level: F.Column, labels=("STOCK_OUT", "UND
 
 def latest_inventory_events(inventory_events: DataFrame) -> DataFrame:
     """Latest event per (store, product) by event time, ties to the greatest event id; an unknown id is one id."""
-    return latest_per_key(inventory_events, ["store_id", "product_id"], INVENTORY_STATUS_ORDER,
-                          payload=["store_id", "product_id", "event_timestamp", "event_id", "current_stock",
-                                   "warehouse_stock", "reorder_level", "change_reason"])
+    return latest_per_key(inventory_events, ["store_id", "product_id"], INVENTORY_STATUS_ORDER, INVENTORY_EVENT_COLUMNS)
 
 
 def inventory_positions(snapshot: DataFrame, latest_events: DataFrame) -> DataFrame:
@@ -216,6 +218,9 @@ def returns_events_clean(return_events: DataFrame, customers: DataFrame, product
 BEHAVIOR_KEYS = ["customer_id", "customer_name", "gender", "age", "city", "state", "loyalty_tier"]
 
 
+BEHAVIOR_DISTINCT = {"session_count": "session_id", "unique_products_viewed": "product_id", "channel_count": "channel"}
+
+
 def customer_behavior_summary(customer_events: DataFrame, customers: DataFrame) -> DataFrame:
     """Funnel counts, sessions, channels and the latest channel and device per customer and tier.
 
@@ -223,25 +228,46 @@ def customer_behavior_summary(customer_events: DataFrame, customers: DataFrame)
     shared account that carries a large share of the events is combined on
     the map side.
     """
+    distinct = {out: F.countDistinct(c) for out, c in BEHAVIOR_DISTINCT.items()}
+    return _summarise_behavior(_behavior_events(customer_events, customers), F.lit(True), distinct)
+
+
+def streamed_behavior_summary(customer_events: DataFrame, customers: DataFrame) -> DataFrame:
+    """The same summary for a stream of events.
+
+    Streams have no distinct counts. Each value of a customer that hasn't occurred before becomes a row beside the events,
+    and these rows are counted.
+    """
+    events = _behavior_events(customer_events, customers)
+    values = F.explode(F.array(*[F.struct(F.lit(out).alias("measure"), F.col(c).alias("value"))
+                                 for out, c in BEHAVIOR_DISTINCT.items()]))
+    first = (events.select(*BEHAVIOR_KEYS, values.alias("_new")).select(*BEHAVIOR_KEYS, "_new.*")
+             .filter(F.col("value").isNotNull()).dropDuplicates().drop("value"))
+    distinct = {out: F.count_if(F.col("measure") == out) for out in BEHAVIOR_DISTINCT}
+    return _summarise_behavior(events.unionByName(first, True), F.col("measure").isNull(), distinct)
+
+
+def _behavior_events(customer_events: DataFrame, customers: DataFrame) -> DataFrame:
     events = customer_events.select(
         "customer_id", "customer_event_type", "channel", "device_type", "product_id", "session_id",
         F.col("loyalty_tier").alias("_event_tier"), "event_timestamp", "event_id")
     dim = customers.select(F.col("customer_id").alias("_cid"), "customer_name", "gender", "age", "city", "state",
                            F.col("loyalty_tier").alias("_dim_tier"))
     joined = events.join(dim, events["customer_id"] == dim["_cid"], "left").drop("_cid")
-    joined = joined.withColumn("loyalty_tier", F.coalesce("_event_tier", "_dim_tier"))
+    return joined.withColumn("loyalty_tier", F.coalesce("_event_tier", "_dim_tier")).drop("_event_tier", "_dim_tier")
+
+
+def _summarise_behavior(rows: DataFrame, is_event: Column, distinct: dict[str, Column]) -> DataFrame:
     et = F.col("customer_event_type")
-    latest = F.max_by(F.struct("channel", "device_type"), F.struct("event_timestamp", "event_id"))
-    agg = joined.groupBy(*BEHAVIOR_KEYS).agg(
-        F.count(F.lit(1)).alias("total_customer_events"),
+    latest = F.max_by(F.struct("channel", "device_type"), F.when(is_event, F.struct("event_timestamp", "event_id")))
+    agg = rows.groupBy(*BEHAVIOR_KEYS).agg(
+        F.count_if(is_event).alias("total_customer_events"),
         F.count_if(et == "LOGIN").alias("login_count"),
         F.count_if(et == "PRODUCT_VIEW").alias("product_view_count"),
         F.count_if(et == "ADD_TO_CART").alias("add_to_cart_count"),
         F.count_if(et == "REMOVE_FROM_CART").alias("remove_from_cart_count"),
         F.count_if(et == "CHECKOUT_STARTED").alias("checkout_started_count"),
-        F.countDistinct("session_id").alias("session_count"),
-        F.countDistinct("product_id").alias("unique_products_viewed"),
-        F.countDistinct("channel").alias("channel_count"),
+        *[measure.alias(out) for out, measure in distinct.items()],
         F.max("event_timestamp").alias("latest_customer_event_timestamp"),
         latest.alias("_latest"))
     return agg.select(

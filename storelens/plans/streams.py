@@ -55,31 +55,32 @@ def sales_events_stream_to_unified(spark: SparkSession, root: str) -> DataFrame:
     """Keep the unified clean sales current from the sales event stream; return it."""
     out, ckpt = _folders(spark, "sales_events_stream_to_unified")
     maintain.maintain_unified_sales(spark, root, out, ckpt)
-    return maintain.current_unified_sales(spark, out)
+    return _or_empty(maintain.current_unified_sales(spark, out), Sources(spark, root).sales_unified_clean)
 
 
 def streaming_executive_kpi(spark: SparkSession, root: str) -> DataFrame:
     """Keep the daily executive KPIs current from the sales event stream; return them."""
     out, ckpt = _folders(spark, "streaming_executive_kpi")
     maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True)
-    kpi = maintain.current_executive_kpi(spark, out)
-    return kpi.select(*gold.realtime_executive_kpi(maintain.current_unified_sales(spark, out).limit(0)).columns)
+    return _or_empty(maintain.current_executive_kpi(spark, out),
+                     gold.realtime_executive_kpi(Sources(spark, root).sales_unified_clean))
 
 
 def streaming_customer_behavior(spark: SparkSession, root: str) -> DataFrame:
     """Keep the customer behaviour summary current from the customer event stream."""
     out, ckpt = _folders(spark, "streaming_customer_behavior")
     maintain.maintain_customer_behavior(spark, root, out, ckpt)
-    summary = maintain.current_summary(spark, out)
-    if summary is not None:
-        return summary
-    no_events = read_bronze(spark, root, "customer_events_raw").limit(0)
-    return silver.customer_behavior_summary(no_events, read_bronze(spark, root, "customers_raw"))
+    return _or_empty(maintain.current_summary(spark, out), silver.customer_behavior_summary(
+        read_bronze(spark, root, "customer_events_raw"), read_bronze(spark, root, "customers_raw")))
 
 
 def streaming_inventory_position(spark: SparkSession, root: str) -> DataFrame:
     """Keep the latest stock positions current from the inventory event stream."""
     out, ckpt = _folders(spark, "streaming_inventory_position")
     maintain.maintain_inventory_position(spark, root, out, ckpt)
-    positions = maintain.current_inventory_position(spark, out)
-    return positions if positions is not None else Sources(spark, root).latest_inventory_position.limit(0)
+    return _or_empty(maintain.current_inventory_position(spark, out), Sources(spark, root).latest_inventory_position)
+
+
+def _or_empty(table: DataFrame | None, like: DataFrame) -> DataFrame:
+    """`table` with the columns of `like`, or no rows where the stream had no input."""
+    return like.limit(0) if table is None else table.select(*like.columns)

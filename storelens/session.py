@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Dates are taken in UTC, ANSI arithmetic is on,
 # the last of repeated JSON keys counts, and adaptive execution re-plans joins, skewed partitions and partition counts
-# at run time.
+# at run time. The state of streams may outgrow memory, so it is kept on disk.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -17,6 +17,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

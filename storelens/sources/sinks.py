@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -113,74 +113,14 @@ class VersionedTable:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.root}/v={version}")
 
 
-class BucketedVersions:
-    """A keyed table split into hash buckets, each bucket rewritten as a new version when it changes.
+def append_batch(df: DataFrame, table_root: str, batch_id: int, partition_by: Sequence[str] = (),
+                 sort_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows under `batch_id=<n>`; replaying the batch replaces the same folder.
 
-    Layout: `<root>/v=<n>/bucket=<b>/` holds version n of bucket b, and
-    `<root>/_manifest/v=<n>/` lists the buckets version n rewrote; a version
-    counts only once its manifest is written. The current table is, for each
-    bucket, the newest listed version. An upsert touching k of B buckets
-    rewrites about k/B of the table, and a replayed version overwrites its
-    own folders.
+    Rows sorted by `sort_by` let readers skip the files and row groups that can't hold what they look for.
     """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = 64):
-        """`buckets` applies to a new table; an existing table keeps the count it was created with."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        layout = f"{self.root}/_layout"
-        if exists(spark, f"{layout}/_SUCCESS"):
-            self.buckets = int(spark.read.parquet(layout).first()["buckets"])
-        else:
-            self.buckets = buckets
-
-    def bucket_of(self, col: str | None = None) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
-
-    def _latest_versions(self, before: int | None = None) -> dict[int, int]:
-        manifest = f"{self.root}/_manifest"
-        if not exists(self.spark, manifest):
-            return {}
-        done = {}
-        for name in list_dirs(self.spark, manifest):
-            if name.startswith("v=") and exists(self.spark, f"{manifest}/{name}/_SUCCESS"):
-                if before is None or int(name[2:]) < before:
-                    done[int(name[2:])] = f"{manifest}/{name}"
-        if not done:
-            return {}
-        # Newest listed version per bucket, aggregated in Spark: at most one row per bucket reaches the driver.
-        listed = self.spark.read.parquet(*done.values()).filter(F.col("version").isin(*done))
-        return {r.bucket: r.version for r in listed.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
-
-    def read(self, buckets: list[int] | None = None, schema=None, before: int | None = None) -> DataFrame | None:
-        """Current rows of `buckets` (all when None); None when nothing was committed.
-
-        `before` reads the table as it stood before version `before`, so a replayed version sees the same
-        input as its first attempt.
-        """
-        latest = self._latest_versions(before)
-        wanted = [b for b in (buckets if buckets is not None else latest) if b in latest]
-        paths = [f"{self.root}/v={latest[b]}/bucket={b}" for b in wanted]
-        paths = [p for p in paths if exists(self.spark, p)]
-        if not paths:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
-
-    def commit(self, df: DataFrame, version: int, buckets: list[int]) -> None:
-        """Write the full new contents of `buckets` (rows carry `_bucket`) as version `version`."""
-        if not exists(self.spark, f"{self.root}/_layout/_SUCCESS"):
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
-                f"{self.root}/_layout")
-        (df.withColumnRenamed("_bucket", "bucket").hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.root}/v={version}"))
-        listed = self.spark.createDataFrame([(version, b) for b in buckets], "version int, bucket int")
-        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifest/v={version}")
-
-
-def append_batch(df: DataFrame, table_root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows under `batch_id=<n>`; replaying the batch replaces the same folder."""
     df = df.hint("rebalance", *partition_by) if partition_by else df
+    df = df.sort(*sort_by) if sort_by else df
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table_root.rstrip('/')}/batch_id={batch_id}")
 
 
@@ -194,6 +134,20 @@ def read_batches(spark: SparkSession, table_root: str, schema=None) -> DataFrame
     return reader.parquet(table_root).drop("batch_id")
 
 
-def event_date(col: str) -> F.Column:
+def read_newest(spark: SparkSession, table_root: str, keys: Sequence[str | Column]) -> DataFrame | None:
+    """The current rows of a table of changes written by `append_batch`; None where it has no rows yet.
+
+    For each key these are the rows of the last batch that wrote any. Where the table has a column `removed`, rows in which it
+    is true only say that earlier ones are gone.
+    """
+    if not exists(spark, table_root):
+        return None
+    changes = spark.read.parquet(table_root)
+    newest = F.max("batch_id").over(Window.partitionBy(*keys))
+    rows = changes.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("batch_id", "_newest")
+    return rows.filter(~F.col("removed")).drop("removed") if "removed" in rows.columns else rows
+
+
+def event_date(col: str) -> Column:
     """UTC date of an instant, the partition column of event tables."""
     return F.to_date(F.col(col))

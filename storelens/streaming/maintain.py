@@ -1,45 +1,32 @@
 """Tables kept current by Structured Streaming over the bronze event tables.
 
-Each job streams one event table (new files as they land) and, per
-micro-batch, merges the batch into a versioned state table: the state
-version written for batch N is a pure function of version N-1 and batch N,
-so a batch replayed after a failure rewrites the same version. Ordering is by
-event time, never arrival, so late events and replays resolve exactly as the
-batch rebuild resolves them.
-
-- Unified sales: the latest version per transaction and the clean table
-  are kept in hash buckets of the transaction id; a batch rewrites only the
-  buckets it touches, as a new version.
-- Customer behaviour: events are appended to a log split by customer hash
-  bucket, and only the buckets a batch touches are recomputed and rewritten.
-- Inventory position: the state is the latest applied event per
-  (store, product), in product buckets; an older late event changes nothing.
+Each stream keeps what it knows of every key in Spark's own state store: the latest version of a sale, the latest stock event
+of a store and product, the counts of a customer and the values already counted. A micro-batch reads no earlier events. It
+appends the new rows of the keys that it touched to a table of changes, under its batch number, so a batch replayed after a
+failure replaces its own rows. The current table is, for each key, what the last batch with that key wrote.
+
+Ordering is by event time, never arrival, so late events and replays resolve as a rebuild from all events resolves them.
+State lasts as long as the stream, since a correction may come at any time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.exprs import is_true, utc_date
 from storelens.operators import gold, silver
-from storelens.operators.latest import latest_per_key
+from storelens.operators.latest import latest_row
 from storelens.sources.bronze import read_bronze, read_stream
 from storelens.sources.schemas import event_schema
-from storelens.sources.sinks import BucketedVersions, exists, materialize
-
-
-def default_buckets(spark: SparkSession) -> int:
-    """Bucket count of the upserted tables: the session's shuffle partitions, so buckets follow parallelism."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+from storelens.sources.sinks import append_batch, exists, materialize, read_newest
 
+POSITION_KEYS = ["store_id", "product_id"]
 
-def event_stream(spark: SparkSession, root: str, table: str, kind: str,
-                 files_per_batch: int | None = None) -> DataFrame:
-    return read_stream(spark, root, table, event_schema(kind), files_per_batch)
 
-
-def _run(df: DataFrame, handler, checkpoint: str, available_now: bool, timeout_s: float | None):
-    q = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(changes: DataFrame, handler, checkpoint: str, available_now: bool, timeout_s: float | None):
+    """Pass the keys that each micro-batch changed to `handler`."""
+    q = (changes.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(**({"availableNow": True} if available_now else {"processingTime": "30 seconds"})).start())
     if available_now:
         q.awaitTermination(timeout_s)
@@ -48,185 +35,113 @@ def _run(df: DataFrame, handler, checkpoint: str, available_now: bool, timeout_s
     return q
 
 
+def _day(date: str | Column) -> Column:
+    """The day that a sale is stored under; sales without a time share one long past."""
+    return F.coalesce(date, F.lit("1000-01-01").cast("date"))
+
+
 def maintain_unified_sales(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
-                           timeout_s: float | None = None, with_kpi: bool = False, buckets: int | None = None,
-                           files_per_batch: int | None = None):
-    """Keep the unified clean sales current from the sales event stream, upserting by transaction.
-
-    The latest version of every transaction (batch or streamed) is kept in
-    hash buckets of `transaction_id` (`out/_state/latest_versions`), and the
-    clean table in the same buckets (`out/sales_unified_clean`). Version 0
-    holds the batch sales. Each micro-batch reads only the buckets its events
-    touch, merges the events by the same latest-version order as the batch
-    rebuild, and rewrites those buckets as a new version, so the work per
-    batch grows with the buckets touched, not with the table.
-
-    With `with_kpi`, the daily executive KPIs are maintained incrementally:
-    the touched transactions' previous clean rows are subtracted and their
-    new rows added to a state of sums and value multiplicities bucketed by
-    day, and only the days they touch are rewritten. A late event updates the
-    day of its event time. Every read of earlier state is "as before this
-    version", so a replayed batch recomputes exactly what it wrote first.
+                           timeout_s: float | None = None, with_kpi: bool = False, files_per_batch: int | None = None):
+    """Keep the unified clean sales current from the batch sales and the sales event stream, upserting by transaction.
+
+    The state holds the latest version of each transaction and the days of all its versions. A batch writes the clean rows of
+    the transactions that it touched to `out/sales_unified_clean`, sorted by day, and takes them off their other days.
+
+    With `with_kpi`, the daily executive KPIs follow: only the days that a batch touched are read and counted again, so a sale
+    that is corrected late leaves the distinct counts of its old day and joins those of its new one.
     """
-    buckets = buckets or default_buckets(spark)
-    state = BucketedVersions(spark, f"{out}/_state/latest_versions", "transaction_id", buckets)
-    clean = BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets)
-    kpi_sums = BucketedVersions(spark, f"{out}/_state/kpi_sums", "sales_date", buckets)
-    kpi_counts = BucketedVersions(spark, f"{out}/_state/kpi_counts", "sales_date", buckets)
-    kpi = BucketedVersions(spark, f"{out}/realtime_executive_kpi", "sales_date", buckets)
-    sales = read_bronze(spark, root, "sales_raw_enterprise")
-    events_empty = read_bronze(spark, root, "sales_events_raw").limit(0)
-    customers = read_bronze(spark, root, "customers_raw")
-    products = read_bronze(spark, root, "products_raw")
-    stores = read_bronze(spark, root, "stores_raw")
-    schema = silver.unified_sales_versions(sales.limit(0), events_empty).schema
-
-    def update_kpi(version: int, touched: list[int], ids: DataFrame | None) -> None:
-        new_rows = clean.read(touched)
-        old_rows = clean.read(touched, before=version) if version > 0 else None
-        if old_rows is None:
-            old_rows = new_rows.limit(0)
-        if ids is not None:
-            new_rows = new_rows.join(ids, "transaction_id", "left_semi")
-            old_rows = old_rows.join(ids, "transaction_id", "left_semi")
-        d_sums, d_counts = gold.executive_kpi_deltas(new_rows, old_rows)
-        d_sums = materialize(d_sums.withColumn("_bucket", kpi_sums.bucket_of()), "kpi_sum_deltas")
-        d_counts = materialize(d_counts.withColumn("_bucket", kpi_counts.bucket_of()), "kpi_count_deltas")
-        days = sorted(r[0] for r in d_sums.select("_bucket").union(d_counts.select("_bucket")).distinct().collect())
-        if not days:
+    versions = silver.unified_sales_versions(
+        read_stream(spark, root, "sales_raw_enterprise"),
+        read_stream(spark, root, "sales_events_raw", event_schema("SALES"), files_per_batch))
+    customers, products, stores = (read_bronze(spark, root, t) for t in ("customers_raw", "products_raw", "stores_raw"))
+    latest = (versions.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+              .agg(latest_row(["transaction_id"], silver.UNIFIED_ORDER, versions.columns).alias("latest"),
+                   F.collect_set(_day(utc_date("transaction_timestamp"))).alias("days")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch.select("transaction_id", "latest.*", "days"), "changed_sales")
+        if changed.isEmpty():
             return
-        old_sums = kpi_sums.read(days, d_sums.drop("_bucket").schema, before=version).select(
-            *d_sums.drop("_bucket").columns)
-        old_counts = kpi_counts.read(days, d_counts.drop("_bucket").schema, before=version).select(
-            *d_counts.drop("_bucket").columns)
-        sums, counts = gold.merge_kpi_state(old_sums, old_counts, d_sums.drop("_bucket"), d_counts.drop("_bucket"))
-        kpi_sums.commit(sums.withColumn("_bucket", kpi_sums.bucket_of()), version, days)
-        kpi_counts.commit(counts.withColumn("_bucket", kpi_counts.bucket_of()), version, days)
-        rows = gold.executive_kpi_from_state(kpi_sums.read(days), kpi_counts.read(days))
-        kpi.commit(rows.withColumn("_bucket", kpi.bucket_of()), version, days)
-
-    def write_version(latest: DataFrame, version: int, touched: list[int], ids: DataFrame | None) -> None:
-        latest = materialize(latest.withColumn("_bucket", state.bucket_of()), "unified_sales_merge")
-        state.commit(latest, version, touched)
-        conformed = silver.conform_unified(latest.drop("_bucket"), customers, products, stores)
-        clean.commit(conformed.withColumn("_bucket", clean.bucket_of()), version, touched)
+        clean = silver.conform_unified(changed, customers, products, stores)
+        gone = changed.filter((F.size("days") > 1) | ~is_true(silver.is_valid_sale()))
+        rows = clean.withColumn("day", _day("sales_date")).withColumn("removed", F.lit(False)).unionByName(
+            gone.select("transaction_id", F.explode("days").alias("day"), F.lit(True).alias("removed")), True)
+        append_batch(rows, f"{out}/sales_unified_clean", batch_id, sort_by=["day", "transaction_id"])
         if with_kpi:
-            update_kpi(version, touched, ids)
+            # At most as many as the calendar has days.
+            days = [r[0] for r in changed.select(F.explode("days")).distinct().collect()]
+            kpi = gold.realtime_executive_kpi(_sales_rows(spark, out).filter(F.col("day").isin(days)))
+            # A day without sales is written as removed.
+            touched = changed.select(F.explode("days").alias("day"), F.lit(True).alias("removed")).distinct()
+            kpi = kpi.withColumn("day", _day("sales_date")).withColumn("removed", F.lit(False)).unionByName(touched, True)
+            append_batch(kpi, f"{out}/realtime_executive_kpi", batch_id)
 
-    # The mark comes last: a start that failed halfway has none and writes the whole of version 0 again.
-    started = f"{out}/_state/started"
-    if not exists(spark, f"{started}/_SUCCESS"):
-        write_version(silver.latest_sale_versions(silver.unified_sales_versions(sales, events_empty)), 0,
-                      list(range(buckets)), None)
-        spark.range(1).coalesce(1).write.mode("overwrite").parquet(started)
+    return _run(latest, handle, checkpoint, available_now, timeout_s)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        events = silver.unified_sales_versions(sales.limit(0), batch).withColumn("_bucket", state.bucket_of())
-        touched = sorted(r[0] for r in events.select("_bucket").distinct().collect())
-        if not touched:
-            return
-        old = state.read(touched, schema, before=version)
-        merged = silver.latest_sale_versions(old.select(*schema.names).unionByName(events.drop("_bucket")))
-        write_version(merged, version, touched, events.select("transaction_id").distinct())
 
-    return _run(event_stream(spark, root, "sales_events_raw", "SALES", files_per_batch), handle, checkpoint,
-                available_now, timeout_s)
+def _sales_rows(spark: SparkSession, out: str) -> DataFrame | None:
+    return read_newest(spark, f"{out}/sales_unified_clean", ["day", "transaction_id"])
 
 
-def current_unified_sales(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
-    """The stream-maintained unified clean sales (current version of every bucket)."""
-    found = BucketedVersions(spark, f"{out}/sales_unified_clean", "transaction_id", buckets).read()
-    return found.drop("bucket") if found is not None else None
+def current_unified_sales(spark: SparkSession, out: str) -> DataFrame | None:
+    """The stream-maintained unified clean sales; None before the first sale."""
+    rows = _sales_rows(spark, out)
+    return rows.drop("day") if rows is not None else None
 
 
-def current_executive_kpi(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
-    """The stream-maintained daily executive KPIs (current version of every day bucket)."""
-    found = BucketedVersions(spark, f"{out}/realtime_executive_kpi", "sales_date", buckets).read()
-    return found.drop("bucket") if found is not None else None
+def current_executive_kpi(spark: SparkSession, out: str) -> DataFrame | None:
+    """The stream-maintained daily executive KPIs; None before the first sale."""
+    rows = read_newest(spark, f"{out}/realtime_executive_kpi", ["day"])
+    return rows.drop("day") if rows is not None else None
 
 
 def maintain_customer_behavior(spark: SparkSession, root: str, out: str, checkpoint: str,
                                available_now: bool = True, timeout_s: float | None = None,
-                               files_per_batch: int | None = None, buckets: int | None = None):
-    """Keep the customer behaviour summary current; only the customer buckets a batch touches are recomputed.
-
-    Events are appended to a log split by a hash of `customer_id`
-    (`out/_state/customer_events/batch_id=<n>/bucket=<b>`), so a batch reads
-    the history of its own buckets only, and the summary is kept as bucketed
-    versions. Exact distinct counts need each customer's history, so a bucket
-    is recomputed whole from its log.
+                               files_per_batch: int | None = None):
+    """Keep the customer behaviour summary current in `out/customer_behavior_summary`.
+
+    The distinct counts are exact: the state remembers each customer's sessions, products and channels as rows of their own,
+    so those of an account with very many events spread over all tasks.
     """
-    customers = read_bronze(spark, root, "customers_raw")
-    log_root = f"{out}/_state/customer_events"
-    summary = BucketedVersions(spark, f"{out}/customer_behavior_summary", "customer_id",
-                               buckets or default_buckets(spark))
-    schema = event_schema("CUSTOMER")
+    events = read_stream(spark, root, "customer_events_raw", event_schema("CUSTOMER"), files_per_batch)
+    summary = silver.streamed_behavior_summary(events, read_bronze(spark, root, "customers_raw"))
+    return _run(summary, lambda batch, batch_id: append_batch(batch, f"{out}/customer_behavior_summary", batch_id),
+                checkpoint, available_now, timeout_s)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("bucket", summary.bucket_of())
-        touched = sorted(r[0] for r in tagged.select("bucket").distinct().collect())
-        if not touched:
-            return
-        tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_root}/batch_id={batch_id}")
-        # One glob per touched bucket; each matches at least this batch's folder.
-        history = spark.read.schema(schema).parquet(*[f"{log_root}/batch_id=*/bucket={b}" for b in touched])
-        fresh = silver.customer_behavior_summary(history, customers)
-        summary.commit(fresh.withColumn("_bucket", summary.bucket_of()), batch_id, touched)
 
-    return _run(event_stream(spark, root, "customer_events_raw", "CUSTOMER", files_per_batch), handle, checkpoint,
-                available_now, timeout_s)
+def current_summary(spark: SparkSession, out: str) -> DataFrame | None:
+    """The stream-maintained customer behaviour summary; None before the first event."""
+    return read_newest(spark, f"{out}/customer_behavior_summary", silver.BEHAVIOR_KEYS)
 
 
 def maintain_inventory_position(spark: SparkSession, root: str, out: str, checkpoint: str,
                                 available_now: bool = True, timeout_s: float | None = None,
-                                files_per_batch: int | None = None, buckets: int | None = None):
-    """Keep the latest stock positions current; only the product buckets a batch touches are rewritten.
+                                files_per_batch: int | None = None):
+    """Keep the latest stock positions current in `out/latest_inventory_position`.
 
-    Version 0 holds the snapshot. Each batch updates the latest event per (store, product) in its buckets and lays it
-    over their snapshot rows. A version counts once it is complete, so readers never see half of it.
+    The snapshot's positions come first, once, as batch -1. The state holds the latest event of each store and product, so an
+    older late event changes nothing.
     """
-    buckets = buckets or default_buckets(spark)
-    inventory = read_bronze(spark, root, "inventory_raw_enterprise")
-    products = read_bronze(spark, root, "products_raw")
-    stores = read_bronze(spark, root, "stores_raw")
-    no_events = silver.latest_inventory_events(read_bronze(spark, root, "inventory_events_raw").limit(0))
-    state = BucketedVersions(spark, f"{out}/_state/inventory_latest", "product_id", buckets)
-    positions = BucketedVersions(spark, f"{out}/latest_inventory_position", "product_id", buckets)
-
-    def write_positions(snapshot: DataFrame, latest: DataFrame, version: int, touched: list[int]) -> None:
-        rows = silver.classify_positions(silver.inventory_positions(snapshot, latest), products, stores)
-        positions.commit(rows.withColumn("_bucket", positions.bucket_of()), version, touched)
-
-    started = f"{out}/_state/started"
-    if not exists(spark, f"{started}/_SUCCESS"):
-        write_positions(inventory, no_events, 0, list(range(positions.buckets)))
-        spark.range(1).coalesce(1).write.mode("overwrite").parquet(started)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        fresh = silver.latest_inventory_events(batch)
-        touched = sorted(r[0] for r in fresh.select(state.bucket_of()).distinct().collect())
-        if not touched:
-            return
-        old = state.read(touched, no_events.schema, before=version).select(*no_events.columns)
-        merged = latest_per_key(old.unionByName(fresh), ["store_id", "product_id"], silver.INVENTORY_STATUS_ORDER)
-        state.commit(merged.withColumn("_bucket", state.bucket_of()), version, touched)
-        write_positions(inventory.filter(positions.bucket_of().isin(touched)),
-                        state.read(touched).select(*no_events.columns), version, touched)
-
-    return _run(event_stream(spark, root, "inventory_events_raw", "INVENTORY", files_per_batch), handle,
+    snapshot, products, stores = (read_bronze(spark, root, t) for t in ("inventory_raw_enterprise", "products_raw", "stores_raw"))
+    events = read_stream(spark, root, "inventory_events_raw", event_schema("INVENTORY"), files_per_batch)
+    payload = silver.INVENTORY_EVENT_COLUMNS
+    latest = events.groupBy(*POSITION_KEYS).agg(latest_row(POSITION_KEYS, silver.INVENTORY_STATUS_ORDER, payload).alias("latest"))
+    table = f"{out}/latest_inventory_position"
+
+    def write(snapshot: DataFrame, latest_events: DataFrame, batch_id: int) -> None:
+        rows = silver.classify_positions(silver.inventory_positions(snapshot, latest_events), products, stores)
+        append_batch(rows, table, batch_id)
+
+    if not exists(spark, f"{table}/batch_id=-1/_SUCCESS"):
+        write(snapshot, spark.createDataFrame([], event_schema("INVENTORY")).select(*payload), -1)
+    return _run(latest, lambda batch, batch_id: write(snapshot.limit(0), batch.select(*POSITION_KEYS, "latest.*"), batch_id),
                 checkpoint, available_now, timeout_s)
 
 
-def current_inventory_position(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
-    """The stream-maintained stock positions (current version of every bucket)."""
-    found = BucketedVersions(spark, f"{out}/latest_inventory_position", "product_id", buckets).read()
-    return found.drop("bucket") if found is not None else None
-
-
-def current_summary(spark: SparkSession, out: str, buckets: int | None = None) -> DataFrame | None:
-    """The stream-maintained customer behaviour summary (current version of every bucket)."""
-    found = BucketedVersions(spark, f"{out}/customer_behavior_summary", "customer_id", buckets).read()
-    return found.drop("bucket") if found is not None else None
+def current_inventory_position(spark: SparkSession, out: str) -> DataFrame | None:
+    """The stream-maintained stock positions; None where there are none.
 
+    An event for an unknown store or product replaces no row of the snapshot.
+    """
+    unknown = F.col("store_id").isNull() | F.col("product_id").isNull()
+    return read_newest(spark, f"{out}/latest_inventory_position", [*POSITION_KEYS, F.when(unknown, F.col("source_system"))])

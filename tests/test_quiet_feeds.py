@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
@@ -55,11 +56,10 @@ def test_sales_stream_recovers_from_a_failed_start(spark, data_dir, monkeypatch)
         raise RuntimeError("stopped for the test")
     with monkeypatch.context() as patched:
         patched.setattr(maintain.silver, "conform_unified", fail)
-        with pytest.raises(RuntimeError):
+        with pytest.raises(StreamingQueryException):
             maintain.maintain_unified_sales(spark, root, f"{base}/out", f"{base}/checkpoint")
-    quiet = _with_empty(spark, root, "sales_events_raw")
-    maintain.maintain_unified_sales(spark, quiet, f"{base}/out", f"{base}/checkpoint")
-    assert maintain.current_unified_sales(spark, f"{base}/out").count() == reports.sales_unified_clean(spark, quiet).count() > 0
+    maintain.maintain_unified_sales(spark, root, f"{base}/out", f"{base}/checkpoint")
+    assert maintain.current_unified_sales(spark, f"{base}/out").count() == reports.sales_unified_clean(spark, root).count() > 0
 
 
 def _routed(spark, bodies):

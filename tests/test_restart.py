@@ -73,12 +73,16 @@ def test_malformed_csv_leaves_old_table(spark, data_dir):
     assert os.path.isdir(f"{out}/sales_events_raw")
 
 
-def test_bucket_count_survives_restart(spark, data_dir):
+def test_sales_stream_restarts_with_other_parallelism(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    base = _fresh("buckets")
+    base = _fresh("restart")
     out, ckpt = f"{base}/tables", f"{base}/checkpoint"
-    maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True, buckets=4)
-    first = sorted(maintain.current_unified_sales(spark, out).collect())
-    maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True, buckets=16)
-    assert sorted(maintain.current_unified_sales(spark, out).collect()) == first
-    assert spark.read.parquet(f"{out}/_state/latest_versions/_layout").first()["buckets"] == 4
+    maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True)
+    first = sorted(maintain.current_executive_kpi(spark, out).collect(), key=repr)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        maintain.maintain_unified_sales(spark, root, out, ckpt, with_kpi=True)
+        assert sorted(maintain.current_executive_kpi(spark, out).collect(), key=repr) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
