@@ -94,9 +94,13 @@ def train_and_score(train: DataFrame, features: Sequence[str], holdout_fraction:
     """Fit on the non-holdout rows; return the model and every row with `is_holdout` and its probability."""
     flagged = train.withColumn("is_holdout", holdout_flag(holdout_fraction) if holdout_fraction else F.lit(False))
     model = fit_churn_model(flagged.filter(~F.col("is_holdout")), features, max_iter)
-    scored = churn_probability(model, flagged, features)
-    return model, scored.select("customer_id", F.col(LABEL).cast("int").alias(LABEL), "is_holdout",
-                                "churn_probability")
+    return model, score_rows(model, flagged, features)
+
+
+def score_rows(model: PipelineModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Labelled rows with `is_holdout`, reduced to customer, label, that flag and the model's churn probability."""
+    return churn_probability(model, rows, features).select(
+        "customer_id", F.col(LABEL).cast("int").alias(LABEL), "is_holdout", "churn_probability")
 
 
 def _confusion(p: Column, y: Column, t: float) -> list[Column]:
@@ -107,26 +111,32 @@ def _confusion(p: Column, y: Column, t: float) -> list[Column]:
 
 def evaluate_churn_model(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Precision, recall, accuracy, F1, log loss and exact ROC AUC over the holdout rows."""
-    hold = scored.filter(F.col("is_holdout"))
+    return measure_scores(scored.filter("is_holdout"), threshold).select(
+        "precision", "recall", "accuracy", "f1_score", "log_loss", "roc_auc")
+
+
+def measure_scores(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The same measures over all rows of `scored`, with their number, the churned among them and the mean probability."""
     p, y = F.col("churn_probability"), F.col(LABEL)
     tp, fp, tn, fn = _confusion(p, y, threshold)
     clipped = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
     loss = -(y * F.log(clipped) + (1 - y) * F.log(1 - clipped))
-    agg = hold.agg(tp.alias("tp"), fp.alias("fp"), tn.alias("tn"), fn.alias("fn"), F.avg(loss).alias("log_loss"),
-                   F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
+    agg = scored.agg(tp.alias("tp"), fp.alias("fp"), tn.alias("tn"), fn.alias("fn"), F.avg(loss).alias("log_loss"),
+                   F.count_if(y == 1).alias("churned_customers"), F.count_if(y == 0).alias("_neg"),
+                     F.count("*").alias("customers"), F.avg(p).alias("mean_churn_probability"))
     # Exact area: numBins=0 keeps every distinct score (tied scores form one ROC step, counting half).
-    pos_neg = agg.select("_pos", "_neg").first()
+    pos_neg = agg.select("churned_customers", "_neg").first()
     auc = None
     if pos_neg and pos_neg[0] and pos_neg[1]:
         auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="_y",
                                             metricName="areaUnderROC", numBins=0).evaluate(
-            hold.select(F.col("churn_probability"), y.cast("double").alias("_y")))
+            scored.select(F.col("churn_probability"), y.cast("double").alias("_y")))
     div = F.try_divide
     precision = div(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double"))
     recall = div(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double"))
     total = (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).cast("double")
     f1 = div(2 * precision * recall, precision + recall)
-    return agg.select(precision.alias("precision"), recall.alias("recall"),
+    return agg.select("customers", "churned_customers", "mean_churn_probability", precision.alias("precision"), recall.alias("recall"),
                       div((F.col("tp") + F.col("tn")).cast("double"), total).alias("accuracy"),
                       f1.alias("f1_score"), F.col("log_loss"), F.lit(auc).cast("double").alias("roc_auc"))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,10 +160,6 @@ def churn_model_refresh(spark: SparkSession, root: str, out: str | None = None,
     return run.report()
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
 def demand_forecast_refresh(spark: SparkSession, root: str, out: str | None = None, holidays=None) -> DataFrame:
     """Dense series, per-product models (stored), 14-day forecasts, the stock-risk dashboard and its checks."""
     src = Sources(spark, root)

@@ -158,7 +158,7 @@ def test_recency_deciles_within_rank_error(spark, data_dir):
 
 def test_holdout_metrics_match_brute_force(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    _, scored, _ = models.fit_point_in_time(spark, root)
+    scored = models.train_churn_model(spark, root)
     hold = [(r.churn_label, r.churn_probability) for r in scored.filter("is_holdout").collect()]
     pos = [p for y, p in hold if y == 1]
     neg = [p for y, p in hold if y == 0]

@@ -113,11 +113,37 @@ def test_a_sale_goes_to_its_best_campaign(spark):
 def test_saved_churn_model_scores_without_fitting(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     path = tempfile.mkdtemp(prefix="run-model-", dir="/tmp") + "/churn"
-    models.save_churn_model(spark, root, path)
-    fitted = {r.customer_id: r.churn_probability for r in spark.read.parquet(f"{path}/scored").collect() if r.customer_id}
+    fitted = {r.customer_id: r.churn_probability for r in models.train_churn_model(spark, root, path).collect() if r.customer_id}
     scores = {r.customer_id: r.churn_probability for r in models.score_saved_churn_model(spark, root, path, "2026-03-31").collect()}
     assert scores.keys() == fitted.keys() and all(abs(scores[c] - fitted[c]) < 1e-9 for c in scores)
-    assert models.evaluate_saved_churn_model(spark, path).count() == 1
+    # Reports on the saved model need no tables.
+    first, second = (models.evaluate_churn_model(spark, "/nowhere", path).first() for _ in range(2))
+    assert first == second and first.roc_auc > 0.5
+    assert models.churn_confusion_matrix(spark, "/nowhere", path=path).count() == 2
+
+
+def test_basic_model_learns_its_rule(spark, data_dir):
+    path = tempfile.mkdtemp(prefix="run-model-", dir="/tmp") + "/basic"
+    root = os.path.join(data_dir, "sf0.01")
+    rows = models.train_basic_churn_model(spark, root, path).collect()
+    right = sum((r.churn_probability >= 0.5) == (r.churn_label == 1) for r in rows)
+    assert right > 0.9 * len(rows)
+    fitted = {r.customer_id: r.churn_probability for r in rows}
+    for r in models.predict_churn(spark, root, path=path).collect():
+        assert r.churn_probability == pytest.approx(fitted[r.customer_id])
+        assert r.predicted_churn_label == int(r.churn_probability >= 0.5)
+
+
+def test_drift_of_a_saved_model(spark, data_dir):
+    path = tempfile.mkdtemp(prefix="run-model-", dir="/tmp") + "/drift"
+    dates = ["2025-12-31", "2026-03-31", "2031-01-01"]
+    rows = models.churn_model_drift(spark, os.path.join(data_dir, "sf0.01"), dates, path).orderBy("observation_date").collect()
+    assert [str(r.observation_date) for r in rows] == dates
+    for r, date in zip(rows, dates):
+        scored = spark.read.parquet(f"{path}/scores/{date}").collect()
+        assert (r.customers, r.churned_customers) == (len(scored), sum(s.churn_label for s in scored))
+    assert rows[0].roc_auc > 0.5 and 0 < rows[1].mean_churn_probability < 1
+    assert tuple(rows[2])[1:] == (0, 0, None, None, None, None, None)
 
 
 def test_holidays_reach_the_forecast(spark):
