@@ -200,6 +200,22 @@ def lift_of_pairs(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     return _lift(common, baskets)
 
 
+def customer_recommendations(recommended: DataFrame, baskets: DataFrame, k: int = 5) -> DataFrame:
+    """For each customer the `k` best products that they haven't bought, by what buyers of the same products bought.
+
+    `recommended` has `product_recommendations`, `baskets` one row per customer and product. A product's score adds up the
+    common customers of each purchase that recommends it; ties go to the smaller product id.
+    """
+    pairs = lift_of_pairs(recommended, baskets).select("product_id", "recommended_product_id", "common_customers")
+    bought = baskets.select("customer_id", F.col("product_id").alias("recommended_product_id"))
+    scores = (baskets.join(pairs, "product_id").groupBy("customer_id", "recommended_product_id")
+              .agg(F.sum("common_customers").alias("score"))
+              .join(bought, ["customer_id", "recommended_product_id"], "left_anti"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "recommended_product_id")
+    return scores.withColumn("recommendation_rank", F.row_number().over(order)).filter(F.col("recommendation_rank") <= k).select(
+        "customer_id", "recommendation_rank", "recommended_product_id", "score")
+
+
 def _lift(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     """Customer counts and lift of counted pairs."""
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -24,6 +24,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return picked.select(*keys, "_latest.*").select(*payload)
 
 
+def ordered_row(keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> Column:
+    """The non-key columns of a row as a struct that compares by `order` first."""
+    return F.struct(*order, *[c for c in payload if c not in keys and c not in order])
+
+
 def latest_row(keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> Column:
-    """The aggregate behind `latest_per_key`: a struct of the non-key columns of the greatest row."""
-    return F.max(F.struct(*order, *[c for c in payload if c not in keys and c not in order]))
+    """The aggregate behind `latest_per_key`: the greatest row of a group as a struct."""
+    return F.max(ordered_row(keys, order, payload))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens import DEFAULT_AS_OF
-from storelens.operators import enterprise, features, gold, quality
+from storelens.operators import enterprise, features, gold, planning, quality
 from storelens.plans.tables import Sources
 from storelens.sources.sinks import materialize
 
@@ -207,7 +207,32 @@ def basket_lift(spark: SparkSession, root: str) -> DataFrame:
     return features.basket_lift(esc, baskets=materialize(features.purchase_baskets(esc), "purchase_baskets"))
 
 
+def customer_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Five products for each customer that buyers of the same products bought and they haven't."""
+    esc = Sources(spark, root).enterprise_sales_clean
+    named = materialize(features.purchase_baskets(esc, features.RECOMMENDATION_ATTRS), "purchase_baskets")
+    recommended = materialize(features.product_recommendations(esc, baskets=named), "recommendations")
+    return features.customer_recommendations(recommended, materialize(features.purchase_baskets(named), "customer_products"), k)
+
+
+def restocking_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers and supplier orders that bring every understocked store to its target stock."""
+    return planning.restocking_plan(Sources(spark, root).latest_inventory_position)
+
+
+def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue of each campaign against the equally long period before it."""
+    src = Sources(spark, root)
+    return planning.promotion_uplift(src.promotion_events_clean, materialize(src.sales_unified_clean, "sales_unified_clean"))
+
+
 # Data quality and reconciliation.
+def sales_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that stand in the batch and the streamed sales feed, and the fields on which these disagree."""
+    src = Sources(spark, root)
+    return planning.sales_feed_reconciliation(src.sales, src.sales_events)
+
+
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row of bronze row counts."""
     src = Sources(spark, root)
