@@ -5,11 +5,14 @@ the candidates' singular value decomposition are worked out first; by the Cauchy
 than the product of the remaining lengths. Only candidates that can still enter a query's best `k` are multiplied in full,
 and a query is done once even the longest candidate left is too short.
 
-Queries and candidates meet in tasks of bounded size: a block of queries with a share of the candidate blocks.
+Queries and candidates meet in tasks of bounded size: a group of queries with a share of the candidate blocks. The longest
+candidates go first. Their scores tell how long a candidate must be to matter to each query, so queries of like needs form
+groups, and a group is sent only the blocks that can still change its result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,25 +30,40 @@ LEADING = 16
 EXACT = 2.0 ** 53
 
 
-def _pack(batches: Iterator[pa.RecordBatch], rows: int, dimension: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of vectors in the order of the rows: ids and components as bytes, shorter vectors filled up with zeros."""
+def _filled(vector: pa.Scalar, dimension: int) -> np.ndarray:
+    """Components of a vector, with zeros for those that it lacks."""
+    values = vector.values.to_numpy()
+    return np.pad(values, (0, dimension - len(values)))
+
+
+def _pack(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of vectors in the order of the rows: ids and components as bytes, and the length of the first vector."""
     ids, vectors = [], []
 
     def block() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([np.array(ids, np.int64).tobytes()]),
-                                           pa.array([np.array(vectors, np.float64).tobytes()])], ["ids", "vectors"])
+                                           pa.array([np.array(vectors, np.float64).tobytes()]),
+                                           pa.array([float(np.linalg.norm(vectors[0]))])], ["ids", "vectors", "length"])
     for batch in batches:
         for key, vector in zip(batch.column("id").to_pylist(), batch.column("vector")):
-            values = vector.values.to_numpy()
             ids.append(key)
-            vectors.append(np.pad(values, (0, dimension - len(values))))
-            if len(ids) == rows:
+            vectors.append(_filled(vector, dimension))
+            if len(ids) == BLOCK:
                 yield block()
                 ids, vectors = [], []
     if ids:
         yield block()
 
 
+def _pack_queries(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[pa.RecordBatch]:
+    """Queries in the form of blocks of one vector."""
+    for batch in batches:
+        ids = [np.int64(key).tobytes() for key in batch.column("id").to_pylist()]
+        vectors = [_filled(vector, dimension).tobytes() for vector in batch.column("vector")]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(vectors, pa.binary()), batch.column("queries"),
+                                          batch.column("low")], ["ids", "vectors", "queries", "low"])
+
+
 def _products(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[pa.RecordBatch]:
     """Sums of the products of every two components over the vectors of a task."""
     total = np.zeros((dimension, dimension))
@@ -72,33 +90,54 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col:
                        .filter(F.col("id").isNotNull() & F.forall("vector", finite))
                        .withColumn("length", F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), "vectors")
     dimension = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0] or 1
-    pack = lambda n: lambda batches: _pack(batches, n, dimension)
-    packed = "ids binary, vectors binary"
     blocks = materialize(
         rows.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id")
-        .select("id", "vector").mapInArrow(pack(BLOCK), packed).withColumn("block", F.monotonically_increasing_id()), "blocks")
+        .select("id", "vector").mapInArrow(lambda batches: _pack(batches, dimension), "ids binary, vectors binary, length double")
+        .withColumn("block", F.monotonically_increasing_id()), "blocks")
     sums = blocks.mapInArrow(lambda batches: _products(batches, dimension), "i long, j long, total double")
     gram = np.zeros((dimension, dimension))
     for i, j, total in sums.groupBy("i", "j").agg(F.sum("total")).collect():
         gram[i, j] = total
     directions = np.linalg.eigh(gram)[1][:, ::-1].copy()
 
-    # A row for each query, in as many groups as there are blocks of `QUERIES`; candidates go to every group in blocks.
     n_rows, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    shares, groups = (max(1, -(-n // size)) for n, size in ((n_rows, SHARE), (n_queries, QUERIES)))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = rows.filter("is_query").select("id", "vector").mapInArrow(pack(1), packed)
-    tasks = (asked.select(F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int").alias("queries"), every(shares).alias("share"),
-                          F.lit(True).alias("asks"), "ids", "vectors")
-             .unionByName(blocks.select(every(groups).alias("queries"), F.pmod(F.xxhash64("block"), F.lit(shares)).cast("int")
-                                        .alias("share"), F.lit(False).alias("asks"), "ids", "vectors")))
-    found = tasks.groupBy("queries", "share").applyInPandas(
-        lambda group: _search(group, directions, k), "query_id long, id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    groups = max(1, -(-n_queries // QUERIES))
+    asked = rows.filter("is_query").select("id", "length", "vector")
+    longest = materialize(blocks.orderBy("block").limit(SHARE // BLOCK), "longest")
+    of_group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
+    first = materialize(_meet(asked.withColumn("queries", of_group).withColumn("low", F.lit(None).cast("long")), longest,
+                              F.sequence(F.lit(0), F.lit(groups - 1)), 1, dimension, directions, k), "first_scores")
+
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    ranked = first.withColumn("rank", F.row_number().over(order))
+    low = ranked.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("low"))
+    # A query with a positive least score has no use for candidates shorter than this; the others can use any.
+    needed = F.when(F.col("low") > 0, F.col("low") / F.sqrt("length") * (1 - 1e-9)).otherwise(-1.0)
+    grouped = materialize(asked.join(low, "id", "left").withColumn("needed", needed).repartitionByRange(groups, "needed", "id")
+                          .withColumn("queries", F.spark_partition_id()), "queries")
+    least = dict(grouped.groupBy("queries").agg(F.min("needed")).collect())
+    needs = F.lit([least.get(group, math.inf) for group in range(max(least, default=0) + 1)])
+    useful = F.filter(F.sequence(F.lit(0), F.size(needs) - 1), lambda group: F.get(needs, group) <= F.col("length"))
+    rest = blocks.join(longest.select("block"), "block", "left_anti")
+    later = _meet(grouped, rest, useful, max(1, -(-n_rows // SHARE)), dimension, directions, k)
+    return (first.unionByName(later).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
 
 
+def _meet(asked: DataFrame, blocks: DataFrame, groups: Column, shares: int, dimension: int, directions: np.ndarray,
+          k: int) -> DataFrame:
+    """The best `k` of each share of `blocks` for every query, where `groups` lists the query groups that a block is sent to."""
+    asks = asked.select("id", "vector", "queries", "low").mapInArrow(
+        lambda batches: _pack_queries(batches, dimension), "ids binary, vectors binary, queries int, low long")
+    tasks = (asks.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), F.lit(True).alias("asks"),
+                         "ids", "vectors", "low")
+             .unionByName(blocks.select(F.explode(groups).alias("queries"), F.pmod(F.xxhash64("block"), F.lit(shares)).cast("int")
+                                        .alias("share"), F.lit(False).alias("asks"), "ids", "vectors",
+                                        F.lit(None).cast("long").alias("low"))))
+    return tasks.groupBy("queries", "share").applyInPandas(
+        lambda group: _search(group, directions, k), "query_id long, id long, score long")
+
+
 def _search(group: pd.DataFrame, directions: np.ndarray, k: int) -> pd.DataFrame:
     """The best `k` of a share of the candidates for each query of a block."""
     dimension = len(directions)
@@ -117,7 +156,7 @@ def _search(group: pd.DataFrame, directions: np.ndarray, k: int) -> pd.DataFrame
     exact = (query_lengths.max(initial=0) * lengths.max(initial=0) < EXACT)
 
     top = np.empty((3, 0), np.int64)  # query's place, score, candidate's place; by query, best first
-    least = np.full(len(queries), -np.inf)
+    least = group.loc[group["asks"], "low"].astype(float).fillna(-np.inf).to_numpy()
     for at in range(0, len(ids), BLOCK):
         part = slice(at, at + BLOCK)
         open_ = np.flatnonzero(query_lengths * lengths[at] + slack >= least)
@@ -139,7 +178,7 @@ def _search(group: pd.DataFrame, directions: np.ndarray, k: int) -> pd.DataFrame
         top = top[:, np.arange(top.shape[1]) - first[top[0]] < k]
         first = np.searchsorted(top[0], np.arange(len(queries) + 1))
         full = np.flatnonzero(np.diff(first) == k)
-        least[full] = top[1, first[full] + k - 1]
+        least[full] = np.maximum(least[full], top[1, first[full] + k - 1])
     return pd.DataFrame({"query_id": query_ids[top[0]], "id": ids[top[2]], "score": top[1]})
 
 

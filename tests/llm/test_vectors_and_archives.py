@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from storelens.llm import top_products
 from storelens.llm.top_products import largest_products
 from storelens.llm.warc import archived_pages
 
@@ -27,6 +28,30 @@ def test_largest_products_equal_all_products(spark):
         assert [got[query, n + 1] for n in range(7)] == [(i, int(scores[i])) for i in order]
 
 
+def test_short_vectors_are_not_sent(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BLOCK", 32)
+    monkeypatch.setattr(top_products, "SHARE", 64)
+    monkeypatch.setattr(top_products, "QUERIES", 16)
+    sent = []
+    meet = top_products._meet
+
+    def counted(asked, blocks, groups, *rest):
+        sent.append((blocks.count(), blocks.select(F.explode(groups)).count(), asked.select("queries").distinct().count()))
+        return meet(asked, blocks, groups, *rest)
+    monkeypatch.setattr(top_products, "_meet", counted)
+    chance = np.random.default_rng(4)
+    vectors = np.floor(chance.normal(size=(2000, 8)) * 1000 * 0.99 ** np.arange(2000)[:, None])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = largest_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 20 == 0, k=3)
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found.collect()}
+    for query in range(0, 2000, 20):
+        scores = vectors @ vectors[query]
+        order = [i for i in np.lexsort((np.arange(2000), -scores)) if i != query][:3]
+        assert [got[query, n + 1] for n in range(3)] == [(i, int(scores[i])) for i in order]
+    (first, _, _), (blocks, copies, groups) = sent
+    assert first == 2 and blocks > 50 and copies < blocks * groups / 3
+
+
 def test_few_or_no_candidates(spark):
     two = spark.createDataFrame([(0, [1.0]), (1, [-2.0, 3.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in largest_products(two, F.col("vec_id") == 0).collect()] == [(0, 1, 1, -2)]
