@@ -16,7 +16,7 @@ import numpy as np
 
 SEGMENT = 1024
 SEQUENCES_TOGETHER = 2048
-TOKENS_TOGETHER = 1 << 18
+TOKENS_TOGETHER = 1 << 19
 
 
 @dataclass
@@ -123,31 +123,36 @@ def expected_counts(model: HiddenMarkov, classes: np.ndarray, offsets: np.ndarra
     place = (np.arange(len(of)) - first[of]) * SEGMENT
     starts, lengths = offsets[of] + place, np.minimum(offsets[of + 1] - offsets[of] - place, SEGMENT)
     before, after_last = _at_cuts(model, classes, starts, lengths, first)
+    ones = np.ones(states)
     for group, active in _side_by_side(lengths, lengths, TOKENS_TOGETHER):
         at, opens = starts[group], place[group] == 0
-        forwards, scales = [], []
-        for step, n in enumerate(active):
-            now = forwards[-1][:n] @ model.transitions if step else np.where(opens[:, None], model.start,
-                                                                             before[group] @ model.transitions)
-            now *= model.emissions[classes[at[:n] + step]]
-            scales.append(now.sum(axis=1, keepdims=True))
-            forwards.append(now / scales[-1])
-        moves, posteriors, tokens = np.zeros((states, states)), [], []
-        last = np.array([forwards[length - 1][i] for i, length in enumerate(lengths[group])])
+        ends = np.cumsum(active)
+        tokens = np.concatenate([classes[at[:n] + step] for step, n in enumerate(active)])
+        emitted = model.emissions[tokens]
+        # Forward chances of all steps one after the other; the way back turns them into the chances of the states.
+        chances, scales = np.empty_like(emitted), np.empty((len(tokens), 1))
+        before_step = np.where(opens[:, None], model.start, before[group] @ model.transitions)
+        for end, n in zip(ends, active):
+            here = slice(end - n, end)
+            now = np.multiply(before_step[:n], emitted[here], out=chances[here])
+            scales[here, 0] = now @ ones
+            now /= scales[here]
+            before_step = now @ model.transitions
+        last = chances[ends[lengths[group] - 1] - active[lengths[group] - 1] + np.arange(len(group))]
         after = after_last[group] / (last * after_last[group]).sum(axis=1, keepdims=True)
+        emitted /= scales
+        moves, backwards = np.zeros((states, states)), model.transitions.T.copy()
         for step in range(len(active) - 1, -1, -1):
-            n = active[step]
-            posteriors.append(forwards[step] * after[:n])
-            tokens.append(classes[at[:n] + step])
-            later = model.emissions[tokens[-1]] * after[:n] / scales[step]
+            n, here = active[step], slice(ends[step] - active[step], ends[step])
+            later = np.multiply(emitted[here], after[:n], out=emitted[here])
+            chances[here] *= after[:n]
             if step:
-                moves += forwards[step - 1][:n].T @ later
-                after[:n] = later @ model.transitions.T
+                moves += chances[here.start - active[step - 1]:here.start][:n].T @ later
+                after[:n] = later @ backwards
             else:
                 moves += before[group[~opens]].T @ later[~opens]
         counts[n_classes:n_classes + states] += moves * model.transitions
-        counts[n_classes + states] += posteriors[-1][opens].sum(axis=0)
-        posterior, token = np.concatenate(posteriors), np.concatenate(tokens)
+        counts[n_classes + states] += chances[:len(group)][opens].sum(axis=0)
         for state in range(states):
-            counts[:n_classes, state] += np.bincount(token, posterior[:, state], n_classes)
+            counts[:n_classes, state] += np.bincount(tokens, chances[:, state], n_classes)
     return counts
