@@ -1,10 +1,8 @@
-"""Table writers and versioned tables on plain Parquet.
+"""Table writers on plain Parquet.
 
-`write_table` replaces a table whole, partitioned and clustered as declared.
-`VersionedTable` keeps numbered versions (`v=<n>`) of a table so a streaming
-micro-batch can rewrite its own version idempotently: a batch that is
-replayed after a failure overwrites the same folder, and readers take the
-newest version that finished (has Spark's `_SUCCESS` marker).
+`write_table` replaces a table whole, partitioned and clustered as declared. `append_batch` and `read_newest` write and read
+tables of changes, to which a stream adds the rows of each micro-batch. `VersionedTable` keeps the numbered versions of a table
+that is replaced whole while its old rows stay on disk.
 """
 
 from __future__ import annotations
