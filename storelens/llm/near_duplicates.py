@@ -1,35 +1,39 @@
 """Near-duplicate documents: MinHash signatures joined through an inverted index of their coordinates.
 
-1. Every text becomes its set of word shingles, and the set a signature of several values. Each value combines
-   `ROWS` minimum hashes, so unrelated texts that merely share a passage rarely agree on one.
-2. Texts with the same set count as one from here on.
-3. Each set is posted under every (coordinate, value) pair. Posting lists of one set are skipped, and lists with the
-   same members are merged into one.
-4. A long list is cut into blocks, and every pair of blocks becomes a task of bounded size, so a group of near copies
-   of any size is compared whole, without a row for each pair.
-5. Within a task the full shingle sets decide which texts are linked; only a spanning set of links leaves it.
-6. Connected components of the links are the groups of near duplicates.
-
-The lower the threshold, the more coordinates a signature has: a pair right at it shares none, and so is not compared, at
-most once in `PAIRS_PER_MISS` cases. A more similar pair is missed far less often.
+1. Every text becomes its set of word shingles, and the set a signature of `COORDINATES` minimum hashes. Texts with the
+   same set count as one from here on.
+2. Two signatures that agree on at least `matches` coordinates are candidates. Each set is posted under its coordinate-value
+   pairs, rarest first, and only as many as two candidates need to meet once. So values that many texts share are
+   skipped, and posting lists with the same members are merged into one.
+3. Collisions are counted between the members of a list. Candidates that hang together form a cluster.
+4. Within a cluster the full shingle sets decide which texts are linked, and connected components of the links are the
+   groups of near duplicates.
+
+Steps 3 and 4 compare the members of a list or cluster in blocks of bounded size. Every block also holds the most central
+member, which links most near copies to each other at once. Only members left over meet the other blocks, so a large
+group of near copies costs little more than reading it. No row is written for a pair; a spanning set of links leaves a block.
+
+The match threshold follows from the similarity: a pair right at it has fewer matches at most once in `PAIRS_PER_MISS`
+cases, and a more similar pair is missed far less often.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.graph import connected_components
 from storelens.llm.words import Texts, map_texts, mix, text_groups
 from storelens.sources.sinks import materialize
 
-PAIRS_PER_MISS = 200_000
-ROWS = 3
+PAIRS_PER_MISS = 1_000_000_000
+COORDINATES = 48
+BLOCK_SIGNATURES = 1_000
 BLOCK_SHINGLES = 60_000
 
 
@@ -44,30 +48,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     nothing and keep their own id. Rows without an id can join a group but never name it, unless the group has no id
     at all; then `component_id` is null and `kept` is true. Repeated rows get equal results.
     """
-    coordinates = _coordinates(percent)
+    matches = _match_threshold(percent)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                         F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = materialize(map_texts(
-        texts, lambda batches: _sketches(batches, words, coordinates),
-        f"id {id_type}, text_hash long, n_shingles long, set_id long, shingles binary, keys array<long>"), "sketches")
-
-    sets = sketches.filter("n_shingles > 0")
-    postings = sets.select("set_id", "n_shingles", F.explode("keys").alias("key")).distinct()
-    lists = (postings.groupBy("key")
-             .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("weight"), F.bit_xor("set_id").alias("content"))
-             .filter("members > 1")
-             .groupBy("content", "members", "weight").agg(F.min("key").alias("key")))
-    blocks = F.ceil(F.col("weight") / BLOCK_SHINGLES)
-    own = F.pmod(F.xxhash64("set_id"), blocks)
-    tasks = materialize(
-        postings.join(lists, "key")
-        .select("set_id", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-        .select("set_id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("task")), "tasks")
-    full = sets.select("set_id", "n_shingles", "shingles").dropDuplicates(["set_id"])
-    grouped_sets = (tasks.join(full, "set_id").repartition("task").sortWithinPartitions("task")
-                    .select("task", "set_id", "n_shingles", "shingles"))
-    links = map_texts(grouped_sets, lambda batches: _links(batches, percent), "a long, b long")
+        texts, lambda batches: _sketches(batches, words),
+        f"id {id_type}, text_hash long, n_shingles long, set_id long, signature array<int>"), "sketches")
+    sets = materialize(sketches.filter("n_shingles > 0").drop("id").dropDuplicates(["set_id"]), "sets")
+
+    postings = materialize(_shared_postings(sets, COORDINATES - matches + 1), "postings")
+    candidates = _links(postings, sets.select("set_id", F.col("signature").alias("content")), BLOCK_SIGNATURES,
+                        lambda batches: _compare(batches, _signatures, lambda members: _colliding(members, matches)))
+    central = postings.groupBy("set_id").agg(F.max("score").alias("score"))
+    clusters = materialize(
+        connected_components(candidates).select(F.col("root").alias("group"), F.col("node").alias("set_id"))
+        .join(central, "set_id").join(sets.select("set_id", "text_hash", F.col("n_shingles").alias("weight")), "set_id"),
+        "clusters")
+    contents = materialize(
+        texts.select("text_hash", F.col("text").alias("content")).join(clusters.select("text_hash"), "text_hash", "left_semi")
+        .dropDuplicates(["text_hash"]).join(clusters.select("set_id", "text_hash"), "text_hash")
+        .select("set_id", "content"), "contents")
+    links = _links(clusters.drop("text_hash"), contents, BLOCK_SHINGLES,
+                   lambda batches: _compare(batches, lambda column: _sets(column, words),
+                                            lambda members: _similar(members, percent)))
     roots = connected_components(links)
 
     light = sketches.select("id", "text_hash", "n_shingles", "set_id")
@@ -95,12 +99,81 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_
     return row.join(kept, same, "left_semi").dropDuplicates(["_id", "_hash"]).select("_row.*")
 
 
-def _coordinates(percent: int) -> int:
-    """Coordinates with which a pair of `percent` similarity shares none at most once in `PAIRS_PER_MISS` cases."""
+def _match_threshold(percent: int) -> int:
+    """Coordinates on which a pair of `percent` similarity agrees, but for one in `PAIRS_PER_MISS` cases."""
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
-    differs = 1 - (percent / 100) ** ROWS
-    return math.ceil(-math.log(PAIRS_PER_MISS) / math.log(differs)) if differs else 1
+    same, missed = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        missed += math.comb(COORDINATES, matches) * same ** matches * (1 - same) ** (COORDINATES - matches)
+        if missed > 1 / PAIRS_PER_MISS:
+            return max(matches, 1)
+    return COORDINATES
+
+
+def _shared_postings(sets: DataFrame, prefix: int) -> DataFrame:
+    """Posting lists (`group`) of two or more sets, from the `prefix` rarest values of each signature.
+
+    `score` tells how often the values of a set occur in all signatures: the most central member has the highest.
+    """
+    values = sets.select("set_id", F.posexplode("signature")).select("set_id", F.xxhash64("pos", "col").alias("key"))
+    counts = values.groupBy("key").agg(F.count("*").alias("holders")).filter("holders > 1")
+    own = Window.partitionBy("set_id")
+    unshared = F.lit(COORDINATES) - F.count("*").over(own)
+    rare = (values.join(counts, "key")
+            .select("set_id", "key", F.sum("holders").over(own).alias("score"),
+                    (unshared + F.row_number().over(own.orderBy("holders", "key"))).alias("place"))
+            .filter(F.col("place") <= prefix))
+    lists = (rare.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor("set_id").alias("content"))
+             .filter("members > 1").groupBy("content", "members").agg(F.min("key").alias("key")))
+    return rare.join(lists, "key").select(F.col("key").alias("group"), "set_id", "score", F.lit(1).cast("long").alias("weight"))
+
+
+def _links(members: DataFrame, contents: DataFrame, block_weight: int,
+           compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Links (`a`, `b`) that connect all members of a group whose `content` is alike, directly or over others.
+
+    `members` has `group`, `set_id`, `weight` and `score`; the members of a block weigh about `block_weight` together.
+    """
+    def compared(tasks: DataFrame) -> DataFrame:
+        rows = tasks.distinct().join(contents, "set_id").repartition("task").sortWithinPartitions("task")
+        return materialize(map_texts(rows.select("task", "set_id", "content"), compare, "a long, b long"), "links")
+
+    def blocks(weight: str) -> Column:
+        return F.ceil(F.col(weight) / block_weight)
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    groups = materialize(members.groupBy("group").agg(F.sum("weight").alias("total"),
+                                                      F.max_by("set_id", F.struct("score", "set_id")).alias("center")), "blocks")
+    large = groups.filter(blocks("total") > 1)
+    own = F.pmod(F.xxhash64("set_id"), blocks("total"))
+    links = compared(
+        members.join(groups, "group").select("set_id", F.xxhash64("group", own).alias("task"))
+        .unionByName(large.select("group", F.col("center").alias("set_id"), each(blocks("total")).alias("block"))
+                     .select("set_id", F.xxhash64("group", "block").alias("task"))))
+    if large.isEmpty():
+        return links
+
+    roots = connected_components(links)
+    placed = (members.join(large.select("group", "total"), "group").join(roots, F.col("set_id") == F.col("node"), "left")
+              .withColumn("root", F.coalesce("root", "set_id")))
+    main = (placed.groupBy("group", "root", "total").agg(F.sum("weight").alias("weight"))
+            .groupBy("group", "total").agg(F.max(F.struct("weight", "root")).alias("main"))
+            .select("group", F.col("main.root").alias("main"), F.col("main.weight").alias("linked"),
+                    (F.col("total") - F.col("main.weight")).alias("left_over"))
+            .filter("left_over > 0"))
+    placed = materialize(placed.select("group", "set_id", "root").join(main, "group"), "left-over")
+    linked = placed.filter("root = main").withColumn("own", F.pmod(F.xxhash64("set_id"), blocks("linked")))
+    rest = placed.filter("root != main").withColumn("own", F.pmod(F.xxhash64("set_id"), blocks("left_over")))
+    tasks = (linked.select("group", "set_id", "own", each(blocks("left_over")).alias("other"), F.lit(True).alias("mixed"))
+             .unionByName(rest.select("group", "set_id", each(blocks("linked")).alias("own"), F.col("own").alias("other"),
+                                      F.lit(True).alias("mixed")))
+             .unionByName(rest.select("group", "set_id", "own", each(blocks("left_over")).alias("other"))
+                          .select("group", "set_id", F.least("own", "other").alias("own"),
+                                  F.greatest("own", "other").alias("other"), F.lit(False).alias("mixed"))))
+    return links.unionByName(compared(tasks.select("set_id", F.xxhash64("group", "own", "other", "mixed").alias("task"))))
 
 
 def _shingles(texts: Texts, words: int) -> Iterator[np.ndarray]:
@@ -121,48 +194,45 @@ def _shingles(texts: Texts, words: int) -> Iterator[np.ndarray]:
             yield np.array([short] if hi > lo else [], np.uint64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], words: int, coordinates: int) -> Iterator[pa.RecordBatch]:
-    """Shingle set, its identity and its signature for every text."""
-    salt = np.arange(coordinates, dtype=np.uint64)
-    factors = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, coordinates * ROWS, dtype=np.uint64)
+def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Size and identity of every text's shingle set, and its signature."""
+    factors = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, COORDINATES, dtype=np.uint64)
     factors = factors * np.uint64(2) + np.uint64(1)
     with np.errstate(over="ignore"):
         for batch in batches:
             for lo, hi, texts in text_groups(batch.column("text")):
-                sizes, ids, sets, keys = [], [], [], []
+                sizes, ids, signatures = [], [], []
                 for shingles in _shingles(texts, words):
                     sizes.append(len(shingles))
-                    sets.append(shingles.astype(np.uint32).tobytes())
                     if len(shingles):
-                        low = np.array([(shingles * f).min() for f in factors]).reshape(coordinates, ROWS)
-                        value = salt
-                        for i in range(ROWS):
-                            value = mix(value + low[:, i])
+                        low = np.array([(shingles * f).min() for f in factors])
                         ids.append(mix(shingles.sum(keepdims=True) + mix(np.bitwise_xor.reduce(mix(shingles), keepdims=True)))[0])
-                        keys.append(value.view(np.int64))
+                        signatures.append(mix(low).astype(np.uint32).view(np.int32))
                     else:
                         ids.append(np.uint64(0))
-                        keys.append([])
+                        signatures.append([])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id")[lo:hi], batch.column("text_hash")[lo:hi], pa.array(sizes, pa.int64()),
-                     pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(sets, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64()))],
-                    ["id", "text_hash", "n_shingles", "set_id", "shingles", "keys"])
+                     pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(signatures, pa.list_(pa.int32()))],
+                    ["id", "text_hash", "n_shingles", "set_id", "signature"])
 
 
-def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], read: Callable[[pa.Array], Iterable[np.ndarray]],
+             alike: Callable[[list[np.ndarray]], np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Links within each task; the rows of a task follow each other."""
-    task, members = None, []
+    task, ids, members = None, [], []
     for batch in batches:
         links = []
-        for row_task, *member in zip(*(c.to_pylist() for c in batch.columns)):
+        for row_task, set_id, member in zip(batch.column("task").to_pylist(), batch.column("set_id").to_pylist(),
+                                            read(batch.column("content"))):
             if row_task != task:
-                links += _spanning_links(members, percent)
-                task, members = row_task, []
+                links += _spanning_links(ids, members, alike)
+                task, ids, members = row_task, [], []
+            ids.append(set_id)
             members.append(member)
         if links:
             yield _edges(links)
-    yield _edges(_spanning_links(members, percent))
+    yield _edges(_spanning_links(ids, members, alike))
 
 
 def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -170,14 +240,12 @@ def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _spanning_links(members: list, percent: int) -> list[tuple[int, int]]:
-    """Link every set to the first one that it reaches over pairs of `percent` similarity or more."""
-    if len(members) < 2:
+def _spanning_links(ids: list[int], members: list[np.ndarray],
+                    alike: Callable[[list[np.ndarray]], np.ndarray]) -> list[tuple[int, int]]:
+    """Link every member to the first one that it reaches over pairs that are alike."""
+    if len(ids) < 2:
         return []
-    ids, sizes = [m[0] for m in members], np.array([m[1] for m in members], np.float64)
-    sets = [np.frombuffer(m[2], np.uint32) for m in members]
-    common = _common(sets)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    linked = alike(members)
     np.fill_diagonal(linked, True)
     label = np.arange(len(ids))
     while True:
@@ -187,6 +255,30 @@ def _spanning_links(members: list, percent: int) -> list[tuple[int, int]]:
         label = lower
 
 
+def _signatures(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, COORDINATES)
+
+
+def _colliding(members: list[np.ndarray], matches: int) -> np.ndarray:
+    """Which pairs of signatures agree on at least `matches` coordinates."""
+    collisions = np.zeros((len(members), len(members)), np.uint8)
+    for values in np.array(members).T:
+        collisions += values[:, None] == values[None, :]
+    return collisions >= matches
+
+
+def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
+    with np.errstate(over="ignore"):
+        for _, _, texts in text_groups(column):
+            yield from _shingles(texts, words)
+
+
+def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of shingle sets have a similarity of at least `percent`."""
+    sizes, common = np.array([len(s) for s in sets], np.float64), _common(sets)
+    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+
+
 def _common(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
     """Size of the intersection of every two sets, by products of 0/1 matrices over the elements that repeat."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])

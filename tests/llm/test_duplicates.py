@@ -4,6 +4,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from storelens.llm import near_duplicates as near_duplicates_module
 from storelens.llm.graph import connected_components
 from storelens.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from storelens.llm.repeated_lines import drop_repeated_lines
@@ -47,7 +50,10 @@ def _components(sets, percent):
     return names
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("signatures, shingles", [(1000, 60_000), (3, 300)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, signatures, shingles):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SIGNATURES", signatures)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", shingles)
     chance = random.Random(3)
     texts = []
     for _ in range(12):
