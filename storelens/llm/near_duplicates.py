@@ -58,21 +58,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = materialize(sketches.filter("n_shingles > 0").drop("id").dropDuplicates(["set_id"]), "sets")
 
     postings = materialize(_shared_postings(sets, COORDINATES - matches + 1), "postings")
-    candidates = _links(postings, sets.select("set_id", F.col("signature").alias("content")), BLOCK_SIGNATURES,
-                        lambda batches: _compare(batches, _signatures, lambda members: _colliding(members, matches)))
+    candidates = _connect(postings, sets.select("set_id", F.col("signature").alias("content")), BLOCK_SIGNATURES,
+                          lambda batches: _compare(batches, _signatures, lambda members: _colliding(members, matches)))
     central = postings.groupBy("set_id").agg(F.max("score").alias("score"))
     clusters = materialize(
-        connected_components(candidates).select(F.col("root").alias("group"), F.col("node").alias("set_id"))
+        candidates.select(F.col("root").alias("group"), F.col("node").alias("set_id"))
         .join(central, "set_id").join(sets.select("set_id", "text_hash", F.col("n_shingles").alias("weight")), "set_id"),
         "clusters")
     contents = materialize(
         texts.select("text_hash", F.col("text").alias("content")).join(clusters.select("text_hash"), "text_hash", "left_semi")
         .dropDuplicates(["text_hash"]).join(clusters.select("set_id", "text_hash"), "text_hash")
         .select("set_id", "content"), "contents")
-    links = _links(clusters.drop("text_hash"), contents, BLOCK_SHINGLES,
-                   lambda batches: _compare(batches, lambda column: _sets(column, words),
-                                            lambda members: _similar(members, percent)))
-    roots = connected_components(links)
+    roots = _connect(clusters.drop("text_hash"), contents, BLOCK_SHINGLES,
+                     lambda batches: _compare(batches, lambda column: _sets(column, words),
+                                              lambda members: _similar(members, percent)))
 
     light = sketches.select("id", "text_hash", "n_shingles", "set_id")
     grouped = (light.groupBy("set_id").agg(F.min("id").alias("low"))
@@ -129,9 +128,9 @@ def _shared_postings(sets: DataFrame, prefix: int) -> DataFrame:
     return rare.join(lists, "key").select(F.col("key").alias("group"), "set_id", "score", F.lit(1).cast("long").alias("weight"))
 
 
-def _links(members: DataFrame, contents: DataFrame, block_weight: int,
-           compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Links (`a`, `b`) that connect all members of a group whose `content` is alike, directly or over others.
+def _connect(members: DataFrame, contents: DataFrame, block_weight: int,
+             compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """The `root` of each `node` that is linked: members of a group are linked where their `content` is alike.
 
     `members` has `group`, `set_id`, `weight` and `score`; the members of a block weigh about `block_weight` together.
     """
@@ -153,10 +152,10 @@ def _links(members: DataFrame, contents: DataFrame, block_weight: int,
         members.join(groups, "group").select("set_id", F.xxhash64("group", own).alias("task"))
         .unionByName(large.select("group", F.col("center").alias("set_id"), each(blocks("total")).alias("block"))
                      .select("set_id", F.xxhash64("group", "block").alias("task"))))
+    roots = connected_components(links)
     if large.isEmpty():
-        return links
+        return roots
 
-    roots = connected_components(links)
     placed = (members.join(large.select("group", "total"), "group").join(roots, F.col("set_id") == F.col("node"), "left")
               .withColumn("root", F.coalesce("root", "set_id")))
     main = (placed.groupBy("group", "root", "total").agg(F.sum("weight").alias("weight"))
@@ -165,6 +164,9 @@ def _links(members: DataFrame, contents: DataFrame, block_weight: int,
                     (F.col("total") - F.col("main.weight")).alias("left_over"))
             .filter("left_over > 0"))
     placed = materialize(placed.select("group", "set_id", "root").join(main, "group"), "left-over")
+    if placed.isEmpty():
+        return roots
+
     linked = placed.filter("root = main").withColumn("own", F.pmod(F.xxhash64("set_id"), blocks("linked")))
     rest = placed.filter("root != main").withColumn("own", F.pmod(F.xxhash64("set_id"), blocks("left_over")))
     tasks = (linked.select("group", "set_id", "own", each(blocks("left_over")).alias("other"), F.lit(True).alias("mixed"))
@@ -173,7 +175,8 @@ def _links(members: DataFrame, contents: DataFrame, block_weight: int,
              .unionByName(rest.select("group", "set_id", "own", each(blocks("left_over")).alias("other"))
                           .select("group", "set_id", F.least("own", "other").alias("own"),
                                   F.greatest("own", "other").alias("other"), F.lit(False).alias("mixed"))))
-    return links.unionByName(compared(tasks.select("set_id", F.xxhash64("group", "own", "other", "mixed").alias("task"))))
+    more = compared(tasks.select("set_id", F.xxhash64("group", "own", "other", "mixed").alias("task")))
+    return connected_components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def _shingles(texts: Texts, words: int) -> Iterator[np.ndarray]:
