@@ -1,13 +1,4 @@
-"""Model features, profiles and co-purchase statistics.
-
-Co-purchase pairs are counted with a self-join of customer baskets. A
-customer with a very large basket would otherwise generate all of its pairs
-inside one task, so each basket is split into slices of at most
-`slice_size` products: the left side is keyed by (customer, slice) and the
-right side is repeated once per slice of its customer. Every join task then
-emits at most `slice_size` x basket pairs, and the pairs are partially
-aggregated per (product, product) before any shuffle.
-"""
+"""Model features, profiles and co-purchase statistics."""
 
 from __future__ import annotations
 
@@ -17,10 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.exprs import count_distinct, date_lit, days_between, money_sum
+from storelens.operators.co_purchases import common_customers
 from storelens.sources.sinks import materialize
 
 OBSERVATION_DATE = dt.date(2026, 3, 31)
 
+# Co-purchase pairs are counted in one task up to this many purchases; the number of tasks grows with them.
+SLICE_SIZE = 25_000
+
 
 def churn_training_data(sales: DataFrame, returns: DataFrame, observation_date: dt.date | str = OBSERVATION_DATE,
                         feature_days: int = 180, outcome_days: int = 60) -> DataFrame:
@@ -134,28 +129,39 @@ def purchase_baskets(sales: DataFrame, attrs: tuple[str, ...] = ()) -> DataFrame
             .select(*cols).distinct())
 
 
-def co_purchase_pairs(baskets: DataFrame, item_cols: list[str], slice_size: int = 2000) -> DataFrame:
+def co_purchase_pairs(baskets: DataFrame, item_cols: list[str], slice_size: int = SLICE_SIZE,
+                      strongest: int | None = None) -> DataFrame:
     """Distinct customers per ordered pair of different items in the same basket.
 
-    `baskets` has one row per (customer_id, *item_cols). Returns
-    `a_<col>`, `b_<col>` for each item column and `common_customers`.
+    `baskets` has one row per (customer_id, *item_cols), where every customer of a product has all of its rows, as the clean
+    sales do. Returns `a_<col>`, `b_<col>` for each item column and `common_customers`. With `strongest`, only pairs with fewer
+    than that many stronger ones of the same first product.
     """
-    sized = baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_basket"))
-    slices = F.greatest(F.lit(1), F.ceil(F.col("_basket") / F.lit(slice_size))).cast("int")
-    b = baskets.join(sized, "customer_id").withColumn("_slices", slices)
-    left = b.select("customer_id", *[F.col(c).alias(f"a_{c}") for c in item_cols],
-                    F.pmod(F.xxhash64(*item_cols), F.col("_slices")).cast("int").alias("_slice"))
-    right = b.select("customer_id", *[F.col(c).alias(f"b_{c}") for c in item_cols],
-                     F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
-    pairs = left.join(right, ["customer_id", "_slice"]).filter(F.col("a_product_id") != F.col("b_product_id"))
-    keys = [f"a_{c}" for c in item_cols] + [f"b_{c}" for c in item_cols]
-    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("common_customers"))
+    purchases = baskets.select("customer_id", "product_id")
+    attrs = [c for c in item_cols if c != "product_id"]
+    pairs = common_customers(purchases.distinct() if attrs else purchases, slice_size, strongest)
+    pairs = pairs.select("a_product_id", "b_product_id", "common_customers")
+    if strongest:
+        pairs = _ranked(pairs, strongest)
+    if attrs:
+        items = baskets.select(*item_cols).distinct()
+        for side in "ab":
+            pairs = pairs.join(items.select(*[F.col(c).alias(f"{side}_{c}") for c in item_cols]), f"{side}_product_id")
+        pairs = _ranked(pairs, strongest) if strongest else pairs
+    return pairs.select(*[f"{side}_{c}" for side in "ab" for c in item_cols], "common_customers",
+                        *["recommendation_rank"] * bool(strongest))
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    """The pairs at ranks 1 to `k` of their first product, ties kept."""
+    w = Window.partitionBy("a_product_id").orderBy(F.col("common_customers").desc())
+    return pairs.withColumn("recommendation_rank", F.rank().over(w)).filter(F.col("recommendation_rank") <= k)
 
 
 RECOMMENDATION_ATTRS = ("product_name", "category")
 
 
-def product_recommendations(esc: DataFrame, k: int = 5, slice_size: int = 2000,
+def product_recommendations(esc: DataFrame, k: int = 5, slice_size: int = SLICE_SIZE,
                             baskets: DataFrame | None = None) -> DataFrame:
     """For each product, the products most often bought by the same customers; ranks 1..k, ties kept.
 
@@ -164,9 +170,7 @@ def product_recommendations(esc: DataFrame, k: int = 5, slice_size: int = 2000,
     """
     attrs = RECOMMENDATION_ATTRS
     baskets = baskets if baskets is not None else purchase_baskets(esc, attrs)
-    pairs = co_purchase_pairs(baskets, ["product_id", *attrs], slice_size)
-    w = Window.partitionBy("a_product_id").orderBy(F.col("common_customers").desc())
-    ranked = pairs.withColumn("recommendation_rank", F.rank().over(w)).filter(F.col("recommendation_rank") <= k)
+    ranked = co_purchase_pairs(baskets, ["product_id", *attrs], slice_size, k)
     return ranked.select(
         F.col("a_product_id").alias("product_id"), F.col("a_product_name").alias("product_name"),
         F.col("a_category").alias("category"), F.col("b_product_id").alias("recommended_product_id"),
@@ -176,13 +180,13 @@ def product_recommendations(esc: DataFrame, k: int = 5, slice_size: int = 2000,
         F.col("recommendation_rank").cast("int").alias("recommendation_rank"))
 
 
-def basket_lift(esc: DataFrame, slice_size: int = 2000, baskets: DataFrame | None = None) -> DataFrame:
+def basket_lift(esc: DataFrame, slice_size: int = SLICE_SIZE, baskets: DataFrame | None = None) -> DataFrame:
     """Lift of each ordered co-purchased pair over customers: common * N / (n_a * n_b).
 
     `baskets` may be given precomputed (`purchase_baskets(esc)`).
     """
     baskets = baskets if baskets is not None else purchase_baskets(esc)
-    return _lift(co_purchase_pairs(baskets, ["product_id"], slice_size), baskets)
+    return _lift(common_customers(baskets, slice_size), baskets)
 
 
 def lift_of_pairs(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
@@ -197,6 +201,10 @@ def lift_of_pairs(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     second = baskets.select("customer_id", F.col("product_id").alias("b_product_id"))
     common = (first.join(wanted, "a_product_id").join(second, ["customer_id", "b_product_id"])
               .groupBy("a_product_id", "b_product_id").agg(F.count(F.lit(1)).alias("common_customers")))
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    for side in "ab":
+        common = common.join(per_product.select(F.col("product_id").alias(f"{side}_product_id"),
+                                                F.col("_n").alias(f"customers_{side}")), f"{side}_product_id")
     return _lift(common, baskets)
 
 
@@ -217,12 +225,9 @@ def customer_recommendations(recommended: DataFrame, baskets: DataFrame, k: int
 
 
 def _lift(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Customer counts and lift of counted pairs."""
-    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    """Lift of counted pairs that have the customers of both products."""
     total = baskets.agg(F.countDistinct("customer_id")).first()[0]
-    a = per_product.select(F.col("product_id").alias("a_product_id"), F.col("_n").alias("customers_a"))
-    b = per_product.select(F.col("product_id").alias("b_product_id"), F.col("_n").alias("customers_b"))
-    out = pairs.join(a, "a_product_id").join(b, "b_product_id").withColumn("total_customers", F.lit(total))
+    out = pairs.withColumn("total_customers", F.lit(total))
     lift = (F.col("common_customers").cast("double") * F.col("total_customers").cast("double")
             / (F.col("customers_a").cast("double") * F.col("customers_b").cast("double")))
     return out.select(F.col("a_product_id").alias("product_id"), F.col("b_product_id").alias("recommended_product_id"),
