@@ -46,21 +46,22 @@ CAMPAIGN = ["campaign_id", "region", "product_id", "category", "start_date", "en
 def promotion_uplift(campaigns: DataFrame, sales: DataFrame) -> DataFrame:
     """Each campaign's sales against those of the equally long period before it.
 
-    Sales are added up by day, region and product first. A campaign's days then meet them in two equi-joins, by product and by
-    category, so neither grows with the pairs of sales and campaigns.
+    Sales are added up by day and region, once by product and once by category. A campaign's days then meet one sum of their
+    category, and those sales of their product that have another one, so neither join grows with the pairs of sales and campaigns.
     """
     first, last = sales.agg(F.min("sales_date"), F.max("sales_date")).first()
     daily = sales.groupBy("region", "product_id", "category", "sales_date").agg(
         F.sum("quantity").alias("units"), money_sum("total_amount").alias("revenue"))
-    daily = daily.select(*[F.col(c).alias(f"_{c}") for c in daily.columns])
+    by_category = daily.groupBy("region", "category", "sales_date").agg(F.sum("units").alias("units"), money_sum("revenue").alias("revenue"))
+    daily, by_category = (sums.select(*[F.col(c).alias(f"_{c}") for c in sums.columns]) for sums in (daily, by_category))
     length = days_between("end_date", "start_date") + 1
     distinct = campaigns.select(*CAMPAIGN).distinct().withColumn("_campaign", F.struct(*CAMPAIGN))
     opening = F.date_sub("start_date", length.cast("int"))
     days = distinct.withColumn("_day", F.explode(F.sequence(opening, "end_date")))
     here = (F.col("region") == F.col("_region")) & (F.col("_day") == F.col("_sales_date"))
-    same_product = F.col("product_id") == F.col("_product_id")
-    matched = days.join(daily, here & same_product).unionByName(
-        days.join(daily, here & (F.col("category") == F.col("_category"))).filter(~is_true(same_product)))
+    same_category = F.col("category") == F.col("_category")
+    matched = days.join(by_category, here & same_category).unionByName(
+        days.join(daily, here & (F.col("product_id") == F.col("_product_id"))).filter(~is_true(same_category)).drop("_product_id"))
     during = F.col("_day") >= F.col("start_date")
     sums = matched.groupBy("_campaign").agg(
         F.sum(F.when(~during, F.col("_units"))).alias("units_before"), F.sum(F.when(during, F.col("_units"))).alias("units_during"),

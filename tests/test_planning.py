@@ -1,14 +1,16 @@
 """The restocking plan unit by unit, and restated KPIs against a rebuild."""
 
+import datetime as dt
 import os
 import random
+import re
 import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
-from storelens.operators.planning import restocking_plan
+from storelens.operators.planning import promotion_uplift, restocking_plan
 from storelens.plans import reports, restatement
 from storelens.sources.bronze import read_bronze
 
@@ -68,3 +70,15 @@ def test_restated_kpis_equal_a_rebuild(spark, data_dir):
         written = spark.read.parquet(f"{out}/realtime_executive_kpi").filter("batch_id = 1").select("sales_date").distinct()
         assert {r.sales_date for r in written.collect()} == {r.sales_date for r in changes}
     assert restatement.restate_late_sales(spark, root, "2100-01-01T00:00:00Z").count() == 0
+
+
+def test_uplift_meets_one_sum_per_category_and_day(spark):
+    day = dt.date(2026, 1, 1)
+    sales = spark.createDataFrame(
+        [("N", p, c, day + dt.timedelta(days=d), 1 + d, 1.0) for d in range(4) for p, c in (("p1", "A"), ("p2", "A"), ("p1", "B"), ("p1", None))],
+        "region string, product_id string, category string, sales_date date, quantity long, total_amount double")
+    campaigns = spark.createDataFrame([("c", "N", p, "A", day + dt.timedelta(days=2), day + dt.timedelta(days=3)) for p in ("p1", None)],
+                                      "campaign_id string, region string, product_id string, category string, start_date date, end_date date")
+    uplift = promotion_uplift(campaigns, sales)
+    assert re.search(r"Aggregate \[region#\d+, category#\d+, sales_date#\d+\]", uplift._jdf.queryExecution().optimizedPlan().toString())
+    assert {r.product_id: (r.units_before, r.units_during) for r in uplift.collect()} == {"p1": (12, 28), None: (6, 14)}
