@@ -15,6 +15,13 @@ def test_pairs_are_counted_before_any_shuffle(spark):
         (f"p{a}", f"p{b}"): min(a, b, 4) + 1 for a in range(9) for b in range(9) if a != b}
 
 
+def test_lift_needs_no_join_of_pairs(spark):
+    baskets = spark.createDataFrame([("c1", "p1"), ("c1", "p2"), ("c2", "p1")], "customer_id string, product_id string")
+    lift = features.basket_lift(None, baskets=baskets)
+    assert "Join" not in lift._jdf.queryExecution().executedPlan().toString().split("FlatMapGroupsInArrow")[0]
+    assert sorted(tuple(r) for r in lift.collect()) == [("p1", "p2", 1, 2, 1, 2, 1.0), ("p2", "p1", 1, 1, 2, 2, 1.0)]
+
+
 def test_small_chunks_count_the_same_pairs(monkeypatch):
     baskets = [["p1", "p2", "p3"], ["p2", "p3"], ["p3", "p4"], ["p2", "p3", "p4"]]
     sizes = Counter(p for basket in baskets for p in basket)
