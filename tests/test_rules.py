@@ -69,3 +69,10 @@ def test_dashboard_rules_on_fixed_forecasts(spark):
     assert by[("P3", "Three again")].forecasted_revenue == 20.0
     p4 = by[("P4", None)]
     assert p4.current_stock == 0 and p4.forecast_inventory_status == "Critical Stock Risk"
+
+
+def test_tasks_read_small_parts_of_files(spark):
+    from storelens.session import apply_required_conf
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    apply_required_conf(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
