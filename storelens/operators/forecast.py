@@ -319,19 +319,25 @@ def model_summary(models: DataFrame) -> DataFrame:
                          "last_training_date")
 
 
-def sparse_to_dense(features: DataFrame) -> DataFrame:
+def sparse_to_dense(features: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """Sum a sparse per-region daily table per product and date, zero-filled from each product's first date
-    to the global last date."""
+    to the global last date.
+
+    Zero-filled days take many times the room of the few bytes they are stored in. So products are dealt out by the days they
+    will have, about `rows_per_task` a task, and are filled only there; a fit per product needs no further shuffle.
+    """
     daily = (features.filter(F.col("product_id").isNotNull())
              .groupBy("product_id", "sales_date").agg(F.sum("daily_units_sold").alias("daily_units_sold")))
-    hi = features.agg(F.max("sales_date")).first()[0]
+    lo, hi, products = features.agg(F.min("sales_date"), F.max("sales_date"), F.approx_count_distinct("product_id")).first()
     if hi is None:
         return daily
-    firsts = daily.groupBy("product_id").agg(F.min("sales_date").alias("_first"))
-    grid = firsts.select("product_id", F.explode(F.sequence("_first", F.lit(hi))).alias("sales_date"))
-    out = grid.join(daily, ["product_id", "sales_date"], "left")
-    return out.select("product_id", "sales_date",
-                      F.coalesce("daily_units_sold", F.lit(0).cast("long")).alias("daily_units_sold"))
+    tasks = 1 + products * ((hi - lo).days + 1) // rows_per_task
+    series = (daily.filter(F.col("sales_date").isNotNull()).repartition(tasks, "product_id").groupBy("product_id")
+              .agg(F.min("sales_date").alias("_first"),
+                   F.map_from_entries(F.collect_list(F.struct("sales_date", "daily_units_sold"))).alias("_days")))
+    grid = series.select("product_id", "_days", F.explode(F.sequence("_first", F.lit(hi))).alias("sales_date"))
+    return grid.select("product_id", "sales_date",
+                       F.coalesce(F.col("_days")[F.col("sales_date")], F.lit(0).cast("long")).alias("daily_units_sold"))
 
 
 def demand_forecast_dashboard(forecasts: DataFrame, products: DataFrame, positions: DataFrame,

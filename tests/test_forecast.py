@@ -79,3 +79,12 @@ def test_forecast_summaries_agree_with_the_dashboard(spark, data_dir):
     done = quality.forecast_completeness(dash).first()
     last = reports.demand_training_data(spark, root).agg(F.max("sales_date")).first()[0]
     assert done.forecast_days == 14 and done.first_forecast_date == last + dt.timedelta(days=1)
+
+
+def test_zero_filled_days_are_spread_over_tasks(spark):
+    day = dt.date(2026, 1, 1)
+    sold = [(f"p{p}", day + dt.timedelta(days=d), 2) for p in range(20) for d in (p, p, 49)] + [("p0", None, 1), (None, day, 1)]
+    dense = forecast.sparse_to_dense(spark.createDataFrame(sold, "product_id string, sales_date date, daily_units_sold long"), 100)
+    assert dense.rdd.getNumPartitions() >= 10
+    units = {(r.product_id, (r.sales_date - day).days): r.daily_units_sold for r in dense.collect()}
+    assert units == {(f"p{p}", d): 4 if d == p else 2 if d == 49 else 0 for p in range(20) for d in range(p, 50)}
