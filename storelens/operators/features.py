@@ -134,13 +134,12 @@ def co_purchase_pairs(baskets: DataFrame, item_cols: list[str], slice_size: int
     """Distinct customers per ordered pair of different items in the same basket.
 
     `baskets` has one row per (customer_id, *item_cols), where every customer of a product has all of its rows, as the clean
-    sales do. Returns `a_<col>`, `b_<col>` for each item column and `common_customers`. With `strongest`, only pairs with fewer
-    than that many stronger ones of the same first product.
+    sales do. Returns `a_<col>`, `b_<col>` for each item column, `common_customers`, and all customers of each product as
+    `customers_a` and `customers_b`. With `strongest`, only pairs with fewer than that many stronger ones of the same first product.
     """
     purchases = baskets.select("customer_id", "product_id")
     attrs = [c for c in item_cols if c != "product_id"]
     pairs = common_customers(purchases.distinct() if attrs else purchases, slice_size, strongest)
-    pairs = pairs.select("a_product_id", "b_product_id", "common_customers")
     if strongest:
         pairs = _ranked(pairs, strongest)
     if attrs:
@@ -148,7 +147,7 @@ def co_purchase_pairs(baskets: DataFrame, item_cols: list[str], slice_size: int
         for side in "ab":
             pairs = pairs.join(items.select(*[F.col(c).alias(f"{side}_{c}") for c in item_cols]), f"{side}_product_id")
         pairs = _ranked(pairs, strongest) if strongest else pairs
-    return pairs.select(*[f"{side}_{c}" for side in "ab" for c in item_cols], "common_customers",
+    return pairs.select(*[f"{side}_{c}" for side in "ab" for c in item_cols], "common_customers", "customers_a", "customers_b",
                         *["recommendation_rank"] * bool(strongest))
 
 
@@ -168,16 +167,22 @@ def product_recommendations(esc: DataFrame, k: int = 5, slice_size: int = SLICE_
     `baskets` may be given precomputed (`purchase_baskets(esc, RECOMMENDATION_ATTRS)`), e.g. written once
     so the pair join reads files instead of recomputing the clean sales for each of its inputs.
     """
+    return recommendations_with_lift(esc, k, slice_size, baskets).drop("lift")
+
+
+def recommendations_with_lift(esc: DataFrame, k: int = 5, slice_size: int = SLICE_SIZE,
+                              baskets: DataFrame | None = None) -> DataFrame:
+    """`product_recommendations` with the `lift` of each pair, from the counts that rank it."""
     attrs = RECOMMENDATION_ATTRS
     baskets = baskets if baskets is not None else purchase_baskets(esc, attrs)
     ranked = co_purchase_pairs(baskets, ["product_id", *attrs], slice_size, k)
-    return ranked.select(
+    return _with_lift(ranked, baskets).select(
         F.col("a_product_id").alias("product_id"), F.col("a_product_name").alias("product_name"),
         F.col("a_category").alias("category"), F.col("b_product_id").alias("recommended_product_id"),
         F.col("b_product_name").alias("recommended_product_name"),
         F.col("b_category").alias("recommended_category"),
         F.col("common_customers").alias("common_customer_count"),
-        F.col("recommendation_rank").cast("int").alias("recommendation_rank"))
+        F.col("recommendation_rank").cast("int").alias("recommendation_rank"), "lift")
 
 
 def basket_lift(esc: DataFrame, slice_size: int = SLICE_SIZE, baskets: DataFrame | None = None) -> DataFrame:
@@ -211,13 +216,13 @@ def lift_of_pairs(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
 def customer_recommendations(recommended: DataFrame, baskets: DataFrame, k: int = 5) -> DataFrame:
     """For each customer the `k` best products that they haven't bought, by what buyers of the same products bought.
 
-    `recommended` has `product_recommendations`, `baskets` one row per customer and product. A product's score adds up the
-    common customers of each purchase that recommends it; ties go to the smaller product id.
+    `recommended` has the pairs of `product_recommendations` with their counts, `baskets` one row per customer and product. A
+    product's score adds up the common customers of each purchase that recommends it; ties go to the smaller product id.
     """
-    pairs = lift_of_pairs(recommended, baskets).select("product_id", "recommended_product_id", "common_customers")
+    pairs = recommended.select("product_id", "recommended_product_id", "common_customer_count").distinct()
     bought = baskets.select("customer_id", F.col("product_id").alias("recommended_product_id"))
     scores = (baskets.join(pairs, "product_id").groupBy("customer_id", "recommended_product_id")
-              .agg(F.sum("common_customers").alias("score"))
+              .agg(F.sum("common_customer_count").alias("score"))
               .join(bought, ["customer_id", "recommended_product_id"], "left_anti"))
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "recommended_product_id")
     return scores.withColumn("recommendation_rank", F.row_number().over(order)).filter(F.col("recommendation_rank") <= k).select(
@@ -225,10 +230,15 @@ def customer_recommendations(recommended: DataFrame, baskets: DataFrame, k: int
 
 
 def _lift(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Lift of counted pairs that have the customers of both products."""
+    """The columns of `basket_lift` for counted pairs that have the customers of both products."""
+    return _with_lift(pairs, baskets).select(
+        F.col("a_product_id").alias("product_id"), F.col("b_product_id").alias("recommended_product_id"),
+        "common_customers", "customers_a", "customers_b", "total_customers", "lift")
+
+
+def _with_lift(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     total = baskets.agg(F.countDistinct("customer_id")).first()[0]
     out = pairs.withColumn("total_customers", F.lit(total))
     lift = (F.col("common_customers").cast("double") * F.col("total_customers").cast("double")
             / (F.col("customers_a").cast("double") * F.col("customers_b").cast("double")))
-    return out.select(F.col("a_product_id").alias("product_id"), F.col("b_product_id").alias("recommended_product_id"),
-                      "common_customers", "customers_a", "customers_b", "total_customers", lift.alias("lift"))
+    return out.withColumn("lift", lift)

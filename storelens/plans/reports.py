@@ -211,7 +211,8 @@ def customer_recommendations(spark: SparkSession, root: str, k: int = 5) -> Data
     """Five products for each customer that buyers of the same products bought and they haven't."""
     esc = Sources(spark, root).enterprise_sales_clean
     named = materialize(features.purchase_baskets(esc, features.RECOMMENDATION_ATTRS), "purchase_baskets")
-    recommended = materialize(features.product_recommendations(esc, baskets=named), "recommendations")
+    recommended = materialize(features.product_recommendations(esc, baskets=named).select(
+        "product_id", "recommended_product_id", "common_customer_count").distinct(), "recommendations")
     return features.customer_recommendations(recommended, materialize(features.purchase_baskets(named), "customer_products"), k)
 
 

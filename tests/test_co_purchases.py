@@ -33,3 +33,18 @@ def test_small_chunks_count_the_same_pairs(monkeypatch):
     assert sorted(rows) == sorted((a, b, n, sizes[a], sizes[b]) for (a, b), n in common.items())
     strongest = [tuple(row.values())[:2] for batch in co_purchases.count_pairs(table, 1) for row in batch.to_pylist()]
     assert sorted(strongest) == [("p1", "p2"), ("p1", "p3"), ("p2", "p3"), ("p3", "p2"), ("p4", "p3")]
+
+
+def test_recommendations_bring_the_lift_of_their_pairs(spark):
+    baskets = spark.createDataFrame([(f"c{c}", f"p{p}", f"name {p}", "A") for c in range(9) for p in range(6) if (c * p + c) % 4 < 2],
+                                    "customer_id string, product_id string, product_name string, category string")
+    lift = {tuple(r[:2]): r.lift for r in features.basket_lift(None, baskets=baskets.select("customer_id", "product_id")).collect()}
+    found = features.recommendations_with_lift(None, k=2, baskets=baskets).collect()
+    assert found and all(r.lift == lift[r.product_id, r.recommended_product_id] for r in found)
+
+
+def test_customer_scores_add_up_the_given_counts(spark):
+    baskets = spark.createDataFrame([("c1", "p1"), ("c1", "p2"), ("c2", "p3")], "customer_id string, product_id string")
+    recommended = spark.createDataFrame([("p1", "p3", 5), ("p2", "p3", 2), ("p2", "p1", 9)],
+                                        "product_id string, recommended_product_id string, common_customer_count long")
+    assert [tuple(r) for r in features.customer_recommendations(recommended, baskets).collect()] == [("c1", 1, "p3", 7)]
