@@ -28,25 +28,34 @@ def _filtered(filters: Mapping[str, str | None]) -> Column:
 
 
 def insights_filter_kpis(forecasts: DataFrame, regional: DataFrame, retention: DataFrame, recommendations: DataFrame,
-                         lift: DataFrame) -> DataFrame:
+                         lift: DataFrame | None = None) -> DataFrame:
     """Forecasts, churn risk and recommendations overall and by product, region, category and customer segment.
 
     A measure is null under filters that don't apply to it. Where one applies but has no rows, sums and counts are 0
-    and the average lift is null. `lift` has at least the pairs of `recommendations`.
+    and the average lift is null. `lift` has at least the pairs of `recommendations`; without it, these have that column themselves.
     """
     keys = ["filter_name", "filter_value"]
     sums = [F.sum("forecasted_units").alias("forecasted_units"), F.sum("forecasted_revenue").alias("forecasted_revenue")]
     at_risk = F.when(F.col("churn_risk").isin("Critical", "High"), F.col("customer_id"))
     by_topic = {"ALL": None, "PRODUCT": "product_id", "CATEGORY": "category"}
     pair = ["product_id", "recommended_product_id"]
-    edges = recommendations.select(*pair, "category").join(lift.select(*pair, "lift"), pair)
+    edges = recommendations if lift is None else recommendations.select(*pair, "category").join(lift.select(*pair, "lift"), pair)
+    # Pairs are many, so each is brought together once, not once per filter, and then only added up.
+    pairs = edges.groupBy(*pair).agg(F.max("lift").alias("lift"), F.collect_set(F.struct("category")).alias("categories"))
+    topics = F.concat(F.array(F.struct(F.lit("ALL").alias("filter_name"), F.lit(None).cast("string").alias("filter_value"))),
+                      F.transform("categories", lambda c: F.struct(F.lit("CATEGORY").alias("filter_name"),
+                                                                   c["category"].alias("filter_value"))))
+    by_partner = (pairs.select("recommended_product_id", "lift", F.inline(topics)).groupBy(*keys, "recommended_product_id")
+                  .agg(F.sum("lift").alias("_lift"), F.count("lift").alias("_pairs")))
     parts = [
         forecasts.select("forecasted_units", "forecasted_revenue", _filtered(by_topic)).groupBy(*keys).agg(*sums),
         regional.select("forecasted_units", "forecasted_revenue", _filtered({"REGION": "region"})).groupBy(*keys).agg(*sums),
         retention.select(at_risk.alias("customer"), _filtered({"ALL": None, "SEGMENT": "customer_value_segment"}))
         .groupBy(*keys).agg(count_distinct("customer").alias("high_churn_risk_customers")),
-        edges.select(*pair, "lift", _filtered(by_topic)).distinct().groupBy(*keys)
-        .agg(count_distinct("recommended_product_id").alias("recommended_products"), F.avg("lift").alias("average_lift")),
+        by_partner.groupBy(*keys).agg(F.count("*").alias("recommended_products"),
+                                      (F.sum("_lift") / F.sum("_pairs")).alias("average_lift")),
+        pairs.groupBy(F.lit("PRODUCT").alias("filter_name"), F.col("product_id").alias("filter_value"))
+        .agg(F.count("*").alias("recommended_products"), F.avg("lift").alias("average_lift")),
         forecasts.sparkSession.createDataFrame([("ALL", None)], "filter_name string, filter_value string"),
     ]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

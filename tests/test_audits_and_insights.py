@@ -63,6 +63,9 @@ def test_filtered_insights(spark):
     assert got[("REGION", None)] == (1.0, 1.0, None, None, None)
     assert got[("SEGMENT", "VIP")] == (None, None, 1, None, None) and got[("SEGMENT", "New")][2] == 0
     assert got[("ALL", None)][:4] == (6.0, 25.0, 1, 1)
+    with_lift = edges.join(lift, ["product_id", "recommended_product_id"])
+    assert got == {tuple(r[:2]): tuple(r[2:]) for r in
+                   insights.insights_filter_kpis(forecasts, regional, retention, with_lift).collect()}
     none = insights.insights_filter_kpis(*(df.limit(0) for df in (forecasts, regional, retention, edges, lift)))
     assert [tuple(r) for r in none.collect()] == [("ALL", None, 0.0, 0.0, 0, 0, None)]
 
