@@ -160,8 +160,11 @@ INSIGHTS_COLUMNS = ["section", "forecast_date", "product_id", "region", "segment
 
 
 def insights_dashboard(regional: DataFrame, retention: DataFrame, recommendations: DataFrame,
-                       lift: DataFrame) -> DataFrame:
-    """Forecast by day, product and region; churn by risk band; recommendation edges with lift."""
+                       lift: DataFrame | None = None) -> DataFrame:
+    """Forecast by day, product and region; churn by risk band; recommendation edges with lift.
+
+    Without `lift`, `recommendations` has that column itself.
+    """
     def shape(df: DataFrame, section: str, **cols: Column) -> DataFrame:
         return df.select(F.lit(section).alias("section"),
                          *[cols.get(c, F.lit(None)).cast(t).alias(c) for c, t in (
@@ -180,7 +183,7 @@ def insights_dashboard(regional: DataFrame, retention: DataFrame, recommendation
     churn_n = shape(churn, "CHURN", segment=F.col("churn_risk"), measure=F.lit("customers"), value=F.col("_n"))
     churn_p = shape(churn, "CHURN", segment=F.col("churn_risk"), measure=F.lit("average_churn_probability"),
                     value=F.col("_p"))
-    edges = recommendations.join(
+    edges = recommendations if lift is None else recommendations.join(
         lift.select(F.col("product_id"), F.col("recommended_product_id"), F.col("lift")),
         ["product_id", "recommended_product_id"], "left")
     rec_n = shape(edges, "RECOMMENDATION", product_id=F.col("product_id"),

@@ -40,9 +40,8 @@ def product_dashboard(spark: SparkSession, root: str, filters: dict | None = Non
 
 def insights_dashboard(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Regional forecasts, churn risk bands and recommendation edges with lift in one table."""
-    recommendations, lift = _recommendations(spark, root)
     return dashboards.insights_dashboard(forecasting.regional_demand_forecast(spark, root),
-                                         models.churn_retention_actions(spark, root, as_of), recommendations, lift)
+                                         models.churn_retention_actions(spark, root, as_of), _recommendations(spark, root))
 
 
 def insights_filter_kpis(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -50,12 +49,12 @@ def insights_filter_kpis(spark: SparkSession, root: str, as_of: AsOf = DEFAULT_A
     forecasts = materialize(forecasting.demand_forecast_dashboard(spark, root), "demand_forecast_dashboard")
     regional = forecast.regional_demand_forecast(forecasts, reports.demand_features(spark, root))
     return insights.insights_filter_kpis(forecasts, regional, models.churn_retention_actions(spark, root, as_of),
-                                         *_recommendations(spark, root))
+                                         _recommendations(spark, root))
 
 
-def _recommendations(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Product recommendations and the lift of their pairs, from one written table of baskets."""
+def _recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Product recommendations with their lift but without names, which take most of the room."""
     esc = Sources(spark, root).enterprise_sales_clean
     baskets = materialize(features.purchase_baskets(esc, features.RECOMMENDATION_ATTRS), "purchase_baskets")
-    recommendations = materialize(features.product_recommendations(esc, baskets=baskets), "recommendations")
-    return recommendations, features.lift_of_pairs(recommendations, baskets.select("customer_id", "product_id").distinct())
+    recommendations = features.recommendations_with_lift(esc, baskets=baskets)
+    return materialize(recommendations.drop("product_name", "recommended_product_name", "recommended_category"), "recommendations")
