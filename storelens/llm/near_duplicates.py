@@ -35,6 +35,7 @@ PAIRS_PER_MISS = 1_000_000_000
 COORDINATES = 48
 BLOCK_SIGNATURES = 1_000
 BLOCK_SHINGLES = 60_000
+FILTER_WORDS = 1 << 19
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -66,7 +67,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         .join(central, "set_id").join(sets.select("set_id", "text_hash", F.col("n_shingles").alias("weight")), "set_id"),
         "clusters")
     contents = materialize(
-        texts.select("text_hash", F.col("text").alias("content")).join(clusters.select("text_hash"), "text_hash", "left_semi")
+        _likely(texts.select("text_hash", F.col("text").alias("content")), clusters)
+        .join(clusters.select("text_hash"), "text_hash", "left_semi")
         .dropDuplicates(["text_hash"]).join(clusters.select("set_id", "text_hash"), "text_hash")
         .select("set_id", "content"), "contents")
     roots = _connect(clusters.drop("text_hash"), contents, BLOCK_SHINGLES,
@@ -110,6 +112,19 @@ def _match_threshold(percent: int) -> int:
     return COORDINATES
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose `text_hash` is in `wanted`, and a few others: a filter that sends no text to another task.
+
+    Every wanted hash marks one bit. Up to `FILTER_WORDS` words of 64 bits there are 16 bits a hash, so about one in 17 other texts
+    passes; with more hashes more of them do.
+    """
+    words = max(1, min(FILTER_WORDS, wanted.count() // 4))
+    word = F.pmod(F.col("text_hash"), F.lit(words))
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(text_hash, 58) as int))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marked"))
+    return texts.join(F.broadcast(marks), (word == F.col("word")) & (F.col("marked").bitwiseAND(bit) != 0), "left_semi")
+
+
 def _shared_postings(sets: DataFrame, prefix: int) -> DataFrame:
     """Posting lists (`group`) of two or more sets, from the `prefix` rarest values of each signature.
 

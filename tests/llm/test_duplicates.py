@@ -102,3 +102,13 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(7, 7), (None, 3), (5, 6)]
     roots = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert roots == {i: 100 for i in range(100, 161)} | {i: 5 for i in range(5, 60)}
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    texts = spark.range(4000).selectExpr("xxhash64(id) as text_hash", "id")
+    wanted = spark.range(0, 4000, 10).selectExpr("xxhash64(id) as text_hash")
+    found = near_duplicates_module._likely(texts, wanted)
+    assert "BuildRight" in found._jdf.queryExecution().executedPlan().toString()
+    ids = {r.id for r in found.collect()}
+    assert set(range(0, 4000, 10)) <= ids
+    assert len(ids) < 1000
