@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. Dates are taken in UTC, ANSI arithmetic is on,
 # the last of repeated JSON keys counts, and adaptive execution re-plans joins, skewed partitions and partition counts
 # at run time. The state of streams may outgrow memory, so it is kept on disk. Grouping with several distinct counts takes many
-# times the memory of the compressed file, so a task reads a small part of it, however large the table is.
+# times the memory of the compressed file, so a task reads a small part of it, however large the table is. The same holds for
+# shuffled rows: they are dealt into many small partitions, and only small ones are put together again for one task.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "400",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "16m",

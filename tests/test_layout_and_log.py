@@ -78,3 +78,8 @@ def test_log_delivers_each_message_once(spark):
         entries.sort()
         assert [e[0] for e in entries] == list(range(len(entries)))
         assert [e[1] for e in entries] == sorted(e[1] for e in entries)
+
+
+def test_tasks_read_small_parts_of_large_shuffles(spark):
+    rows = spark.range(4_000_000).selectExpr("id", "uuid() AS word").repartition("id")
+    assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
