@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.exprs import count_distinct, date_lit, days_between, is_true, money_sum, safe_div, \
     strict_greatest, strict_least
+from storelens.operators.latest import aggregate_with_latest
 
 
 def _zero(c: str, dtype: str = "long") -> F.Column:
@@ -29,7 +30,7 @@ def customer_360(customers: DataFrame, sales: DataFrame, returns: DataFrame, beh
     latest_cat = F.max_by(F.col("category"),
                           F.when(F.col("category").isNotNull(),
                                  F.struct("sales_date", "transaction_timestamp", "transaction_id")))
-    s = sales.groupBy("customer_id").agg(
+    s = aggregate_with_latest(sales, ["customer_id"], [
         count_distinct("transaction_id").alias("total_orders"),
         F.sum("quantity").alias("total_units_purchased"),
         money_sum("total_amount").alias("customer_lifetime_value"),
@@ -39,8 +40,7 @@ def customer_360(customers: DataFrame, sales: DataFrame, returns: DataFrame, beh
         count_distinct("category").alias("unique_categories_purchased"),
         F.min("sales_date").alias("first_purchase_date"),
         F.max("sales_date").alias("last_purchase_date"),
-        latest_cat.alias("latest_category"),
-        F.lit(True).alias("_has_sales"))
+        F.lit(True).alias("_has_sales")], latest_cat.alias("latest_category"))
     r = returns.groupBy("customer_id").agg(
         count_distinct("return_id").alias("total_returns"),
         F.sum("return_quantity").alias("total_return_quantity"),

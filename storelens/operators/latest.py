@@ -8,6 +8,8 @@ sorted whole inside one task. NULL keys group together, and a NULL in the orderi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +34,14 @@ def ordered_row(keys: Sequence[str], order: Sequence[str], payload: Sequence[str
 def latest_row(keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> Column:
     """The aggregate behind `latest_per_key`: the greatest row of a group as a struct."""
     return F.max(ordered_row(keys, order, payload))
+
+
+def aggregate_with_latest(df: DataFrame, keys: Sequence[str], measures: Sequence[Column], latest: Column) -> DataFrame:
+    """`measures` and the named aggregate `latest` per group of `keys`; NULL is a key like any other.
+
+    Spark sorts the whole input of an aggregate that keeps text, and several distinct counts copy every row for each of them. So
+    `latest` is found on its own: only the plain rows are sorted, and their copies are hashed.
+    """
+    found = df.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(latest)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return df.groupBy(*keys).agg(*measures).join(found, same).drop(*[f"_of_{k}" for k in keys])

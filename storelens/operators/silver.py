@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.exprs import date_lit, days_between, is_true, safe_div, utc_date
-from storelens.operators.latest import latest_per_key
+from storelens.operators.latest import aggregate_with_latest, latest_per_key
 from storelens.operators.lookups import (CUSTOMER_ATTRS, PRODUCT_ATTRS, STORE_ATTRS, enrich_sales, lookup)
 
 SALE_COLUMNS = ["transaction_id", "transaction_timestamp", "customer_id", "product_id", "store_id", "quantity",
@@ -224,12 +224,12 @@ BEHAVIOR_DISTINCT = {"session_count": "session_id", "unique_products_viewed": "p
 def customer_behavior_summary(customer_events: DataFrame, customers: DataFrame) -> DataFrame:
     """Funnel counts, sessions, channels and the latest channel and device per customer and tier.
 
-    One aggregation pass: every measure is a partial aggregate, so the
-    shared account that carries a large share of the events is combined on
-    the map side.
+    Every measure is a partial aggregate, so the shared account that carries
+    a large share of the events is combined on the map side.
     """
     distinct = {out: F.countDistinct(c) for out, c in BEHAVIOR_DISTINCT.items()}
-    return _summarise_behavior(_behavior_events(customer_events, customers), F.lit(True), distinct)
+    return _behavior_rates(aggregate_with_latest(_behavior_events(customer_events, customers), BEHAVIOR_KEYS,
+                                                 _behavior_counts(F.lit(True), distinct), _latest_access(F.lit(True))))
 
 
 def streamed_behavior_summary(customer_events: DataFrame, customers: DataFrame) -> DataFrame:
@@ -244,7 +244,9 @@ def streamed_behavior_summary(customer_events: DataFrame, customers: DataFrame)
     first = (events.select(*BEHAVIOR_KEYS, values.alias("_new")).select(*BEHAVIOR_KEYS, "_new.*")
              .filter(F.col("value").isNotNull()).dropDuplicates().drop("value"))
     distinct = {out: F.count_if(F.col("measure") == out) for out in BEHAVIOR_DISTINCT}
-    return _summarise_behavior(events.unionByName(first, True), F.col("measure").isNull(), distinct)
+    is_event = F.col("measure").isNull()
+    return _behavior_rates(events.unionByName(first, True).groupBy(*BEHAVIOR_KEYS).agg(
+        *_behavior_counts(is_event, distinct), _latest_access(is_event)))
 
 
 def _behavior_events(customer_events: DataFrame, customers: DataFrame) -> DataFrame:
@@ -257,10 +259,9 @@ def _behavior_events(customer_events: DataFrame, customers: DataFrame) -> DataFr
     return joined.withColumn("loyalty_tier", F.coalesce("_event_tier", "_dim_tier")).drop("_event_tier", "_dim_tier")
 
 
-def _summarise_behavior(rows: DataFrame, is_event: Column, distinct: dict[str, Column]) -> DataFrame:
+def _behavior_counts(is_event: Column, distinct: dict[str, Column]) -> list[Column]:
     et = F.col("customer_event_type")
-    latest = F.max_by(F.struct("channel", "device_type"), F.when(is_event, F.struct("event_timestamp", "event_id")))
-    agg = rows.groupBy(*BEHAVIOR_KEYS).agg(
+    return [
         F.count_if(is_event).alias("total_customer_events"),
         F.count_if(et == "LOGIN").alias("login_count"),
         F.count_if(et == "PRODUCT_VIEW").alias("product_view_count"),
@@ -268,8 +269,15 @@ def _summarise_behavior(rows: DataFrame, is_event: Column, distinct: dict[str, C
         F.count_if(et == "REMOVE_FROM_CART").alias("remove_from_cart_count"),
         F.count_if(et == "CHECKOUT_STARTED").alias("checkout_started_count"),
         *[measure.alias(out) for out, measure in distinct.items()],
-        F.max("event_timestamp").alias("latest_customer_event_timestamp"),
-        latest.alias("_latest"))
+        F.max("event_timestamp").alias("latest_customer_event_timestamp")]
+
+
+def _latest_access(is_event: Column) -> Column:
+    latest = F.max_by(F.struct("channel", "device_type"), F.when(is_event, F.struct("event_timestamp", "event_id")))
+    return latest.alias("_latest")
+
+
+def _behavior_rates(agg: DataFrame) -> DataFrame:
     return agg.select(
         *BEHAVIOR_KEYS, "total_customer_events", "login_count", "product_view_count", "add_to_cart_count",
         "remove_from_cart_count", "checkout_started_count", "session_count", "unique_products_viewed",

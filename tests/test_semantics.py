@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from storelens.operators import features, gold, silver
+from storelens.operators.latest import aggregate_with_latest
 from storelens.plans import reports, streams
 from storelens.sources.schemas import BASIC_SALES, SALES, event_schema
 
@@ -118,3 +119,21 @@ def test_sales_after_the_outcome_window_change_nothing(spark, data_dir):
     base = features.churn_training_data(sales, returns)
     moved = features.churn_training_data(sales.unionByName(later), returns)
     assert_same_rows(base.collect(), moved.collect())
+
+
+def test_latest_values_are_sorted_without_the_copies_for_distinct_counts(spark):
+    rows = spark.createDataFrame([("c1", None, "s1", "p1", 1, "WEB"), ("c1", None, "s2", "p1", 3, "STORE"), ("c1", "x", "s2", None, 2, "WEB"),
+                                  (None, None, "s3", "p2", 5, None), (None, None, "s3", "p3", 4, "WEB")],
+                                 "customer string, tier string, session string, product string, at int, channel string")
+    found = aggregate_with_latest(rows, ["customer", "tier"], [F.countDistinct("session").alias("sessions"),
+                                                               F.countDistinct("product").alias("products")],
+                                  F.max_by("channel", "at").alias("channel"))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("gid" in step for step in plan) and not any("SortAggregate" in step and "gid" in step for step in plan)
+    assert {tuple(r) for r in found.collect()} == {("c1", None, 2, 1, "STORE"), ("c1", "x", 1, 0, "WEB"), (None, None, 1, 2, None)}
+
+
+def test_customer_profiles_and_behavior_hash_their_distinct_counts(spark, data_dir):
+    for report in (reports.customer_behavior_summary, reports.customer_360):
+        plan = report(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not any("SortAggregate" in step and "gid" in step for step in plan)
