@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # at run time. The state of streams may outgrow memory, so it is kept on disk. Grouping with several distinct counts takes many
 # times the memory of the compressed file, so a task reads a small part of it, however large the table is. The same holds for
 # shuffled rows: they are dealt into many small partitions, and only small ones are put together again for one task.
+# A key with very many rows, such as a shared account, is joined in several tasks, even where grouping by it then takes another shuffle.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -19,6 +20,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "400",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -137,3 +137,22 @@ def test_customer_profiles_and_behavior_hash_their_distinct_counts(spark, data_d
     for report in (reports.customer_behavior_summary, reports.customer_360):
         plan = report(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString().splitlines()
         assert not any("SortAggregate" in step and "gid" in step for step in plan)
+
+
+def test_events_of_a_busy_account_are_joined_in_several_tasks(spark):
+    number = F.col("id").cast("string")
+    events = spark.range(400_000).select(
+        F.when(F.col("id") >= 0, "c1").alias("customer_id"), F.lit("LOGIN").alias("customer_event_type"), F.lit("WEB").alias("channel"),
+        F.lit("PHONE").alias("device_type"), F.lit(None).cast("string").alias("product_id"), F.sha2(number, 256).alias("session_id"),
+        F.lit("GOLD").alias("loyalty_tier"), F.lit(T).alias("event_timestamp"), F.sha2(F.concat(number, F.lit("e")), 256).alias("event_id"))
+    customers = spark.createDataFrame([("c1", "Ann", "F", 40, "X", "Y", "GOLD")],
+                                      "customer_id string, customer_name string, gender string, age long, city string, state string, "
+                                      "loyalty_tier string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = silver.customer_behavior_summary(events, customers)
+        assert [(r.total_customer_events, r.session_count) for r in found.collect()] == [(400_000, 400_000)]
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
